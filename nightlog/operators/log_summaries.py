@@ -29,10 +29,11 @@ def _n() -> Column:
     return F.count(F.lit(1))
 
 
-def type_observations(log: DataFrame) -> DataFrame:
+def type_observations(log: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The 32 fields with names and types: angles in degrees (standard
     convention), times as TIMESTAMP_NTZ (UTC wall time), dates, floats and the
-    MJD as numbers. Unparsable values become null, never errors."""
+    MJD as numbers. Unparsable values become null, never errors. ``keys`` are
+    passed through in front."""
     typed = {
         "right_ascension": right_ascension_degrees(F.col("right_ascension")),
         "declination": declination_degrees(F.col("declination")),
@@ -42,7 +43,7 @@ def type_observations(log: DataFrame) -> DataFrame:
         "obs_mjd": decimal_double(F.col("obs_mjd")),
         **{c: decimal_float(F.col(c)) for c in FLOAT_FIELDS},
     }
-    return log.select(*[typed.get(c, F.col(c)).alias(c) for c in LOG_FIELDS])
+    return log.select(*keys, *[typed.get(c, F.col(c)).alias(c) for c in LOG_FIELDS])
 
 
 def count_by_mode(log: DataFrame) -> DataFrame:
