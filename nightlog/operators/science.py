@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightlog.functions.angles import dec_from_parts, ra_from_parts, split_angle
-from nightlog.functions.galactic import galactic_latitude, galactic_longitude
+from nightlog.functions.galactic import GALACTIC_ROTATION
 from nightlog.functions.numeric import decimal_float
 from nightlog.functions.times import strict_utc_seconds
 from nightlog.schemas import GALACTIC_COLUMNS, SCIENCE_COLUMNS
@@ -54,14 +54,25 @@ def to_galactic_rows(science: DataFrame, convention: str = "standard") -> DataFr
     ``convention='standard'`` reads right ascension in hours and signs the whole
     declination; ``'literal'`` uses hours as degrees and adds minutes to the
     signed degree part. An unusable angle nulls both outputs.
+
+    The angles, the rotated unit vector and the final angles are computed in
+    three projections, so each parse and each product is evaluated once per
+    row and the generated code stays small.
     """
     ra = ra_from_parts(F.col("ra_deg"), F.col("ra_min"), F.col("ra_sec"), convention)
     dec = dec_from_parts(F.col("dec_deg"), F.col("dec_min"), F.col("dec_sec"), convention)
-    usable = ra.isNotNull() & dec.isNotNull()
-    return science.select(
-        F.when(usable, galactic_longitude(ra, dec)).alias("gal_ra"),
-        F.when(usable, galactic_latitude(ra, dec)).alias("gal_dec"),
+    angles = science.select(ra.alias("_ra"), dec.alias("_dec"), "instrument", "exposition_time", "template_start_unix")
+    alpha, delta = F.radians("_ra"), F.radians("_dec")
+    unit = (F.cos(delta) * F.cos(alpha), F.cos(delta) * F.sin(alpha), F.sin(delta))
+    vec = angles.select(
+        *[(row[0] * unit[0] + row[1] * unit[1] + row[2] * unit[2]).alias(n) for row, n in zip(GALACTIC_ROTATION, "xyz")],
         "instrument",
         "exposition_time",
         "template_start_unix",
-    ).select(*GALACTIC_COLUMNS)
+    )
+    x, y, z = F.col("x"), F.col("y"), F.col("z")
+    return vec.select(
+        F.pmod(F.degrees(F.atan2(y, x)), F.lit(360.0)).alias("gal_ra"),
+        F.degrees(F.atan2(z, F.hypot(x, y))).alias("gal_dec"),
+        *GALACTIC_COLUMNS[2:],
+    )

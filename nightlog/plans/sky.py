@@ -13,6 +13,7 @@ from nightlog.operators.calendar import join_year_calendar, period_filter, year_
 from nightlog.operators.science import extract_science, to_galactic_rows
 from nightlog.operators.sky import sky_grid as _sky_grid
 from nightlog.sinks.files import count_path, write_parquet_counted
+from nightlog.sources.files import read_log_csv
 from nightlog.sources.tables import read_table, run_folder, table_path
 
 log = logging.getLogger(__name__)
@@ -41,6 +42,14 @@ def run_science_etl(log_df: DataFrame, out_path: str) -> int:
     return written
 
 
+def science_exposure_etl_csv(spark: SparkSession, shard_paths, out_path: str) -> DataFrame:
+    """The ETL over CSV export shards: one multi-path scan with the explicit
+    32-string schema, science filter, coordinate split, Parquet write (replacing
+    earlier output, row count reported); returns the written dataset."""
+    run_science_etl(read_log_csv(spark, shard_paths), out_path)
+    return spark.read.parquet(out_path)
+
+
 def galactic_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Science exposures of the log converted to galactic coordinates.
 
