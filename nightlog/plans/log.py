@@ -121,3 +121,46 @@ def observation_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def observations_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the log shard by shard into a frame table keyed by dataset_id."""
     return upsert_shards(spark, _log(spark, data_dir), run_folder(spark, "frames"))
+
+
+def pointing_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Science frames grouped into pointings: connected sets of frames within
+    one arcminute of each other (standard angles, unusable angles left out)."""
+    from nightlog.operators.pointing import pointing_groups as groups
+    from nightlog.sources.tables import work_root
+
+    work_root(spark)  # the label rounds checkpoint to the shared folder
+    return groups(_usable_science_frames(spark, data_dir))
+
+
+def _usable_science_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    from nightlog.functions.angles import declination_degrees, right_ascension_degrees
+    from nightlog.operators.science import is_science
+
+    return (
+        _log(spark, data_dir)
+        .filter(is_science())
+        .select(
+            "dataset_id",
+            "ingested_at",
+            right_ascension_degrees(F.col("right_ascension")).alias("ra"),
+            declination_degrees(F.col("declination")).alias("dec"),
+        )
+        .filter(F.col("ra").isNotNull() & F.col("dec").isNotNull())
+    )
+
+
+def sky_clusters_kmeans(spark: SparkSession, data_dir: str, k: int = 12) -> DataFrame:
+    """Science frames clustered into ``k`` sky regions for survey planning."""
+    from nightlog.operators.learning import sky_regions
+
+    return sky_regions(_usable_science_frames(spark, data_dir), k)
+
+
+def obs_nature_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted observing technique of the rows that lack one; the holdout
+    accuracy and the majority baseline are logged."""
+    from nightlog.operators.learning import impute_obs_nature
+
+    predictions, _ = impute_obs_nature(_log(spark, data_dir))
+    return predictions
