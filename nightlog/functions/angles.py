@@ -18,7 +18,7 @@ three parts (the science exposure dataset stores the parts as strings).
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from nightlog.functions.numeric import decimal_double, strip_blanks
+from nightlog.functions.numeric import decimal_double, starts_negative
 
 
 def split_angle(text: Column) -> tuple[Column, Column, Column]:
@@ -46,7 +46,7 @@ def ra_from_parts(h: Column, m: Column, s: Column, convention: str = "standard")
 def dec_from_parts(d: Column, m: Column, s: Column, convention: str = "standard") -> Column:
     if convention == "standard":
         magnitude = _value((d, m, s), first_abs=True)
-        return F.when(strip_blanks(d).startswith("-"), -magnitude).otherwise(magnitude)
+        return F.when(starts_negative(d), -magnitude).otherwise(magnitude)
     return _value((d, m, s), first_abs=False)
 
 

@@ -240,11 +240,23 @@ def current_records(log: DataFrame) -> DataFrame:
 
 
 def approx_distinct_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct non-null values of every column in one scan
-    (HyperLogLog++ sketches merged across tasks)."""
-    stats = df.select(*[F.approx_count_distinct(F.col(c), rsd).cast("double").alias(c) for c in df.columns])
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("approx_distinct")) for c in df.columns])
-    return stats.select(F.inline(pairs))
+    """Estimated distinct non-null values of every column in one scan.
+
+    Columns are unpivoted into (column_name, value-as-text) pairs and one
+    HyperLogLog++ sketch is kept per column name: each task updates its
+    sketches and only the sketches are shuffled. (One sketch per column in a
+    single wide aggregate would put tens of thousands of buffer fields in one
+    generated class.) Casting to text is one-to-one for every column type
+    here, so distinct values stay distinct.
+    """
+    pairs = F.array(
+        *[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in df.columns]
+    )
+    return (
+        df.select(F.inline(pairs))
+        .groupBy("column_name")
+        .agg(F.approx_count_distinct("value", rsd).cast("double").alias("approx_distinct"))
+    )
 
 
 VALIDATION_REASONS = ["bad_obs_timestamp", "bad_template_start", "bad_exposure", "bad_coordinates"]

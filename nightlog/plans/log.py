@@ -127,10 +127,8 @@ def pointing_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Science frames grouped into pointings: connected sets of frames within
     one arcminute of each other (standard angles, unusable angles left out)."""
     from nightlog.operators.pointing import pointing_groups as groups
-    from nightlog.sources.tables import work_root
 
-    work_root(spark)  # the label rounds checkpoint to the shared folder
-    return groups(_usable_science_frames(spark, data_dir))
+    return groups(_usable_science_frames(spark, data_dir), run_folder(spark, "pointing_groups"))
 
 
 def _usable_science_frames(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,6 +39,14 @@ def write_partitioned(df: DataFrame, path: str, columns: list[str], dynamic: boo
     writer.parquet(path)
 
 
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` (Parquet, in the shared working folder) and
+    read it back: cuts the lineage of an iterative job, computing ``df`` once
+    (an RDD checkpoint would compute it twice), and survives lost executors."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

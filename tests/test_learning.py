@@ -51,7 +51,7 @@ def test_pointings_match_brute_force_on_odd_rows(spark, odd_dir):
     assert got == _brute_force_groups(pts, 60 / 3600)
 
 
-def test_pointings_at_the_pole_and_across_ra_zero(spark):
+def test_pointings_at_the_pole_and_across_ra_zero(spark, tmp_path):
     # made-up frames: chains across RA 0/360, near the pole, and an exact repeat
     rows = [
         ("a", 359.999, 10.0),
@@ -67,7 +67,7 @@ def test_pointings_at_the_pole_and_across_ra_zero(spark):
     frames = spark.createDataFrame(
         [(d, None, ra, dec) for d, ra, dec in rows], "dataset_id string, ingested_at timestamp, ra double, dec double"
     )
-    got = sorted((r[0], r[2], r[3]) for r in pointing_groups(frames).collect())
+    got = sorted((r[0], r[2], r[3]) for r in pointing_groups(frames, str(tmp_path)).collect())
     assert got == _brute_force_groups([(d, None, ra, dec) for d, ra, dec in rows], 60 / 3600)
 
 
