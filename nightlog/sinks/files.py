@@ -25,28 +25,27 @@ def write_parquet_counted(df: DataFrame, path: str, name: str = "rows") -> int:
     return int(seen.get["rows"])
 
 
-def write_partitioned(df: DataFrame, path: str, columns: list[str], dynamic: bool = True) -> None:
+def write_partitioned(
+    df: DataFrame, path: str, columns: list[str], dynamic: bool = True, spread_by: list[str] | None = None
+) -> None:
     """Write ``df`` as one Parquet dataset split into folders by ``columns``.
 
-    The ``rebalance`` hint lets adaptive execution split a hot partition value
-    over several tasks and merge small ones, so one busy week does not become one
-    huge task. With ``dynamic=True`` a rerun replaces exactly the folders it
-    writes, so a job restarted after a stop leaves every row once.
+    Rows are range-partitioned on ``columns`` plus ``spread_by`` (a fine key
+    such as a timestamp) over ``spark.sql.shuffle.partitions`` tasks: tasks get
+    similar amounts of data, a busy partition value is split over several
+    tasks instead of landing in one, each task writes only a few folders, and
+    files come out sorted by the key (tight Parquet min/max statistics). With
+    ``dynamic=True`` a rerun replaces exactly the folders it writes, so a job
+    restarted after a stop leaves every row once.
     """
-    writer = df.hint("rebalance", *columns).write.mode("overwrite").partitionBy(*columns)
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = df.repartitionByRange(tasks, *columns, *(spread_by or []))
+    writer = spread.write.mode("overwrite").partitionBy(*columns)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
 
 
-def materialize(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to ``path`` (Parquet, in the shared working folder) and
-    read it back: cuts the lineage of an iterative job, computing ``df`` once
-    (an RDD checkpoint would compute it twice), and survives lost executors."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -93,11 +92,11 @@ def write_named_archive(spark: SparkSession, df: DataFrame, root: str, stem: str
     staging = f"{root.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
     aside = f"{root.rstrip('/')}/_superseded"
     yearly = df.withColumn("_y", F.col("adjusted_year"))
-    write_partitioned(yearly, f"{staging}/years", ["_y"], dynamic=False)
+    write_partitioned(yearly, f"{staging}/years", ["_y"], dynamic=False, spread_by=["template_start_unix"])
     weekly = df.withColumn("week", F.col("adjusted_week")).withColumns(
         {"_y": F.col("adjusted_year"), "_w": F.col("adjusted_week")}
     )
-    write_partitioned(weekly, f"{staging}/weeks", ["_y", "_w"], dynamic=False)
+    write_partitioned(weekly, f"{staging}/weeks", ["_y", "_w"], dynamic=False, spread_by=["template_start_unix"])
     for year, path in list_partition_dirs(spark, f"{staging}/years", "_y"):
         move_into_place(spark, path, f"{root}/{year}/{stem}_{year}.parquet", aside)
     for year, ypath in list_partition_dirs(spark, f"{staging}/weeks", "_y"):
