@@ -242,21 +242,33 @@ def current_records(log: DataFrame) -> DataFrame:
 def approx_distinct_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct non-null values of every column in one scan.
 
-    Columns are unpivoted into (column_name, value-as-text) pairs and one
-    HyperLogLog++ sketch is kept per column name: each task updates its
-    sketches and only the sketches are shuffled. (One sketch per column in a
-    single wide aggregate would put tens of thousands of buffer fields in one
-    generated class.) Casting to text is one-to-one for every column type
-    here, so distinct values stay distinct.
+    Columns are unpivoted into (column_name, value-as-text) pairs and sketches
+    are kept per column name: each task updates its sketches and only the
+    sketches are shuffled. (One sketch per column in a single wide aggregate
+    would put tens of thousands of buffer fields in one generated class.)
+    Casting to text is one-to-one for every column type here.
+
+    Each column gets three HyperLogLog++ sketches over differently prefixed
+    values and reports their median: at small counts a sketch undercounts only
+    when two values share a register, and the three sketches hash
+    independently, so one unlucky collision no longer costs 20% of a
+    five-value column; at large counts the median keeps the 1% error.
     """
     pairs = F.array(
         *[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in df.columns]
     )
-    return (
-        df.select(F.inline(pairs))
-        .groupBy("column_name")
-        .agg(F.approx_count_distinct("value", rsd).cast("double").alias("approx_distinct"))
+    v = F.col("value")
+    sketches = [
+        F.approx_count_distinct(v, rsd),
+        F.approx_count_distinct(F.concat(F.lit("\u0001"), v), rsd),
+        F.approx_count_distinct(F.concat(F.lit("\u0002"), v), rsd),
+    ]
+    estimates = df.select(F.inline(pairs)).groupBy("column_name").agg(
+        *[e.alias(f"_e{i}") for i, e in enumerate(sketches)]
     )
+    a, b, c = (F.col(f"_e{i}") for i in range(3))
+    median = a + b + c - F.greatest(a, b, c) - F.least(a, b, c)
+    return estimates.select("column_name", median.cast("double").alias("approx_distinct"))
 
 
 VALIDATION_REASONS = ["bad_obs_timestamp", "bad_template_start", "bad_exposure", "bad_coordinates"]

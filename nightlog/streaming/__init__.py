@@ -25,6 +25,8 @@ from nightlog.streaming.jobs import (
     weekly_counts_stream,
     word_count_stream,
     first_arrival_stream,
+    first_arrival_stream_stateful,
+    read_first_arrivals,
 )
 
 __all__ = [
@@ -40,4 +42,6 @@ __all__ = [
     "weekly_counts_stream",
     "word_count_stream",
     "first_arrival_stream",
+    "first_arrival_stream_stateful",
+    "read_first_arrivals",
 ]
