@@ -18,3 +18,13 @@ def md5_bucket(key: Column, seed) -> Column:
 
 def keyed_sample_condition(key: Column, fraction: float, seed=3) -> Column:
     return md5_bucket(key, seed) < F.lit(fraction * 2**32)
+
+
+def sample_rows(df, fraction: float, seed: int = 3, key: str | None = None):
+    """Seeded sample without replacement. With a ``key`` column the keyed MD5
+    rule is used (same rows on any layout, rows sharing a key kept together);
+    without one, Spark's Bernoulli ``DataFrame.sample``, whose choice depends
+    on the partitioning."""
+    if key is None:
+        return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    return df.filter(keyed_sample_condition(F.col(key), fraction, seed))

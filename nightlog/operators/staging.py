@@ -25,6 +25,18 @@ def stage_positional(
     return lines.select(*keys, *positional(F.col(col), width, prefix, empty_as_null))
 
 
+def import_raw(
+    lines: DataFrame, width: int | None = None, prefix: str = STAGING_PREFIX, col: str = "value", keys=("shard", "line_no")
+) -> DataFrame:
+    """Positional import of a delimited file of unknown shape: with ``width``
+    unset, the width is the largest number of comma-separated pieces on any
+    line (one aggregate returning a single number), then every line is split
+    into that many ``prefix<i>`` strings."""
+    if width is None:
+        width = column_width(lines, col).first()["width"] or 1
+    return stage_positional(lines, width, prefix, col, keys)
+
+
 def repair(lines: DataFrame, col: str = "value") -> DataFrame:
     """Blank the commas inside innermost parentheses of every line."""
     return lines.withColumn(col, repair_delimiters(F.col(col)))

@@ -25,3 +25,28 @@ CASES = [
 def test_matches_reference_sql(spark, request, which, name, job, sql):
     data_dir = request.getfixturevalue(which)
     assert_same(job(spark, data_dir), data_dir, sql)
+
+
+def test_dialogue_files_scan_matches_table_parse(spark, small_dir, tmp_path):
+    from nightlog.operators.text import parse_script_lines
+    from nightlog.plans.text import write_script_files
+    from nightlog.sources.files import read_dialogue
+    from nightlog.sources.tables import read_table
+
+    lines = read_table(spark, small_dir, "script_lines")
+    root = str(tmp_path / "scripts")
+    write_script_files(lines, root)
+    scanned = read_dialogue(spark, [root], base_path=root)
+    got = sorted((int(r["script_id"]), r["line"], r["character"], r["dialog"]) for r in scanned.collect())
+    want = sorted(tuple(r) for r in parse_script_lines(lines).collect())
+    assert got == want
+
+
+def test_unkeyed_sample_is_seeded(spark, small_dir):
+    from nightlog.functions.sampling import sample_rows
+    from nightlog.sources.tables import read_table
+
+    obs = read_table(spark, small_dir, "observations")
+    a = sample_rows(obs, 0.1, seed=3).count()
+    assert a == sample_rows(obs, 0.1, seed=3).count()
+    assert 0.07 * obs.count() < a < 0.13 * obs.count()
