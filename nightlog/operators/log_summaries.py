@@ -199,20 +199,27 @@ def top_targets_by_exposure(log: DataFrame, k: int = 20) -> DataFrame:
 
 def corrected_frames(log: DataFrame) -> DataFrame:
     """Frames delivered more than once: copies, distinct versions of the 32
-    fields (nulls equal) and first/last arrival. Two aggregation levels: exact
-    repeats collapse map-side before the shuffle on the version."""
-    versions = log.groupBy("dataset_id", *LOG_FIELDS).agg(
+    fields (nulls equal) and first/last arrival.
+
+    Most frames arrive once, so copies are counted on the key alone first
+    (only ``dataset_id`` is shuffled); whole records are shuffled only for the
+    frames with several copies, where versions are counted in two aggregation
+    levels (exact repeats collapse map-side)."""
+    repeated = (
+        log.groupBy("dataset_id")
+        .agg(_n().alias("copies"))
+        .filter(F.col("copies") > 1)
+        .select("dataset_id")
+    )
+    copies = log.join(repeated, "dataset_id", "left_semi")
+    versions = copies.groupBy("dataset_id", *LOG_FIELDS).agg(
         _n().alias("_copies"), F.min("ingested_at").alias("_first"), F.max("ingested_at").alias("_last")
     )
-    return (
-        versions.groupBy("dataset_id")
-        .agg(
-            F.sum("_copies").alias("copies"),
-            F.count(F.lit(1)).alias("versions"),
-            F.min("_first").alias("first_ingested"),
-            F.max("_last").alias("last_ingested"),
-        )
-        .filter(F.col("copies") > 1)
+    return versions.groupBy("dataset_id").agg(
+        F.sum("_copies").alias("copies"),
+        F.count(F.lit(1)).alias("versions"),
+        F.min("_first").alias("first_ingested"),
+        F.max("_last").alias("last_ingested"),
     )
 
 

@@ -3,16 +3,18 @@
 The merge rule is a maximum (latest ``ingested_at``, then larger shard, then
 greatest fields), so merging is commutative and idempotent: applying a shard
 twice, or re-applying it after a crash half-way through, changes nothing.
+That allows a log-structured layout whose cost per shard is the shard's size,
+not the table's:
 
-Layout under ``root``::
+    applied/shard=<n>/   the shard's records, already reduced to one current
+                         record per frame (written by overwrite, so a re-run
+                         of the shard replaces its own folder)
+    markers/shard=<n>/   written after the shard's folder: the shard is applied
+    table/               the keyed frame table: one max-merge over the applied
+                         shards, rewritten at the end of every run
 
-    state/version-<shard>/     the table after applying shards up to <shard>
-    applied/shard=<n>/   one marker row per applied shard, written after the
-                         table version it produced
-
-A new table version never overwrites the previous one, so a stop at any point
-leaves the last complete version and its marker intact; a restart resumes after
-the highest marked shard.
+A stop at any point leaves applied shards and their markers intact; a restart
+applies the shards after the highest marker and compacts the table again.
 """
 
 from __future__ import annotations
@@ -24,30 +26,44 @@ from nightlog.operators.log_summaries import current_records
 from nightlog.sinks.files import list_partition_dirs
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def applied_shards(spark: SparkSession, root: str) -> list[int]:
     """Shards already applied, from the marker folders (metadata only)."""
-    try:
-        return sorted(int(v) for v, _ in list_partition_dirs(spark, f"{root}/applied", "shard"))
-    except Exception as exc:  # no marker folder yet
-        if "FileNotFound" in type(exc).__name__ or "FileNotFound" in str(exc):
-            return []
-        raise
-
-
-def apply_shard(spark: SparkSession, log: DataFrame, root: str, shard: int, previous: int | None) -> None:
-    incoming = log.filter(F.col("shard") == shard)
-    merged = incoming if previous is None else spark.read.parquet(f"{root}/state/version-{previous}").unionByName(incoming)
-    current_records(merged).write.mode("overwrite").parquet(f"{root}/state/version-{shard}")
+    if not _exists(spark, f"{root}/markers"):
+        return []
+    return sorted(int(v) for v, _ in list_partition_dirs(spark, f"{root}/markers", "shard"))
+
+
+def apply_shard(spark: SparkSession, log: DataFrame, root: str, shard: int) -> None:
+    """Append one shard's current records, then mark the shard applied."""
+    incoming = current_records(log.filter(F.col("shard") == shard))
+    incoming.write.mode("overwrite").parquet(f"{root}/applied/shard={shard}")
     marker = spark.range(1).select(F.lit(shard).cast("bigint").alias("shard"), F.current_timestamp().alias("at"))
-    marker.write.mode("overwrite").parquet(f"{root}/applied/shard={shard}")
+    marker.write.mode("overwrite").parquet(f"{root}/markers/shard={shard}")
+
+
+def compact(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
+    """Rewrite the keyed frame table from the applied shards and return it."""
+    done = applied_shards(spark, root)
+    paths = [f"{root}/applied/shard={s}" for s in done]
+    table = current_records(spark.read.parquet(*paths).select(*columns))
+    table.write.mode("overwrite").parquet(f"{root}/table")
+    return spark.read.parquet(f"{root}/table")
 
 
 def upsert_shards(
     spark: SparkSession, log: DataFrame, root: str, shards: list[int] | None = None, stop_after: int | None = None
 ) -> DataFrame:
     """Apply ``shards`` (default: every shard of ``log``, ascending) that are not
-    yet applied, resuming after the last marker. ``stop_after`` ends the run
-    after that shard (to exercise restarts). Returns the current table."""
+    yet applied, resuming after the last marker, then compact the table.
+    ``stop_after`` ends the run after that shard without compacting (to
+    exercise restarts). Returns the frame table (or, when stopped early, the
+    merge of what is applied so far)."""
     if shards is None:
         shards = [r[0] for r in log.select("shard").distinct().orderBy("shard").collect()]
     done = applied_shards(spark, root)
@@ -55,10 +71,11 @@ def upsert_shards(
     for shard in shards:
         if last is not None and shard <= last:
             continue
-        apply_shard(spark, log, root, shard, last)
+        apply_shard(spark, log, root, shard)
         last = shard
         if stop_after is not None and shard == stop_after:
-            break
+            paths = [f"{root}/applied/shard={s}" for s in applied_shards(spark, root)]
+            return current_records(spark.read.parquet(*paths).select(*log.columns))
     if last is None:
         return current_records(log.limit(0))
-    return spark.read.parquet(f"{root}/state/version-{last}")
+    return compact(spark, root, log.columns)

@@ -32,3 +32,22 @@ CASES = [
 def test_matches_reference_sql(spark, request, which, name, job, sql):
     data_dir = request.getfixturevalue(which)
     assert_same(job(spark, data_dir), data_dir, sql, places=5)
+
+
+def test_upsert_resumes_after_a_stop(spark, small_dir, tmp_path):
+    from nightlog.operators.log_summaries import current_records
+    from nightlog.operators.upsert import applied_shards, upsert_shards
+    from nightlog.sources.tables import read_table
+    from tests.conftest import rows_of
+
+    obs = read_table(spark, small_dir, "observations")
+    root = str(tmp_path / "frames")
+    upsert_shards(spark, obs, root, stop_after=7)
+    assert applied_shards(spark, root) == list(range(8))
+    # re-running an applied shard changes nothing; the restart applies the rest
+    from nightlog.operators.upsert import apply_shard
+
+    apply_shard(spark, obs, root, 7)
+    final = upsert_shards(spark, obs, root)
+    assert applied_shards(spark, root) == list(range(20))
+    assert rows_of(final) == rows_of(current_records(obs))
