@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the exports: the rows written."""
+"""Expected-result SQL (DuckDB dialect) for the exports: the rows written."""
 
 from nightlog.plans.sky_sql import MONDAY_WEEKS, MONDAY_WEEKS_LITERAL
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the observation log jobs."""
+"""Expected-result SQL (DuckDB dialect) for the observation log jobs."""
 
 from nightlog.plans.sky_sql import _num
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the sky jobs, over the archive tables
+"""Expected-result SQL (DuckDB dialect) for the sky jobs, over the archive tables
 registered as views under their names. Used by the tests to check each job
 against an independent formulation of the same result."""
 

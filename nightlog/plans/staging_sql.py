@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the raw-line warehouse jobs.
+"""Expected-result SQL (DuckDB dialect) for the raw-line warehouse jobs.
 
 The delimiter repair is written differently from the job, as an independent
 check: a comma is inside an innermost pair of parentheses exactly when the

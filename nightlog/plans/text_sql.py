@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the script text jobs.
+"""Expected-result SQL (DuckDB dialect) for the script text jobs.
 
 DuckDB's ``lower`` maps ``İ`` to a plain ``i`` and never produces a final
 sigma, so the normalized-word SQL first spells out those two full case

@@ -86,6 +86,6 @@ def sql_rows(data_dir: str, sql: str, places: int = 6) -> list[tuple]:
 def assert_same(df, data_dir: str, sql: str, places: int = 6):
     a = rows_of(df, places)
     b = sql_rows(data_dir, sql, places)
-    assert len(a) == len(b), f"{len(a)} rows vs {len(b)} in the reference SQL"
+    assert len(a) == len(b), f"{len(a)} rows vs {len(b)} in the expected-result SQL"
     diff = [(x, y) for x, y in zip(a, b) if x != y]
     assert not diff, f"{len(diff)} rows differ, first: {diff[:3]}"

@@ -18,7 +18,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_rows_written_match_reference_sql(spark, small_dir, name, job, sql):
+def test_rows_written_match_expected_sql(spark, small_dir, name, job, sql):
     assert_same(job(spark, small_dir), small_dir, sql, places=5)
 
 

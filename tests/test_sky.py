@@ -1,4 +1,4 @@
-"""Sky jobs against their reference SQL, on the small and the odd data."""
+"""Sky jobs against their expected-result SQL, on the small and the odd data."""
 
 import pytest
 
@@ -23,6 +23,6 @@ CASES = [
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
-def test_matches_reference_sql(spark, request, which, name, job, sql):
+def test_matches_expected_sql(spark, request, which, name, job, sql):
     data_dir = request.getfixturevalue(which)
     assert_same(job(spark, data_dir), data_dir, sql, places=5)
