@@ -207,3 +207,11 @@ def year_calendar_join(spark: SparkSession, data_dir: str) -> DataFrame:
     dated = assign_weeks(science, "standard").select("template_start_unix", "instrument", "obs_date")
     joined = join_year_calendar(dated, year_calendar(dated))
     return joined.select("template_start_unix", "instrument", "obs_date", "year", "first_monday")
+
+
+def program_sky_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per program and 10x10 degree galactic cell: science exposures, exposure
+    seconds and first/last observing date."""
+    from nightlog.operators.sky import program_footprint
+
+    return program_footprint(_observations(spark, data_dir))

@@ -170,3 +170,37 @@ SELECT
   100.0 * sum(CAST(exposition_time AS DOUBLE)) AS estimated_exposure
 FROM galactic
 GROUP BY ALL"""
+
+PROGRAM_SKY_FOOTPRINT = f"""WITH sci AS (
+  SELECT program_id, right_ascension, declination, instrument,
+    {_num('exposition_time', 'FLOAT')} AS exposition_time,
+    CAST(epoch(TRY_STRPTIME(replace(template_start, 'T', ' '), '%Y-%m-%d %H:%M:%S')) AS BIGINT)
+      AS template_start_unix
+  FROM observations
+  WHERE category = 'SCIENCE' AND obs_type = 'OBJECT'
+    AND regexp_full_match(replace(template_start, 'T', ' '),
+      '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+), science AS (
+  SELECT program_id,
+    string_split(right_ascension, ':')[1] AS ra_deg, string_split(right_ascension, ':')[2] AS ra_min,
+    string_split(right_ascension, ':')[3] AS ra_sec, string_split(declination, ':')[1] AS dec_deg,
+    string_split(declination, ':')[2] AS dec_min, string_split(declination, ':')[3] AS dec_sec,
+    instrument, exposition_time, template_start_unix,
+    len(string_split(right_ascension, ':')) = 3 AND len(string_split(declination, ':')) = 3 AS three
+  FROM sci WHERE template_start_unix IS NOT NULL
+), {ANGLES_CTE.replace("FROM science", "FROM (SELECT * FROM science)")},
+rot AS (SELECT *, {_rotation('ra_std', 'dec_std')} FROM angles),
+cells AS (
+  SELECT program_id, exposition_time,
+    CAST(to_timestamp(template_start_unix) AT TIME ZONE 'UTC' AS DATE) AS obs_date,
+    CASE WHEN three AND gx IS NOT NULL THEN CAST(floor(
+      (CASE WHEN fmod(degrees(atan2(gy, gx)), 360.0) < 0
+        THEN fmod(fmod(degrees(atan2(gy, gx)), 360.0) + 360.0, 360.0)
+        ELSE fmod(degrees(atan2(gy, gx)), 360.0) END) / 10) * 10 + 5 AS BIGINT) END AS gal_ra,
+    CASE WHEN three AND gx IS NOT NULL THEN CAST(CASE WHEN degrees(atan2(gz, sqrt(gx * gx + gy * gy))) = 90 THEN 85
+      ELSE floor(degrees(atan2(gz, sqrt(gx * gx + gy * gy))) / 10) * 10 + 5 END AS BIGINT) END AS gal_dec
+  FROM rot
+)
+SELECT program_id, gal_ra, gal_dec, count(*) AS frames, sum(CAST(exposition_time AS DOUBLE)) AS exposure_s,
+  min(obs_date) AS first_date, max(obs_date) AS last_date
+FROM cells GROUP BY ALL"""

@@ -18,6 +18,7 @@ CASES = [
     ("distinct_periods", sky.distinct_periods, sky_sql.DISTINCT_PERIODS),
     ("period_slice", sky.period_slice, sky_sql.PERIOD_SLICE),
     ("year_calendar_join", sky.year_calendar_join, sky_sql.YEAR_CALENDAR_JOIN),
+    ("program_sky_footprint", sky.program_sky_footprint, sky_sql.PROGRAM_SKY_FOOTPRINT),
 ]
 
 
