@@ -14,7 +14,7 @@ def _plan(df) -> str:
 
 
 def test_science_chain_is_map_only_and_pruned(spark, small_dir):
-    weeks = assign_weeks(to_galactic_rows(extract_science(read_table(spark, small_dir, "observations"))))
+    weeks = assign_weeks(to_galactic_rows(extract_science(read_table(spark, small_dir, "observations", spread=False))))
     plan = _plan(weeks)
     assert "Exchange" not in plan
     assert "PushedFilters: [IsNotNull(category), IsNotNull(obs_type), EqualTo(category,SCIENCE)" in plan
@@ -25,18 +25,19 @@ def test_science_chain_is_map_only_and_pruned(spark, small_dir):
 def test_sky_grid_has_one_shuffle_and_partial_aggregation(spark, small_dir):
     plan = _plan(sky.sky_grid_literal(spark, small_dir))
     assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.count("Exchange RoundRobinPartitioning") <= 1
     assert "partial_count" in plan and "partial_sum" in plan
 
 
 def test_line_jobs_are_map_only(spark, small_dir):
-    lines = read_table(spark, small_dir, "script_lines")
-    raw = read_table(spark, small_dir, "obs_csv_lines")
+    lines = read_table(spark, small_dir, "script_lines", spread=False)
+    raw = read_table(spark, small_dir, "obs_csv_lines", spread=False)
     for df in (text.select_fields(lines, 1), staging.repair(raw), staging.stage_positional(raw)):
         assert "Exchange" not in _plan(df)
 
 
 def test_profile_scans_once(spark, small_dir):
-    staged = staging.stage_positional(staging.repair(read_table(spark, small_dir, "obs_csv_lines")))
+    staged = staging.stage_positional(staging.repair(read_table(spark, small_dir, "obs_csv_lines", spread=False)))
     plan = _plan(staging.profile_values(staged, [f"parametro_{i}" for i in range(33)]))
     assert plan.count("FileScan parquet") == 1
 
@@ -48,5 +49,14 @@ def test_no_python_in_batch_jobs(spark, small_dir):
 
 
 def test_top_speakers_is_a_top_k(spark, small_dir):
-    plan = _plan(text.top_speakers(read_table(spark, small_dir, "dialogs"), 12))
+    plan = _plan(text.top_speakers(read_table(spark, small_dir, "dialogs", spread=False), 12))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_small_scans_are_spread_and_large_ones_left_alone(spark, small_dir):
+    from nightlog.sources.tables import spread_if_narrow
+
+    narrow = read_table(spark, small_dir, "observations")
+    assert "RoundRobinPartitioning" in _plan(narrow)
+    wide = spark.range(0, 1000, 1, numPartitions=spark.sparkContext.defaultParallelism * 2)
+    assert spread_if_narrow(wide) is wide
