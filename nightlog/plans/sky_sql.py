@@ -204,3 +204,17 @@ cells AS (
 SELECT program_id, gal_ra, gal_dec, count(*) AS frames, sum(CAST(exposition_time AS DOUBLE)) AS exposure_s,
   min(obs_date) AS first_date, max(obs_date) AS last_date
 FROM cells GROUP BY ALL"""
+
+PREVIEW = f"""WITH {SCIENCE_CTE}
+SELECT * FROM science
+ORDER BY template_start_unix NULLS FIRST, instrument NULLS FIRST, ra_deg NULLS FIRST, ra_min NULLS FIRST,
+  ra_sec NULLS FIRST, dec_deg NULLS FIRST, dec_min NULLS FIRST, dec_sec NULLS FIRST, exposition_time NULLS FIRST
+LIMIT 20"""
+
+STAGE_COUNTS = f"""WITH {SCIENCE_CTE}, {ANGLES_CTE}, {_galactic_cte('standard')},
+grid AS ({_GRID_STANDARD.format(source="galactic")})
+SELECT 'observations' AS stage, count(*) AS rows FROM observations
+UNION ALL SELECT 'science_exposures', count(*) FROM science
+UNION ALL SELECT 'galactic', count(*) FROM galactic
+UNION ALL SELECT 'galactic_usable', count(gal_ra) FROM galactic
+UNION ALL SELECT 'sky_grid', count(*) FROM grid"""

@@ -19,6 +19,8 @@ CASES = [
     ("period_slice", sky.period_slice, sky_sql.PERIOD_SLICE),
     ("year_calendar_join", sky.year_calendar_join, sky_sql.YEAR_CALENDAR_JOIN),
     ("program_sky_footprint", sky.program_sky_footprint, sky_sql.PROGRAM_SKY_FOOTPRINT),
+    ("preview", sky.preview, sky_sql.PREVIEW),
+    ("stage_counts", sky.stage_counts, sky_sql.STAGE_COUNTS),
 ]
 
 
