@@ -65,7 +65,7 @@ def to_galactic_rows(science: DataFrame, convention: str = "standard") -> DataFr
     alpha, delta = F.radians("_ra"), F.radians("_dec")
     unit = (F.cos(delta) * F.cos(alpha), F.cos(delta) * F.sin(alpha), F.sin(delta))
     vec = angles.select(
-        *[(row[0] * unit[0] + row[1] * unit[1] + row[2] * unit[2]).alias(n) for row, n in zip(GALACTIC_ROTATION, "xyz")],
+        *[(r[0] * unit[0] + r[1] * unit[1] + r[2] * unit[2]).alias(n) for r, n in zip(GALACTIC_ROTATION, "xyz")],
         "instrument",
         "exposition_time",
         "template_start_unix",

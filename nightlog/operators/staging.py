@@ -26,7 +26,11 @@ def stage_positional(
 
 
 def import_raw(
-    lines: DataFrame, width: int | None = None, prefix: str = STAGING_PREFIX, col: str = "value", keys=("shard", "line_no")
+    lines: DataFrame,
+    width: int | None = None,
+    prefix: str = STAGING_PREFIX,
+    col: str = "value",
+    keys=("shard", "line_no"),
 ) -> DataFrame:
     """Positional import of a delimited file of unknown shape: with ``width``
     unset, the width is the largest number of comma-separated pieces on any

@@ -35,7 +35,9 @@ RAW_IMPORT = f"SELECT shard, line_no,\n  {_positions('value')}\nFROM obs_csv_lin
 
 REPAIR_DELIMITERS = f"SELECT shard, line_no, repaired AS value FROM {_REPAIRED}"
 
-COLUMN_WIDTH = """WITH w AS (SELECT len(string_split(value, ',')) AS pieces, count(*) AS n FROM obs_csv_lines GROUP BY ALL),
+COLUMN_WIDTH = """WITH w AS (
+  SELECT len(string_split(value, ',')) AS pieces, count(*) AS n FROM obs_csv_lines GROUP BY ALL
+),
 m AS (SELECT pieces AS mode FROM w ORDER BY n DESC, pieces LIMIT 1)
 SELECT CAST(max(pieces) AS INTEGER) AS width, CAST(sum(n) AS BIGINT) AS lines,
   CAST(coalesce(sum(n) FILTER (WHERE pieces < mode), 0) AS BIGINT) AS short_lines,

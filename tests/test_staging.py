@@ -26,7 +26,9 @@ def test_import_derives_width_from_the_widest_line(spark):
     from nightlog.operators.staging import import_raw
 
     # made-up lines: the widest has five pieces
-    lines = spark.createDataFrame([(0, 1, "a,b"), (0, 2, "a,b,c,d,e"), (0, 3, "")], "shard long, line_no long, value string")
+    lines = spark.createDataFrame(
+        [(0, 1, "a,b"), (0, 2, "a,b,c,d,e"), (0, 3, "")], "shard long, line_no long, value string"
+    )
     staged = import_raw(lines)
     assert staged.columns == ["shard", "line_no"] + [f"parametro_{i}" for i in range(5)]
     assert [tuple(r)[2:] for r in staged.orderBy("line_no").collect()] == [
