@@ -50,3 +50,17 @@ def test_unkeyed_sample_is_seeded(spark, small_dir):
     a = sample_rows(obs, 0.1, seed=3).count()
     assert a == sample_rows(obs, 0.1, seed=3).count()
     assert 0.07 * obs.count() < a < 0.13 * obs.count()
+
+
+def test_dialogue_table_is_commented_listed_and_loaded_twice(spark, small_dir, tmp_path):
+    from nightlog.plans.text import DIALOGUE_COMMENT, load_dialogue_table
+    from nightlog.sources.tables import read_table
+
+    lines = read_table(spark, small_dir, "script_lines")
+    before = spark.catalog.currentDatabase()
+    table = load_dialogue_table(spark, lines, "scripts_test", "dialogue", str(tmp_path / "t"), loads=2)
+    assert spark.catalog.currentDatabase() == before
+    assert spark.catalog.getTable("scripts_test.dialogue").description == DIALOGUE_COMMENT
+    assert "dialogue" in [t.name for t in spark.catalog.listTables("scripts_test")]
+    once = table.count() // 2
+    assert table.distinct().count() <= once and table.count() == 2 * once
