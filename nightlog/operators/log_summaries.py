@@ -299,3 +299,22 @@ def validate(log: DataFrame) -> DataFrame:
     return log.withColumn("reason", reason).withColumn(
         "status", F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantined"))
     )
+
+
+def seeing_trend_by_instrument(log: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Monthly seeing per instrument: frames with a seeing value, approximate
+    median and 90th percentile (mergeable quantile sketches, so a busy
+    instrument-month is never gathered in one place), by UTC month of
+    observation."""
+    seeing = decimal_double(F.col("seeing"))
+    month = F.trunc(F.to_date(timestamp_ntz_flexible(F.col("obs_timestamp"))), "month")
+    return (
+        log.select("instrument", month.alias("month"), seeing.alias("seeing"))
+        .filter(F.col("month").isNotNull() & F.col("seeing").isNotNull())
+        .groupBy("instrument", "month")
+        .agg(
+            F.count(F.lit(1)).alias("frames"),
+            F.percentile_approx("seeing", 0.5, accuracy).alias("median_seeing"),
+            F.percentile_approx("seeing", 0.9, accuracy).alias("p90_seeing"),
+        )
+    )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from nightlog.functions.sampling import keyed_sample_condition
 from nightlog.operators import log_summaries as ops
 from nightlog.operators.upsert import upsert_shards
+from nightlog.sinks.files import materialize
 from nightlog.sources.tables import read_table, run_folder
 
 logger = logging.getLogger(__name__)
@@ -162,3 +163,36 @@ def obs_nature_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
 
     predictions, _ = impute_obs_nature(_log(spark, data_dir))
     return predictions
+
+
+def seeing_trend_by_instrument(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.seeing_trend_by_instrument(_log(spark, data_dir))
+
+
+def pointing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pointing (connected frames within one arcminute): frames,
+    instruments, first and last night, science exposure and centre."""
+    from nightlog.functions.angles import declination_degrees, right_ascension_degrees
+    from nightlog.functions.numeric import decimal_double
+    from nightlog.functions.times import timestamp_ntz_flexible
+    from nightlog.operators.pointing import pointing_groups as groups
+    from nightlog.operators.pointing import pointing_summary as summary
+    from nightlog.operators.science import is_science
+
+    frames = (
+        _log(spark, data_dir)
+        .filter(is_science())
+        .select(
+            "dataset_id",
+            "ingested_at",
+            "instrument",
+            right_ascension_degrees(F.col("right_ascension")).alias("ra"),
+            declination_degrees(F.col("declination")).alias("dec"),
+            F.to_date(timestamp_ntz_flexible(F.col("obs_timestamp")) - F.expr("INTERVAL 12 HOURS")).alias("night"),
+            decimal_double(F.col("exposition_time")).alias("exposure"),
+        )
+        .filter(F.col("ra").isNotNull() & F.col("dec").isNotNull())
+    )
+    folder = run_folder(spark, "pointing_summary")
+    kept = ["ra", "dec", "instrument", "night", "exposure"]
+    return summary(groups(frames, f"{folder}/work", keep=kept))

@@ -161,3 +161,7 @@ OBSERVATION_VALIDATION = f"""WITH v AS (
 )
 SELECT dataset_id, shard, ingested_at, CASE WHEN reason IS NULL THEN 'valid' ELSE 'quarantined' END AS status,
   reason FROM v"""
+
+SEEING_TREND_BY_INSTRUMENT_COUNTS = f"""SELECT instrument,
+  CAST(date_trunc('month', CAST({_FLEX_TS} AS DATE)) AS DATE) AS month, count(*) AS frames
+FROM observations WHERE {_FLEX_TS} IS NOT NULL AND {_num('seeing')} IS NOT NULL GROUP BY ALL"""

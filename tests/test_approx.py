@@ -56,3 +56,13 @@ def test_top_words_meet_the_error_bounds(spark, small_dir):
     for w, c in got.items():
         assert abs(c - exact[w]) <= 0.001 * total
         assert exact[w] >= c100 - 0.002 * total
+
+
+def test_seeing_trend_counts_and_median_ranks(spark, small_dir):
+    from nightlog.plans.log_sql import SEEING_TREND_BY_INSTRUMENT_COUNTS
+    from tests.conftest import sql_rows
+
+    rows = log.seeing_trend_by_instrument(spark, small_dir).collect()
+    got = sorted(((r["instrument"], r["month"], r["frames"]) for r in rows), key=str)
+    assert got == sorted(sql_rows(small_dir, SEEING_TREND_BY_INSTRUMENT_COUNTS), key=str)
+    assert all(r["median_seeing"] <= r["p90_seeing"] for r in rows)

@@ -110,3 +110,13 @@ def test_holdout_is_a_quarter_by_key(spark, small_dir):
     share = hold.count() / obs.count()
     assert 0.2 < share < 0.3
     assert train.join(hold, "dataset_id").count() == 0
+
+
+def test_pointing_summary_agrees_with_groups(spark, small_dir):
+    summary = log.pointing_summary(spark, small_dir)
+    groups = log.pointing_groups(spark, small_dir)
+    sizes = {r["group_id"]: r["group_size"] for r in groups.select("group_id", "group_size").distinct().collect()}
+    rows = summary.collect()
+    assert {r["group_id"]: r["frames"] for r in rows} == sizes
+    assert all(0 <= r["centre_ra"] < 360 and -90 <= r["centre_dec"] <= 90 for r in rows)
+    assert all(r["first_night"] <= r["last_night"] for r in rows if r["first_night"] is not None)
