@@ -64,3 +64,26 @@ def test_dialogue_table_is_commented_listed_and_loaded_twice(spark, small_dir, t
     assert "dialogue" in [t.name for t in spark.catalog.listTables("scripts_test")]
     once = table.count() // 2
     assert table.distinct().count() <= once and table.count() == 2 * once
+
+
+def test_line_numbers_survive_files_split_into_many_blocks(spark, small_dir, tmp_path):
+    from nightlog.plans.text import write_script_files
+    from nightlog.sinks.files import list_partition_dirs
+    from nightlog.sources.files import read_lines
+    from nightlog.sources.tables import read_table
+    from tests.conftest import rows_of
+
+    lines = read_table(spark, small_dir, "script_lines")
+    root = str(tmp_path / "scripts")
+    write_script_files(lines, root)
+    paths = [p for _, p in list_partition_dirs(spark, root, "script_id")]
+    key = "spark.sql.files.maxPartitionBytes"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "4096")  # every file is cut into many splits
+    try:
+        back = read_lines(spark, paths, base_path=root)
+        assert back.rdd.getNumPartitions() > 20
+        got = rows_of(back.select(back["script_id"].cast("bigint"), "line_no", "value"))
+    finally:
+        spark.conf.set(key, previous)
+    assert got == rows_of(lines.select("script_id", "line_no", "value"))
