@@ -161,7 +161,7 @@ def obs_nature_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     accuracy and the majority baseline are logged."""
     from nightlog.operators.learning import impute_obs_nature
 
-    predictions, _ = impute_obs_nature(_log(spark, data_dir))
+    predictions, _ = impute_obs_nature(_log(spark, data_dir), run_folder(spark, "obs_nature_imputation"))
     return predictions
 
 

@@ -79,23 +79,23 @@ def test_sky_regions_cover_all_frames(spark, small_dir):
     assert all(0 <= r["centre_ra"] < 360 and -90 <= r["centre_dec"] <= 90 for r in regions)
 
 
-def test_imputation_beats_majority_baseline(spark, small_dir):
+def test_imputation_beats_majority_baseline(spark, small_dir, tmp_path):
     obs = read_table(spark, small_dir, "observations")
-    predictions, metrics = impute_obs_nature(obs)
+    predictions, metrics = impute_obs_nature(obs, str(tmp_path))
     assert metrics["accuracy"] >= metrics["baseline"]
     assert predictions.count() == obs.filter(F.col("obs_nature").isNull()).count()
     labels = {r[0] for r in obs.select("obs_nature").distinct().collect()} - {None}
     assert {r[0] for r in predictions.select("predicted").distinct().collect()} <= labels
 
 
-def test_classifier_backs_off_to_coarser_setups(spark):
+def test_classifier_backs_off_to_coarser_setups(spark, tmp_path):
     # made-up set-ups: the exact set-up of the query row is unseen in training
     train = spark.createDataFrame(
         [("A", "f1", None, None, None, "t1", "IMAGE")] * 3 + [("A", "f2", None, None, None, "t2", "MOS")] * 2,
         "instrument string, filter string, grism string, grating string, slit string, template_id string, "
         "obs_nature string",
     )
-    model = SetupClassifier().fit(train)
+    model = SetupClassifier().fit(train, str(tmp_path))
     query = spark.createDataFrame(
         [("A", "zz", None, None, None, "t2"), ("B", "zz", None, None, None, "t9")],
         "instrument string, filter string, grism string, grating string, slit string, template_id string",
