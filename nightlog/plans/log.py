@@ -153,7 +153,7 @@ def sky_clusters_kmeans(spark: SparkSession, data_dir: str, k: int = 12) -> Data
     """Science frames clustered into ``k`` sky regions for survey planning."""
     from nightlog.operators.learning import sky_regions
 
-    return sky_regions(_usable_science_frames(spark, data_dir), k)
+    return sky_regions(_usable_science_frames(spark, data_dir), k, work_dir=run_folder(spark, "sky_regions"))
 
 
 def obs_nature_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
