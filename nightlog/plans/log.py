@@ -8,10 +8,16 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from nightlog.functions.angles import declination_degrees, right_ascension_degrees
+from nightlog.functions.numeric import decimal_double
 from nightlog.functions.sampling import keyed_sample_condition
+from nightlog.functions.times import timestamp_ntz_flexible
 from nightlog.operators import log_summaries as ops
+from nightlog.operators.learning import impute_obs_nature, sky_regions
+from nightlog.operators.pointing import pointing_groups as groups
+from nightlog.operators.pointing import pointing_summary as summary
+from nightlog.operators.science import is_science
 from nightlog.operators.upsert import upsert_shards
-from nightlog.sinks.files import materialize
 from nightlog.sources.tables import read_table, run_folder
 
 logger = logging.getLogger(__name__)
@@ -127,14 +133,11 @@ def observations_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def pointing_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Science frames grouped into pointings: connected sets of frames within
     one arcminute of each other (standard angles, unusable angles left out)."""
-    from nightlog.operators.pointing import pointing_groups as groups
 
     return groups(_usable_science_frames(spark, data_dir), run_folder(spark, "pointing_groups"))
 
 
 def _usable_science_frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    from nightlog.functions.angles import declination_degrees, right_ascension_degrees
-    from nightlog.operators.science import is_science
 
     return (
         _log(spark, data_dir)
@@ -151,7 +154,6 @@ def _usable_science_frames(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sky_clusters_kmeans(spark: SparkSession, data_dir: str, k: int = 12) -> DataFrame:
     """Science frames clustered into ``k`` sky regions for survey planning."""
-    from nightlog.operators.learning import sky_regions
 
     return sky_regions(_usable_science_frames(spark, data_dir), k, work_dir=run_folder(spark, "sky_regions"))
 
@@ -159,7 +161,6 @@ def sky_clusters_kmeans(spark: SparkSession, data_dir: str, k: int = 12) -> Data
 def obs_nature_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted observing technique of the rows that lack one; the holdout
     accuracy and the majority baseline are logged."""
-    from nightlog.operators.learning import impute_obs_nature
 
     predictions, _ = impute_obs_nature(_log(spark, data_dir), run_folder(spark, "obs_nature_imputation"))
     return predictions
@@ -172,12 +173,6 @@ def seeing_trend_by_instrument(spark: SparkSession, data_dir: str) -> DataFrame:
 def pointing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pointing (connected frames within one arcminute): frames,
     instruments, first and last night, science exposure and centre."""
-    from nightlog.functions.angles import declination_degrees, right_ascension_degrees
-    from nightlog.functions.numeric import decimal_double
-    from nightlog.functions.times import timestamp_ntz_flexible
-    from nightlog.operators.pointing import pointing_groups as groups
-    from nightlog.operators.pointing import pointing_summary as summary
-    from nightlog.operators.science import is_science
 
     frames = (
         _log(spark, data_dir)
