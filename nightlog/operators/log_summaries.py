@@ -236,13 +236,15 @@ def late_arrivals_report(log: DataFrame, late_days: int = 30) -> DataFrame:
     )
 
 
-def current_records(log: DataFrame) -> DataFrame:
-    """One current record per frame (``dataset_id``): the latest ``ingested_at``
-    wins, ties go to the larger shard, then to the greatest 32 fields compared
-    as text in column order with null lowest. A max over a struct in that
-    order: every task pre-reduces its own copies before the shuffle."""
+def current_records(log: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """One current record per frame (``dataset_id``, per ``within`` group when
+    given): the latest ``ingested_at`` wins, ties go to the larger shard, then
+    to the greatest 32 fields compared as text in column order with null
+    lowest. A max over a struct in that order: every task pre-reduces its own
+    copies before the shuffle, so even a frame with a third of all rows
+    reaches its reducer as one row per task."""
     order = ["ingested_at", "shard", *LOG_FIELDS]
-    best = log.groupBy("dataset_id").agg(F.max(F.struct(*order)).alias("_w"))
+    best = log.groupBy(*within, "dataset_id").agg(F.max(F.struct(*order)).alias("_w"))
     return best.select(*[F.col(f"_w.{c}").alias(c) for c in [*LOG_FIELDS, "shard", "ingested_at"]])
 
 

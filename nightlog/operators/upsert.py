@@ -7,14 +7,17 @@ That allows a log-structured layout whose cost per shard is the shard's size,
 not the table's:
 
     applied/shard=<n>/   the shard's records, already reduced to one current
-                         record per frame (written by overwrite, so a re-run
-                         of the shard replaces its own folder)
-    markers/shard=<n>/   written after the shard's folder: the shard is applied
+                         record per frame
+    markers/shard=<n>    an empty file created after the shard's folder is
+                         committed: the shard is applied
     table/               the keyed frame table: one max-merge over the applied
                          shards, rewritten at the end of every run
 
-A stop at any point leaves applied shards and their markers intact; a restart
-applies the shards after the highest marker and compacts the table again.
+Shards not yet applied are applied together by one job that writes one folder
+per shard (dynamic partition overwrite, so a re-run replaces exactly those
+folders); their markers are then created in ascending shard order. A stop at
+any point leaves applied shards and their markers intact; a restart applies
+the shards after the highest marker and compacts the table again.
 """
 
 from __future__ import annotations
@@ -23,59 +26,74 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightlog.operators.log_summaries import current_records
-from nightlog.sinks.files import list_partition_dirs
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def applied_shards(spark: SparkSession, root: str) -> list[int]:
-    """Shards already applied, from the marker folders (metadata only)."""
-    if not _exists(spark, f"{root}/markers"):
+    """Shards already applied, from the marker files (metadata only)."""
+    fs, markers = _fs(spark, f"{root}/markers")
+    if not fs.exists(markers):
         return []
-    return sorted(int(v) for v, _ in list_partition_dirs(spark, f"{root}/markers", "shard"))
+    names = [status.getPath().getName() for status in fs.listStatus(markers)]
+    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("shard="))
+
+
+def apply_shards(spark: SparkSession, log: DataFrame, root: str, shards: list[int]) -> None:
+    """Apply ``shards`` in one job: each shard's current records go to its own
+    ``applied/shard=<n>`` folder; then each shard is marked applied."""
+    if not shards:
+        return
+    incoming = current_records(log.filter(F.col("shard").isin(shards)), within=["shard"])
+    (
+        incoming.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("shard")
+        .parquet(f"{root}/applied")
+    )
+    for shard in sorted(shards):
+        fs, marker = _fs(spark, f"{root}/markers/shard={shard}")
+        fs.create(marker, True).close()
 
 
 def apply_shard(spark: SparkSession, log: DataFrame, root: str, shard: int) -> None:
-    """Append one shard's current records, then mark the shard applied."""
-    incoming = current_records(log.filter(F.col("shard") == shard))
-    incoming.write.mode("overwrite").parquet(f"{root}/applied/shard={shard}")
-    marker = spark.range(1).select(F.lit(shard).cast("bigint").alias("shard"), F.current_timestamp().alias("at"))
-    marker.write.mode("overwrite").parquet(f"{root}/markers/shard={shard}")
+    apply_shards(spark, log, root, [shard])
+
+
+def merged(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
+    """The max-merge of the applied shards."""
+    paths = [f"{root}/applied/shard={s}" for s in applied_shards(spark, root)]
+    applied = spark.read.option("basePath", f"{root}/applied").parquet(*paths)
+    return current_records(applied.select(*columns))
 
 
 def compact(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
     """Rewrite the keyed frame table from the applied shards and return it."""
-    done = applied_shards(spark, root)
-    paths = [f"{root}/applied/shard={s}" for s in done]
-    table = current_records(spark.read.parquet(*paths).select(*columns))
-    table.write.mode("overwrite").parquet(f"{root}/table")
+    merged(spark, root, columns).write.mode("overwrite").parquet(f"{root}/table")
     return spark.read.parquet(f"{root}/table")
 
 
 def upsert_shards(
     spark: SparkSession, log: DataFrame, root: str, shards: list[int] | None = None, stop_after: int | None = None
 ) -> DataFrame:
-    """Apply ``shards`` (default: every shard of ``log``, ascending) that are not
-    yet applied, resuming after the last marker, then compact the table.
-    ``stop_after`` ends the run after that shard without compacting (to
-    exercise restarts). Returns the frame table (or, when stopped early, the
-    merge of what is applied so far)."""
+    """Apply ``shards`` (default: every shard of ``log``, ascending) that come
+    after the last marked shard, then compact the table. ``stop_after`` applies
+    only the shards up to it and skips the compaction (to exercise restarts).
+    Returns the frame table (or, when stopped early, the merge so far)."""
     if shards is None:
         shards = [r[0] for r in log.select("shard").distinct().orderBy("shard").collect()]
     done = applied_shards(spark, root)
     last = done[-1] if done else None
-    for shard in shards:
-        if last is not None and shard <= last:
-            continue
-        apply_shard(spark, log, root, shard)
-        last = shard
-        if stop_after is not None and shard == stop_after:
-            paths = [f"{root}/applied/shard={s}" for s in applied_shards(spark, root)]
-            return current_records(spark.read.parquet(*paths).select(*log.columns))
-    if last is None:
+    pending = [s for s in sorted(shards) if last is None or s > last]
+    if stop_after is not None:
+        pending = [s for s in pending if s <= stop_after]
+    apply_shards(spark, log, root, pending)
+    if not applied_shards(spark, root):
         return current_records(log.limit(0))
+    if stop_after is not None:
+        return merged(spark, root, log.columns)
     return compact(spark, root, log.columns)
