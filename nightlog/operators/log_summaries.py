@@ -320,3 +320,19 @@ def seeing_trend_by_instrument(log: DataFrame, accuracy: int = 10000) -> DataFra
             F.percentile_approx("seeing", 0.9, accuracy).alias("p90_seeing"),
         )
     )
+
+
+def target_filter_coverage(log: DataFrame) -> DataFrame:
+    """Per target (``obs_name``, nulls left out) and filter band (null its own
+    band): science frames, science exposure seconds (decimal text, others
+    ignored) and the number of instruments used, to see which targets have
+    multi-band coverage."""
+    return (
+        log.filter(is_science() & F.col("obs_name").isNotNull())
+        .groupBy("obs_name", "filter")
+        .agg(
+            _n().alias("frames"),
+            F.sum(decimal_double(F.col("exposition_time"))).alias("exposure_s"),
+            F.countDistinct("instrument").alias("instruments"),
+        )
+    )

@@ -191,3 +191,7 @@ def pointing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_folder(spark, "pointing_summary")
     kept = ["ra", "dec", "instrument", "night", "exposure"]
     return summary(groups(frames, f"{folder}/work", keep=kept))
+
+
+def target_filter_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.target_filter_coverage(_log(spark, data_dir))

@@ -165,3 +165,7 @@ SELECT dataset_id, shard, ingested_at, CASE WHEN reason IS NULL THEN 'valid' ELS
 SEEING_TREND_BY_INSTRUMENT_COUNTS = f"""SELECT instrument,
   CAST(date_trunc('month', CAST({_FLEX_TS} AS DATE)) AS DATE) AS month, count(*) AS frames
 FROM observations WHERE {_FLEX_TS} IS NOT NULL AND {_num('seeing')} IS NOT NULL GROUP BY ALL"""
+
+TARGET_FILTER_COVERAGE = f"""SELECT obs_name, filter, count(*) AS frames,
+  sum({_num('exposition_time')}) AS exposure_s, count(DISTINCT instrument) AS instruments
+FROM observations WHERE {_SCIENCE} AND obs_name IS NOT NULL GROUP BY ALL"""

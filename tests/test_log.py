@@ -24,6 +24,7 @@ CASES = [
     ("typed_observations", log.typed_observations, log_sql.TYPED_OBSERVATIONS),
     ("observation_validation", log.observation_validation, log_sql.OBSERVATION_VALIDATION),
     ("observations_upsert", log.observations_upsert, log_sql.OBSERVATIONS_UPSERT),
+    ("target_filter_coverage", log.target_filter_coverage, log_sql.TARGET_FILTER_COVERAGE),
 ]
 
 
