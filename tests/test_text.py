@@ -87,3 +87,28 @@ def test_line_numbers_survive_files_split_into_many_blocks(spark, small_dir, tmp
     finally:
         spark.conf.set(key, previous)
     assert got == rows_of(lines.select("script_id", "line_no", "value"))
+
+
+def test_parse_script_lines_on_odd_lines(spark):
+    from nightlog.operators.text import parse_script_lines
+
+    # made-up script lines covering the quirks of real script files
+    lines = [
+        (1, '"character" "dialog"'),
+        (2, '"1" "PILOT ONE" "Ready, tower."'),
+        (3, '"2" "B" "say "go" now"'),
+        (4, '"3" "KAEL VORN " "he said \\"hi\\""   '),
+        (5, '"4" "C" ""'),
+        (6, "(stage direction, no quotes)"),
+        (7, ""),
+        (8, '"5" "Kael Vorn" "tab\tinside"'),
+    ]
+    df = spark.createDataFrame([(9, n, v) for n, v in lines], "script_id long, line_no long, value string")
+    got = [tuple(r) for r in parse_script_lines(df).orderBy("line").collect()]
+    assert got == [
+        (9, 1, "PILOT ONE", "Ready, tower."),
+        (9, 2, "B", 'say "go" now'),
+        (9, 3, "KAEL VORN ", 'he said "hi"'),
+        (9, 4, "C", ""),
+        (9, 5, "Kael Vorn", "tab\tinside"),
+    ]
