@@ -36,3 +36,18 @@ def test_import_derives_width_from_the_widest_line(spark):
         ("a", "b", "c", "d", "e"),
         ("", None, None, None, None),
     ]
+
+
+def test_positional_split_keeps_carriage_returns_and_drops_extra_pieces(spark):
+    from nightlog.operators.staging import repair, stage_positional
+
+    # made-up export lines: a trailing carriage return, a parenthesised comma,
+    # more pieces than the width, and a blank line
+    lines = spark.createDataFrame(
+        [(0, 1, "a,b,\r"), (0, 2, "x,(y,z),w"), (0, 3, "1,2,3,4,5"), (0, 4, "")],
+        "shard long, line_no long, value string",
+    )
+    raw = [tuple(r)[2:] for r in stage_positional(lines, width=3).orderBy("line_no").collect()]
+    assert raw == [("a", "b", "\r"), ("x", "(y", "z)"), ("1", "2", "3"), ("", None, None)]
+    fixed = [tuple(r)[2:] for r in stage_positional(repair(lines), width=3).orderBy("line_no").collect()]
+    assert fixed[1] == ("x", "(y z)", "w")
