@@ -52,3 +52,33 @@ def test_upsert_resumes_after_a_stop(spark, small_dir, tmp_path):
     final = upsert_shards(spark, obs, root)
     assert applied_shards(spark, root) == list(range(20))
     assert rows_of(final) == rows_of(current_records(obs))
+
+
+def test_current_record_tie_rules(spark):
+    import datetime as dt
+
+    from nightlog.operators.log_summaries import current_records
+    from nightlog.schemas import LOG_FIELDS
+
+    t1, t2 = dt.datetime(2005, 1, 1, 0, 0), dt.datetime(2005, 1, 2, 0, 0)
+
+    def rec(dataset_id, shard, at, obj, seeing):
+        # made-up records: only the fields the rule compares differ
+        row = {f: None for f in LOG_FIELDS}
+        row.update(dataset_id=dataset_id, object=obj, seeing=seeing)
+        return (*[row[f] for f in LOG_FIELDS], shard, at)
+
+    rows = [
+        rec("a", 1, t1, "X", "0.5"),
+        rec("a", 0, t2, "X", "0.6"),  # latest arrival wins
+        rec("b", 1, t1, "X", "0.5"),
+        rec("b", 2, t1, "X", "0.4"),  # same arrival: larger shard wins
+        rec("c", 3, t1, "X", None),
+        rec("c", 3, t1, "X", "0.1"),  # same arrival and shard: greatest fields, null lowest
+        rec("d", 3, t1, None, "0.9"),
+        rec("d", 3, t1, "A", "0.1"),  # the first differing field decides
+    ]
+    schema = ", ".join(f"{f} string" for f in LOG_FIELDS) + ", shard long, ingested_at timestamp"
+    current = current_records(spark.createDataFrame(rows, schema)).collect()
+    got = {r["dataset_id"]: (r["shard"], r["seeing"]) for r in current}
+    assert got == {"a": (0, "0.6"), "b": (2, "0.4"), "c": (3, "0.1"), "d": (3, "0.1")}
