@@ -82,3 +82,19 @@ def test_current_record_tie_rules(spark):
     current = current_records(spark.createDataFrame(rows, schema)).collect()
     got = {r["dataset_id"]: (r["shard"], r["seeing"]) for r in current}
     assert got == {"a": (0, "0.6"), "b": (2, "0.4"), "c": (3, "0.1"), "d": (3, "0.1")}
+
+
+def test_investigator_names_on_odd_lists(spark):
+    from nightlog.operators.log_summaries import investigator_programs
+
+    # made-up investigator lists: repeats in one row, tabs, empty names, nulls
+    rows = [
+        ("P1", "A. Smith; B. Jones"),
+        ("P1", "A. Smith;A. Smith; \tC. Wu\t;"),
+        ("P2", "  A. Smith  ; ;"),
+        (None, "B. Jones"),
+        ("P3", None),
+    ]
+    df = spark.createDataFrame(rows, "program_id string, investigators string")
+    got = {r["investigator"]: (r["programs"], r["frames"]) for r in investigator_programs(df).collect()}
+    assert got == {"A. Smith": (2, 3), "B. Jones": (1, 2), "C. Wu": (1, 1)}
