@@ -98,3 +98,44 @@ def test_investigator_names_on_odd_lists(spark):
     df = spark.createDataFrame(rows, "program_id string, investigators string")
     got = {r["investigator"]: (r["programs"], r["frames"]) for r in investigator_programs(df).collect()}
     assert got == {"A. Smith": (2, 3), "B. Jones": (1, 2), "C. Wu": (1, 1)}
+
+
+def test_validation_reports_the_first_failed_check(spark):
+    from nightlog.operators.log_summaries import validate
+    from nightlog.schemas import LOG_FIELDS
+
+    def rec(**kw):
+        # made-up record: a valid science frame unless a field is overridden
+        row = {f: None for f in LOG_FIELDS}
+        row.update(
+            obs_timestamp="2004-02-01T01:02:03.5",
+            template_start="2004-02-01T01:00:00",
+            exposition_time="10.0",
+            category="SCIENCE",
+            obs_type="OBJECT",
+            right_ascension="01:00:00",
+            declination="-05:00:00",
+        )
+        row.update(kw)
+        return tuple(row[f] for f in LOG_FIELDS)
+
+    rows = [
+        rec(),
+        rec(obs_timestamp=None, template_start="unknown"),
+        rec(template_start="2004-02-01 01:00:00.5", exposition_time="n/a"),
+        rec(exposition_time="-1"),
+        rec(declination="12:30"),
+        rec(declination="12:30", category="CALIB"),
+        rec(exposition_time=" 0 "),
+    ]
+    df = spark.createDataFrame(rows, ", ".join(f"{f} string" for f in LOG_FIELDS))
+    got = [(r["status"], r["reason"]) for r in validate(df).collect()]
+    assert got == [
+        ("valid", None),
+        ("quarantined", "bad_obs_timestamp"),
+        ("quarantined", "bad_template_start"),
+        ("quarantined", "bad_exposure"),
+        ("quarantined", "bad_coordinates"),
+        ("valid", None),
+        ("valid", None),
+    ]
