@@ -51,3 +51,12 @@ def test_positional_split_keeps_carriage_returns_and_drops_extra_pieces(spark):
     assert raw == [("a", "b", "\r"), ("x", "(y", "z)"), ("1", "2", "3"), ("", None, None)]
     fixed = [tuple(r)[2:] for r in stage_positional(repair(lines), width=3).orderBy("line_no").collect()]
     assert fixed[1] == ("x", "(y z)", "w")
+
+
+def test_column_width_prefers_the_smaller_of_equally_common_widths(spark):
+    from nightlog.operators.staging import column_width
+
+    # made-up lines: widths 2 and 3 are equally common, one line is wider
+    lines = spark.createDataFrame([("a,b",), ("c,d",), ("a,b,c",), ("d,e,f",), ("1,2,3,4,5",), ("",)], "value string")
+    row = column_width(lines).first()
+    assert (row["width"], row["lines"], row["short_lines"], row["long_lines"]) == (5, 6, 1, 3)
