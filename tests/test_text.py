@@ -112,3 +112,14 @@ def test_parse_script_lines_on_odd_lines(spark):
         (9, 4, "C", ""),
         (9, 5, "Kael Vorn", "tab\tinside"),
     ]
+
+
+def test_top_speakers_ties_and_null_names(spark):
+    from nightlog.operators.text import top_speakers
+
+    # made-up dialogue rows: ties on line counts, a null speaker, case variants
+    names = ["B"] * 3 + ["A"] * 3 + [None] * 3 + ["a"] * 2 + ["C "] * 2 + [f"S{i}" for i in range(10)]
+    df = spark.createDataFrame([(n,) for n in names], "character string")
+    got = [(r["character"], r["lines"]) for r in top_speakers(df, 12).collect()]
+    assert got[:5] == [(None, 3), ("A", 3), ("B", 3), ("C ", 2), ("a", 2)]
+    assert len(got) == 12 and got[5:] == [(f"S{i}", 1) for i in range(7)]
