@@ -139,3 +139,24 @@ def test_validation_reports_the_first_failed_check(spark):
         ("valid", None),
         ("valid", None),
     ]
+
+
+def test_late_arrivals_boundary(spark):
+    import datetime as dt
+
+    from nightlog.operators.log_summaries import late_arrivals_report
+
+    # made-up deliveries: exactly 30 days is not late, a second more is
+    taken = "2004-03-01T00:00:00.000"
+    base = dt.datetime(2004, 3, 1, tzinfo=dt.timezone.utc)
+    rows = [
+        (taken, 1, base + dt.timedelta(days=30)),
+        (taken, 1, base + dt.timedelta(days=30, seconds=1)),
+        ("not a time", 1, base),
+        (None, 2, base),
+    ]
+    df = spark.createDataFrame(rows, "obs_timestamp string, shard long, ingested_at timestamp")
+    got = {r["shard"]: tuple(r)[1:] for r in late_arrivals_report(df).collect()}
+    assert got[1][:3] == (3, 1, 1)
+    assert abs(got[1][3] - (30 + 1 / 86400)) < 1e-9
+    assert got[2] == (1, 1, 0, None)
