@@ -160,3 +160,21 @@ def test_late_arrivals_boundary(spark):
     assert got[1][:3] == (3, 1, 1)
     assert abs(got[1][3] - (30 + 1 / 86400)) < 1e-9
     assert got[2] == (1, 1, 0, None)
+
+
+def test_nights_run_from_noon_to_noon_utc(spark):
+    import datetime as dt
+
+    from nightlog.operators.log_summaries import nightly_instrument_log
+
+    # made-up frames around the noon boundary, and one without a usable time
+    rows = [
+        ("2004-01-02T11:59:59", "CAM", "SCIENCE", "OBJECT", "1.0"),
+        ("2004-01-02 12:00:00", "CAM", "CALIB", "BIAS", "n/a"),
+        ("2004-01-02T23:00:00.25", "CAM", "SCIENCE", "OBJECT", "3.0"),
+        ("2004-01-02", "CAM", "SCIENCE", "OBJECT", "5.0"),
+    ]
+    schema = "obs_timestamp string, instrument string, category string, obs_type string, seeing string"
+    df = spark.createDataFrame(rows, schema)
+    got = sorted(tuple(r) for r in nightly_instrument_log(df).collect())
+    assert got == [(dt.date(2004, 1, 1), "CAM", 1, 1, 1.0), (dt.date(2004, 1, 2), "CAM", 2, 1, 3.0)]
