@@ -178,3 +178,22 @@ def test_nights_run_from_noon_to_noon_utc(spark):
     df = spark.createDataFrame(rows, schema)
     got = sorted(tuple(r) for r in nightly_instrument_log(df).collect())
     assert got == [(dt.date(2004, 1, 1), "CAM", 1, 1, 1.0), (dt.date(2004, 1, 2), "CAM", 2, 1, 3.0)]
+
+
+def test_release_months_and_science_hours(spark):
+    import datetime as dt
+
+    from nightlog.operators.log_summaries import release_schedule
+
+    # made-up frames: odd release dates form the null month
+    rows = [
+        ("2005-03-31", "SCIENCE", "OBJECT", "3600"),
+        ("2005-03-01", "SCIENCE", "OBJECT", "n/a"),
+        ("2005-03-15", "CALIB", "BIAS", "7200"),
+        ("2005-3-15", "SCIENCE", "OBJECT", "1800"),
+        (None, "SCIENCE", "OBJECT", "1800"),
+        ("2005-02-30", "CALIB", "BIAS", "10"),
+    ]
+    df = spark.createDataFrame(rows, "release_date string, category string, obs_type string, exposition_time string")
+    got = {r["month"]: (r["frames"], r["science_hours"]) for r in release_schedule(df).collect()}
+    assert got == {dt.date(2005, 3, 1): (3, 1.0), None: (3, 1.0)}
