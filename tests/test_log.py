@@ -197,3 +197,29 @@ def test_release_months_and_science_hours(spark):
     df = spark.createDataFrame(rows, "release_date string, category string, obs_type string, exposition_time string")
     got = {r["month"]: (r["frames"], r["science_hours"]) for r in release_schedule(df).collect()}
     assert got == {dt.date(2005, 3, 1): (3, 1.0), None: (3, 1.0)}
+
+
+def test_coordinate_statuses_on_odd_angles(spark):
+    from nightlog.operators.log_summaries import coordinate_parse_report
+
+    # made-up science rows with each kind of coordinate problem
+    rows = [
+        ("CAM", "01:02:03", "+01:02:03"),
+        ("CAM", "NaN", None),
+        ("CAM", "12:30", " -00:30:00 "),
+        ("CAM", "1:2:x", "1:2:3:4"),
+        (None, "24:00:00.00", "-0:0:0"),
+    ]
+    df = spark.createDataFrame(
+        [(i, r, d, "SCIENCE", "OBJECT") for i, r, d in rows],
+        "instrument string, right_ascension string, declination string, category string, obs_type string",
+    )
+    report = coordinate_parse_report(df).collect()
+    got = sorted((r["instrument"] or "", r["ra_status"], r["dec_status"], r["rows"]) for r in report)
+    assert got == [
+        ("", "ok", "ok", 1),
+        ("CAM", "number", "parts", 1),
+        ("CAM", "ok", "ok", 1),
+        ("CAM", "parts", "null", 1),
+        ("CAM", "parts", "ok", 1),
+    ]
