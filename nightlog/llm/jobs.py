@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from nightlog.llm import packing, sharding, token_counts, warc
+from nightlog.llm import decontamination, minhash, packing, severity, sharding, token_counts, warc
 from nightlog.sources.tables import run_folder, table_path
 
 
@@ -48,3 +49,31 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return warc.read_archives(spark, path).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url"
     )
+
+
+def grade_toxicity(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """``docs`` with expected severity, by a model fitted on the labelled documents."""
+    grades = _table(spark, data_dir, "labels").select("doc_id", F.col("toxic").alias("grade"))
+    model = severity.fit_severity(spark, _table(spark, data_dir, "documents"), grades)
+    return severity.grade_severity(docs, model)
+
+
+def grade_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected severity of all documents, and whether each is kept."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return grade_toxicity(spark, docs, data_dir).drop("text")
+
+
+def find_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """``docs`` with the benchmark items that each text holds."""
+    return decontamination.flag_benchmark_items(spark, docs, _table(spark, data_dir, "benchmark"))
+
+
+def decontaminate_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The benchmark items found in each document, and whether it is kept."""
+    return find_benchmark(spark, _table(spark, data_dir, "documents").select("doc_id", "text"), data_dir).drop("text")
+
+
+def near_duplicate_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate component of all documents, and whether each is kept."""
+    return minhash.near_duplicates(spark, _table(spark, data_dir, "documents"))
