@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightlog.llm import decontamination, minhash, packing, severity, sharding, token_counts, warc
+from nightlog.llm import decontamination, fingerprints, minhash, packing, severity, sharding, token_counts, warc
 from nightlog.sources.tables import run_folder, table_path
 
 
@@ -77,3 +77,8 @@ def decontaminate_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate component of all documents, and whether each is kept."""
     return minhash.near_duplicates(spark, _table(spark, data_dir, "documents"))
+
+
+def compare_corpus_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of all documents and of edited versions, and their likeness."""
+    return fingerprints.compare_versions(spark, _table(spark, data_dir, "documents"))
