@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightlog.llm import decontamination, fingerprints, minhash, packing, severity, sharding, token_counts, warc
+from nightlog.llm import decontamination, extraction, fingerprints, minhash, packing, severity, sharding, token_counts, warc
 from nightlog.sources.tables import run_folder, table_path
 
 
@@ -82,3 +82,8 @@ def near_duplicate_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_corpus_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of all documents and of edited versions, and their likeness."""
     return fingerprints.compare_versions(spark, _table(spark, data_dir, "documents"))
+
+
+def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of all pages."""
+    return extraction.extract_main_text(_table(spark, data_dir, "pages"))
