@@ -33,9 +33,9 @@ BANDS, ROWS = 32, 4
 HASHES = BANDS * ROWS
 BATCH = 16
 #: Chance at which a pair that is similar enough may be dropped unverified.
-MISS = 1e-7
+MISS = 1e-5
 #: Members of a crowded bucket that one task compares with as many others.
-BLOCK = 1024
+BLOCK = 512
 
 _random = np.random.default_rng(20)
 _odd = lambda n: _random.integers(0, 1 << 63, n, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -175,12 +175,14 @@ def prune_pairs(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
     return joined.mapInArrow(prune, "a long, b long, matches long")
 
 
-def crowded_pairs(buckets: DataFrame, signatures: DataFrame) -> DataFrame:
-    """Surviving pairs between members of different components of the same bucket.
+def crowded_links(buckets: DataFrame, signatures: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links ``a``, ``b`` between members of different components of the same
+    bucket, verified on their full sets; one for each two components that a task
+    finds linked.
 
     ``buckets`` has ``key``, ``doc_id`` and ``component``. In each bucket all
     members are compared with those outside its largest component, a block of each
-    in a task.
+    in a task, and each pair only in the first band in which it agrees.
     """
     sizes = buckets.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
     mixed = sizes.groupBy("key").agg(
@@ -192,30 +194,43 @@ def crowded_pairs(buckets: DataFrame, signatures: DataFrame) -> DataFrame:
         F.ceil(F.col("members") / BLOCK).cast("int").alias("rows"),
         F.ceil((F.col("members") - F.col("main.n")) / BLOCK).cast("int").alias("columns"),
     )
-    members = buckets.join(mixed, "key").join(signatures.select("doc_id", "signature"), "doc_id")
+    members = buckets.join(mixed, "key").join(signatures.select("doc_id", "signature"), "doc_id").join(sets, "doc_id")
     spread = F.xxhash64("doc_id")
 
     def dealt(rows: DataFrame, own: str, other: str, side: int) -> DataFrame:
         own_block = F.pmod(spread, F.col(own)).cast("int")
         placed = rows.select("*", own_block.alias(f"{own}_block"), F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(f"{other}_block"))
-        return placed.select("key", "rows_block", "columns_block", F.lit(side).alias("side"), "doc_id", "component", "signature")
+        return placed.select("key", "rows_block", "columns_block", F.lit(side).alias("side"), "doc_id", "component", "signature", "shingles")
 
     both = dealt(members, "rows", "columns", 0).unionByName(dealt(members.where("component <> main"), "columns", "rows", 1))
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        ids, components = group["doc_id"].to_numpy(), group["component"].to_numpy()
+        ids, components, side = (group[c].to_numpy() for c in ("doc_id", "component", "side"))
         signed = np.frombuffer(b"".join(group["signature"]), dtype=np.uint32).reshape(-1, HASHES)
-        side = group["side"].to_numpy()
-        rows, found = np.flatnonzero(side == 0), []
+        shingles = [np.frombuffer(s, np.uint64) for s in group["shingles"]]
+        key, rows = group["key"].iloc[0], np.flatnonzero(side == 0)
+        merged: dict[int, int] = {}
+        links = []
+
+        def whole(component: int) -> int:
+            while component in merged:
+                component = merged[component]
+            return component
+
         for i in np.flatnonzero(side == 1):
             other = rows[components[rows] != components[i]]
             alive, matches = surviving(np.broadcast_to(signed[i], (len(other), HASHES)), signed[other])
-            partner = ids[other[alive]]
-            found.append(pd.DataFrame({"a": np.minimum(ids[i], partner), "b": np.maximum(ids[i], partner), "matches": matches}))
-        return pd.concat(found) if found else pd.DataFrame({"a": [], "b": [], "matches": []}, dtype="int64")
+            other = other[alive]
+            agree = (signed[other] == signed[i]).reshape(-1, BANDS, ROWS).all(axis=2).argmax(axis=1)
+            here = band_keys(signed[i])[agree] == key
+            for j in other[here][np.argsort(-matches[here], kind="stable")].tolist():
+                own, its = whole(int(components[i])), whole(int(components[j]))
+                if own != its and similar(shingles[i], shingles[j]):
+                    merged[own] = its
+                    links.append((int(ids[i]), int(ids[j])))
+        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
-    compared = both.groupBy("key", "rows_block", "columns_block").applyInPandas(compare, "a long, b long, matches long")
-    return compared.groupBy("a", "b").agg(F.max("matches").alias("matches"))
+    return both.groupBy("key", "rows_block", "columns_block").applyInPandas(compare, "a long, b long")
 
 
 def full_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -258,7 +273,7 @@ def _labelled(pairs: DataFrame, components: DataFrame | None) -> DataFrame:
     return pairs.where("ca <> cb")
 
 
-def link(pairs: DataFrame, sets: DataFrame, edges: DataFrame | None, components: DataFrame | None, folder: str) -> tuple[DataFrame | None, DataFrame | None]:
+def link(pairs: DataFrame, sets: DataFrame, folder: str) -> tuple[DataFrame | None, DataFrame | None]:
     """Verify ``pairs`` until every one is tested or lies within a component.
 
     Pairs within a component can add nothing. Of those between two components the
@@ -266,6 +281,7 @@ def link(pairs: DataFrame, sets: DataFrame, edges: DataFrame | None, components:
     round, each document's likeliest. Returns all links and the components.
     """
     left, number = pairs, 0
+    edges = components = None
     while True:
         left = _labelled(left.select("a", "b", "matches"), components)
         by = ["b"] if components is None else [F.least("ca", "cb"), F.greatest("ca", "cb")]
@@ -306,15 +322,17 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
     # Every document that can be in a link shares a bucket of two or more.
     sets = materialize(full_sets(docs, buckets.select("doc_id").distinct()), f"{folder}/sets")
-    edges, components = link(stars, sets, None, None, f"{folder}/stars-linked")
+    edges, components = link(stars, sets, f"{folder}/linked")
     crowded = buckets.where("members > 2").select("key", "doc_id")
     if components is not None:
         own = components.withColumnRenamed("node", "doc_id")
         crowded = crowded.join(own, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     else:
         crowded = crowded.withColumn("component", F.col("doc_id"))
-    rest = materialize(crowded_pairs(crowded, signatures), f"{folder}/rest")
-    edges, components = link(rest, sets, edges, components, f"{folder}/rest-linked")
+    rest = materialize(crowded_links(crowded, signatures, sets), f"{folder}/crowded")
+    if not rest.isEmpty():
+        edges = rest if edges is None else edges.unionByName(rest)
+        components = connected_components(edges, f"{folder}/components")
 
     # Classes that share an id through repeated rows are one, too.
     placed = classes.withColumn("component_id", F.col("first"))
