@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 #: Pages of a host that are compared with each other; busier hosts are split at random.
 GROUP_PAGES = 256
+#: Hosts with more than this part of all pages are spread over tasks: at most as many.
+BUSY_HOSTS = 10_000
 #: Tokens from which a repeated run counts as long, as a power of two.
 RUN_DOUBLINGS = 4
 RUN = 1 << RUN_DOUBLINGS
@@ -180,8 +182,14 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[a-zA-Z][\w+.-]*://([^/?#]*)", 1), F.lit("")))
     rows = pages.select(F.col("page_id").cast("long"), "url", host.alias("host"), "html")
-    groups = rows.groupBy("host").agg(F.ceil(F.count(F.lit(1)) / GROUP_PAGES).alias("groups"))
-    dealt = rows.join(groups, "host").withColumn("group", F.pmod(F.xxhash64("page_id", "url"), F.col("groups"))).drop("groups")
+    busy = max(GROUP_PAGES, pages.count() // BUSY_HOSTS)
+    groups = rows.groupBy("host").agg(F.count(F.lit(1)).alias("pages")).where(F.col("pages") > busy)
+    groups = groups.select("host", F.ceil(F.col("pages") / GROUP_PAGES).alias("groups"))
+    # The broadcast table has at most BUSY_HOSTS rows, so pages are shuffled only once.
+    spread = F.xxhash64("page_id", "url")
+    dealt = rows.join(F.broadcast(groups), "host", "left").select(
+        "page_id", "url", "host", "html", spread.alias("place"), F.pmod(spread, F.coalesce("groups", F.lit(1))).alias("group")
+    )
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def result(rows: list[dict]) -> pa.RecordBatch:
@@ -193,12 +201,12 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         group: list[dict] = []
         for batch in batches:
             for row in batch.to_pylist():
-                if group and (row["host"], row["group"]) != (group[0]["host"], group[0]["group"]):
+                if group and (len(group) == 2 * GROUP_PAGES or (row["host"], row["group"]) != (group[0]["host"], group[0]["group"])):
                     yield result(group)
                     group = []
                 group.append(row)
         if group:
             yield result(group)
 
-    together = dealt.repartition("host", "group").sortWithinPartitions("host", "group", "page_id")
+    together = dealt.repartition("host", "group").sortWithinPartitions("host", "group", "place")
     return together.mapInArrow(extract, "page_id long, url string, text string, n_chars long, n_recurring_tokens long")
