@@ -144,6 +144,18 @@ def program_exposure_summary(log: DataFrame) -> DataFrame:
     )
 
 
+def instrument_downtime_nights(log: DataFrame) -> DataFrame:
+    """Per instrument, each night (noon to noon UTC) between its first and last
+    frame on which it took none, with the length of the unbroken gap. Rows without
+    an instrument or a readable time are left out."""
+    night = (timestamp_ntz_flexible(F.col("obs_timestamp")) - F.expr("INTERVAL 12 HOURS")).cast("date")
+    nights = log.select("instrument", night.alias("night")).where("instrument IS NOT NULL AND night IS NOT NULL").distinct()
+    following = F.lead("night").over(Window.partitionBy("instrument").orderBy("night"))
+    gaps = nights.withColumn("next", following).withColumn("gap_nights", F.datediff("next", "night").cast("long") - 1)
+    missed = F.explode(F.sequence(F.date_add("night", 1), F.date_sub("next", 1))).alias("night")
+    return gaps.where("gap_nights > 0").select("instrument", missed, "gap_nights")
+
+
 def nightly_instrument_log(log: DataFrame) -> DataFrame:
     """Per observing night (noon to noon UTC) and instrument: frames, science
     frames and mean seeing."""

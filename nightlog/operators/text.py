@@ -16,7 +16,7 @@ from nightlog.functions.text import normalized_words, select_field, tokens
 
 # A data line of a quoted script: "N" "SPEAKER" "dialogue". The speaker runs to
 # the next quote; the dialogue follows the next '" "' and runs to the last quote.
-SCRIPT_LINE = r'^"([0-9]+)" "([^"]*).*?" "(.*)"[^"]*$'
+SCRIPT_LINE = r'(?s)^"([0-9]+)" "([^"]*).*?" "(.*)"[^"]*$'
 
 
 def words(lines: DataFrame, col: str = "value", normalize: bool = False) -> DataFrame:

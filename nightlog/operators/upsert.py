@@ -17,7 +17,7 @@ Shards not yet applied are applied together by one job that writes one folder
 per shard (dynamic partition overwrite, so a re-run replaces exactly those
 folders); their markers are then created in ascending shard order. A stop at
 any point leaves applied shards and their markers intact; a restart applies
-the shards after the highest marker and compacts the table again.
+the shards without a marker and compacts the table again.
 """
 
 from __future__ import annotations
@@ -64,36 +64,35 @@ def apply_shard(spark: SparkSession, log: DataFrame, root: str, shard: int) -> N
     apply_shards(spark, log, root, [shard])
 
 
-def merged(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
-    """The max-merge of the applied shards."""
+def merged(spark: SparkSession, root: str, like: DataFrame) -> DataFrame:
+    """The max-merge of the applied shards, with the columns and types of ``like``."""
     paths = [f"{root}/applied/shard={s}" for s in applied_shards(spark, root)]
-    applied = spark.read.option("basePath", f"{root}/applied").parquet(*paths)
-    return current_records(applied.select(*columns))
+    applied = spark.read.schema(like.schema).option("basePath", f"{root}/applied").parquet(*paths)
+    return current_records(applied.select(*like.columns))
 
 
-def compact(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
+def compact(spark: SparkSession, root: str, like: DataFrame) -> DataFrame:
     """Rewrite the keyed frame table from the applied shards and return it."""
-    merged(spark, root, columns).write.mode("overwrite").parquet(f"{root}/table")
+    merged(spark, root, like).write.mode("overwrite").parquet(f"{root}/table")
     return spark.read.parquet(f"{root}/table")
 
 
 def upsert_shards(
     spark: SparkSession, log: DataFrame, root: str, shards: list[int] | None = None, stop_after: int | None = None
 ) -> DataFrame:
-    """Apply ``shards`` (default: every shard of ``log``, ascending) that come
-    after the last marked shard, then compact the table. ``stop_after`` applies
+    """Apply ``shards`` (default: every shard of ``log``, ascending) that are
+    not marked yet, also late ones, then compact the table. ``stop_after`` applies
     only the shards up to it and skips the compaction (to exercise restarts).
     Returns the frame table (or, when stopped early, the merge so far)."""
     if shards is None:
         shards = [r[0] for r in log.select("shard").distinct().orderBy("shard").collect()]
-    done = applied_shards(spark, root)
-    last = done[-1] if done else None
-    pending = [s for s in sorted(shards) if last is None or s > last]
+    done = set(applied_shards(spark, root))
+    pending = [s for s in sorted(shards) if s not in done]
     if stop_after is not None:
         pending = [s for s in pending if s <= stop_after]
     apply_shards(spark, log, root, pending)
     if not applied_shards(spark, root):
         return current_records(log.limit(0))
     if stop_after is not None:
-        return merged(spark, root, log.columns)
-    return compact(spark, root, log.columns)
+        return merged(spark, root, log)
+    return compact(spark, root, log)

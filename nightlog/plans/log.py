@@ -67,6 +67,10 @@ def program_exposure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.program_exposure_summary(_log(spark, data_dir))
 
 
+def instrument_downtime_nights(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.instrument_downtime_nights(_log(spark, data_dir))
+
+
 def nightly_instrument_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.nightly_instrument_log(_log(spark, data_dir))
 

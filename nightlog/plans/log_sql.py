@@ -81,6 +81,18 @@ NIGHTLY_INSTRUMENT_LOG = f"""SELECT CAST({_FLEX_TS} - INTERVAL 12 HOUR AS DATE)
   avg({_num('seeing')}) AS mean_seeing
 FROM observations WHERE {_FLEX_TS} IS NOT NULL GROUP BY ALL"""
 
+INSTRUMENT_DOWNTIME_NIGHTS = f"""WITH nights AS (
+  SELECT DISTINCT instrument, CAST({_FLEX_TS} - INTERVAL 12 HOUR AS DATE) AS night
+  FROM observations WHERE {_FLEX_TS} IS NOT NULL AND instrument IS NOT NULL
+), period AS (
+  SELECT instrument, CAST(unnest(generate_series(min(night), max(night), INTERVAL 1 DAY)) AS DATE) AS night
+  FROM nights GROUP BY instrument
+), missed AS (SELECT * FROM period ANTI JOIN nights USING (instrument, night)
+), runs AS (
+  SELECT *, night - CAST(row_number() OVER (PARTITION BY instrument ORDER BY night) AS INTEGER) AS run FROM missed
+)
+SELECT instrument, night, count(*) OVER (PARTITION BY instrument, run) AS gap_nights FROM runs"""
+
 INVESTIGATOR_PROGRAMS = """WITH numbered AS (
   SELECT row_number() OVER () AS r, program_id, investigators FROM observations WHERE investigators IS NOT NULL
 ), names AS (

@@ -33,8 +33,8 @@ def write_counts_text(counts: DataFrame, path: str) -> None:
 def read_counts_text(spark: SparkSession, path: str) -> DataFrame:
     text = spark.read.option("lineSep", "\n").text(path)
     return text.select(
-        F.regexp_extract("value", r"^(.*)\t([0-9]+)$", 1).alias("word"),
-        F.regexp_extract("value", r"^(.*)\t([0-9]+)$", 2).cast("bigint").alias("count"),
+        F.regexp_extract("value", r"(?s)^(.*)\t([0-9]+)$", 1).alias("word"),
+        F.regexp_extract("value", r"(?s)^(.*)\t([0-9]+)$", 2).cast("bigint").alias("count"),
     )
 
 

@@ -69,7 +69,8 @@ def move_into_place(spark: SparkSession, source: str, target: str, aside_root: s
     if fs.exists(t):
         aside = Path(f"{aside_root.rstrip('/')}/{uuid.uuid4().hex}")
         fs.mkdirs(aside.getParent())
-        fs.rename(t, aside)
+        if not fs.rename(t, aside):
+            raise OSError(f"could not move {target} aside")
     fs.mkdirs(t.getParent())
     if not fs.rename(Path(source), t):
         raise OSError(f"could not move {source} to {target}")

@@ -12,37 +12,22 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
-    """Read archive table ``name`` (one Parquet dataset per table) from
-    ``data_dir``; with ``spread``, a small table is spread over all cores (see
-    ``spread_if_narrow``)."""
-    df = spark.read.parquet(table_path(data_dir, name))
-    return spread_if_narrow(df) if spread else df
-
-
-def spread_if_narrow(df: DataFrame) -> DataFrame:
-    """Spread a scan with fewer file splits than the cluster has cores
-    round-robin over all cores, so that per-row parsing above it runs in
-    parallel. Filters and column pruning still reach the scan below the
-    exchange. A large input already has more splits than cores and is returned
-    unchanged: no shuffle is added at scale."""
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access (e.g. remote clients)
-        return df
-    return df.repartition(cores) if splits < cores else df
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read archive table ``name`` (one Parquet dataset per table) from ``data_dir``."""
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def work_root(spark: SparkSession) -> str:
     """The shared folder for intermediate tables and job outputs.
 
     On a cluster this is ``spark.checkpoint.dir``, which every executor can
-    reach. Only when the session names none (a local run) is a fresh folder
-    made and registered as the checkpoint folder.
+    reach; without it the job stops. Only in local mode is a fresh folder made
+    and registered as the checkpoint folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="nightlog-")
         spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)

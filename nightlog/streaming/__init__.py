@@ -25,7 +25,6 @@ from nightlog.streaming.jobs import (
     weekly_counts_stream,
     word_count_stream,
     first_arrival_stream,
-    first_arrival_stream_stateful,
     read_first_arrivals,
 )
 
@@ -42,6 +41,5 @@ __all__ = [
     "weekly_counts_stream",
     "word_count_stream",
     "first_arrival_stream",
-    "first_arrival_stream_stateful",
     "read_first_arrivals",
 ]

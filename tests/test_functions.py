@@ -183,3 +183,12 @@ def test_keyed_sample_is_stable_and_near_fraction(spark):
     n = kept.count()
     assert 1700 < n < 2300
     assert kept.exceptAll(again).count() == 0
+
+
+def test_a_trailing_line_break_or_too_many_digits_is_no_value(spark):
+    from nightlog.functions.numeric import decimal_double, decimal_float
+    from nightlog.functions.times import iso_date
+
+    df = spark.createDataFrame([("2004-01-01\r", "1\n", "9" * 51)], "d string, n string, big string")
+    row = df.select(iso_date(F.col("d")), decimal_double(F.col("n")), decimal_float(F.col("big")), decimal_double(F.col("big")) > 1e50).first()
+    assert tuple(row) == (None, None, None, True)

@@ -14,6 +14,7 @@ CASES = [
     ("coordinate_parse_report", log.coordinate_parse_report, log_sql.COORDINATE_PARSE_REPORT),
     ("instrument_weekly_exposure", log.instrument_weekly_exposure, log_sql.INSTRUMENT_WEEKLY_EXPOSURE),
     ("program_exposure_summary", log.program_exposure_summary, log_sql.PROGRAM_EXPOSURE_SUMMARY),
+    ("instrument_downtime_nights", log.instrument_downtime_nights, log_sql.INSTRUMENT_DOWNTIME_NIGHTS),
     ("nightly_instrument_log", log.nightly_instrument_log, log_sql.NIGHTLY_INSTRUMENT_LOG),
     ("investigator_programs", log.investigator_programs, log_sql.INVESTIGATOR_PROGRAMS),
     ("top_targets_by_exposure", log.top_targets_by_exposure, log_sql.TOP_TARGETS_BY_EXPOSURE),
@@ -223,3 +224,15 @@ def test_coordinate_statuses_on_odd_angles(spark):
         ("CAM", "parts", "null", 1),
         ("CAM", "parts", "ok", 1),
     ]
+
+
+def test_a_late_shard_is_applied(spark, small_dir, tmp_path):
+    from nightlog.operators.log_summaries import current_records
+    from nightlog.operators.upsert import upsert_shards
+    from nightlog.sources.tables import read_table
+
+    obs = read_table(spark, small_dir, "observations").where("shard < 4")
+    upsert_shards(spark, obs, str(tmp_path / "t"), [0, 2])
+    late = upsert_shards(spark, obs, str(tmp_path / "t"), [0, 1, 2, 3])
+    assert dict(late.dtypes)["shard"] == "bigint"
+    assert rows_of(late) == rows_of(current_records(obs))

@@ -123,3 +123,14 @@ def test_top_speakers_ties_and_null_names(spark):
     got = [(r["character"], r["lines"]) for r in top_speakers(df, 12).collect()]
     assert got[:5] == [(None, 3), ("A", 3), ("B", 3), ("C ", 2), ("a", 2)]
     assert len(got) == 12 and got[5:] == [(f"S{i}", 1) for i in range(7)]
+
+
+def test_line_separators_inside_text_are_kept(spark, tmp_path):
+    from nightlog.operators.text import parse_script_lines, word_count
+    from nightlog.plans.text import read_counts_text, write_counts_text
+
+    lines = spark.createDataFrame([(1, 2, '"1" "ANNA" "so\u0085it\u2028goes"')], "script_id long, line_no long, value string")
+    assert parse_script_lines(lines).count() == 1
+    write_counts_text(word_count(lines), str(tmp_path / "counts"))
+    counts = {r["word"]: r["count"] for r in read_counts_text(spark, str(tmp_path / "counts")).collect()}
+    assert counts == {'"1"': 1, '"ANNA"': 1, '"so\u0085it\u2028goes"': 1}
