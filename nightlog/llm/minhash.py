@@ -22,8 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from nightlog.llm.components import connected_components
 from nightlog.llm.wordcodes import slices
+from nightlog.operators.components import connected_components
 from nightlog.sinks.files import materialize
 from nightlog.sources.tables import run_folder
 
@@ -38,7 +38,12 @@ MISS = 1e-5
 BLOCK = 512
 
 _random = np.random.default_rng(20)
-_odd = lambda n: _random.integers(0, 1 << 63, n, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
+
+def _odd(n: int) -> np.ndarray:
+    return _random.integers(0, 1 << 63, n, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
+
 BYTE_CODES, MULTIPLIERS, WORD_FACTORS, ROW_FACTORS, BAND_FACTORS = _odd(256), _odd(HASHES), _odd(WORDS), _odd(ROWS), _odd(BANDS)
 BASE = int(_odd(1)[0])
 LOWER = bytes(range(256)).lower()
