@@ -213,26 +213,20 @@ def corrected_frames(log: DataFrame) -> DataFrame:
     """Frames delivered more than once: copies, distinct versions of the 32
     fields (nulls equal) and first/last arrival.
 
-    Most frames arrive once, so copies are counted on the key alone first
-    (only ``dataset_id`` is shuffled); whole records are shuffled only for the
-    frames with several copies, where versions are counted in two aggregation
-    levels (exact repeats collapse map-side)."""
-    repeated = (
-        log.groupBy("dataset_id")
-        .agg(_n().alias("copies"))
-        .filter(F.col("copies") > 1)
-        .select("dataset_id")
-    )
-    copies = log.join(repeated, "dataset_id", "left_semi")
-    versions = copies.groupBy("dataset_id", *LOG_FIELDS).agg(
+    One scan: records are told apart by a digest of their fields, so a task ships
+    an id and a digest for each version it has seen, never whole records."""
+    # JSON leaves null fields out, which keeps them apart from empty text.
+    version = F.unhex(F.sha2(F.to_json(F.struct(*LOG_FIELDS)), 256)).alias("_version")
+    versions = log.groupBy("dataset_id", version).agg(
         _n().alias("_copies"), F.min("ingested_at").alias("_first"), F.max("ingested_at").alias("_last")
     )
-    return versions.groupBy("dataset_id").agg(
+    frames = versions.groupBy("dataset_id").agg(
         F.sum("_copies").alias("copies"),
         F.count(F.lit(1)).alias("versions"),
         F.min("_first").alias("first_ingested"),
         F.max("_last").alias("last_ingested"),
     )
+    return frames.where("copies > 1")
 
 
 def late_arrivals_report(log: DataFrame, late_days: int = 30) -> DataFrame:

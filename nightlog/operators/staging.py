@@ -41,6 +41,20 @@ def import_raw(
     return stage_positional(lines, width, prefix, col, keys)
 
 
+def describe_columns(table: DataFrame, columns: list[str]) -> DataFrame:
+    """Per column, by ``position``: how many rows have text there (``filled``),
+    empty text (``empty``) or null (``missing``). Rows are counted in one scan and
+    however many columns there are, tasks ship one row for each."""
+    cells = table.select(F.posexplode(F.array(*columns)).alias("position", "piece"))
+    counts = cells.groupBy("position").agg(
+        F.count(F.when(F.col("piece") != "", 1)).alias("filled"),
+        F.count(F.when(F.col("piece") == "", 1)).alias("empty"),
+        F.count(F.when(F.col("piece").isNull(), 1)).alias("missing"),
+    )
+    name = F.get(F.array(*map(F.lit, columns)), F.col("position"))
+    return counts.select("position", name.alias("column_name"), "filled", "empty", "missing")
+
+
 def repair(lines: DataFrame, col: str = "value") -> DataFrame:
     """Blank the commas inside innermost parentheses of every line."""
     return lines.withColumn(col, repair_delimiters(F.col(col)))
@@ -87,20 +101,26 @@ def repaired_width_check(lines: DataFrame, width: int = STAGING_WIDTH, col: str
     )
 
 
-def profile_values(staged: DataFrame, columns: list[str], limit: int = 100) -> DataFrame:
+def profile_values(staged: DataFrame, columns: list[str], limit: int = 100, sample: float = 0.01) -> DataFrame:
     """Up to ``limit`` distinct values per column (null first, then code-point
-    order) in one scan: the columns are unpivoted into (column_name, value)
-    pairs, de-duplicated, and a per-column row limit is applied. Spark runs that
-    limit on each task before the shuffle, so a high-cardinality column ships
-    at most ``limit`` values per task."""
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns])
-    distinct = staged.select(F.inline(pairs)).distinct()
-    order = Window.partitionBy("column_name").orderBy(F.col("value").asc_nulls_first())
-    return (
-        distinct.withColumn("_rank", F.row_number().over(order))
-        .filter(F.col("_rank") <= limit)
-        .drop("_rank")
-    )
+    order).
+
+    The values listed for a column are never greater than those that a sample of
+    the rows would list. These bounds, one per column, are found first; the scan of
+    all rows then drops greater values before anything is shuffled.
+    """
+
+    def least(rows: DataFrame, bounds: dict[str, str]) -> DataFrame:
+        pairs = F.array(
+            *(F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"), F.lit(bounds.get(c)).cast("string").alias("bound")) for c in columns)
+        )
+        values = rows.select(F.inline(pairs)).where("value IS NULL OR bound IS NULL OR value <= bound")
+        order = Window.partitionBy("column_name").orderBy(F.col("value").asc_nulls_first())
+        distinct = values.select("column_name", "value").distinct()
+        return distinct.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= limit)
+
+    found = least(staged.sample(sample, seed=1), {}).where(F.col("_rank") == limit).collect()
+    return least(staged, {r["column_name"]: r["value"] for r in found}).drop("_rank")
 
 
 def staged_to_log(staged: DataFrame, prefix: str = STAGING_PREFIX, keys=("shard", "line_no")) -> DataFrame:

@@ -98,3 +98,35 @@ def speaker_top_words(dialogue: DataFrame, speakers: int = 12, k: int = 10) -> D
         .filter(F.col("rank") <= k)
         .select("character", "rank", "word", "count")
     )
+
+
+def speaker_exchanges(lines: DataFrame, chunk: int = 100_000) -> DataFrame:
+    """Who answers whom: per ordered pair of speakers (``speaker``, then
+    ``answered_by``) how often one data line follows the other's in a script, and
+    in how many scripts. Other lines in between don't matter.
+
+    Scripts are ordered in chunks of lines, which are then joined at their ends, so
+    that a long script is spread over tasks.
+    """
+    value = F.col("value")
+    spoken = lines.where((F.col("line_no") != 1) & value.rlike(SCRIPT_LINE)).select(
+        "script_id", F.floor(F.col("line_no") / chunk).alias("chunk"), "line_no", F.regexp_extract(value, SCRIPT_LINE, 2).alias("answered_by")
+    )
+    within = Window.partitionBy("script_id", "chunk").orderBy("line_no")
+    inside = spoken.select("script_id", F.lag("answered_by").over(within).alias("speaker"), "answered_by")
+    ends = spoken.groupBy("script_id", "chunk").agg(
+        F.min_by("answered_by", "line_no").alias("answered_by"), F.max_by("answered_by", "line_no").alias("last")
+    )
+    between = ends.select("script_id", F.lag("last").over(Window.partitionBy("script_id").orderBy("chunk")).alias("speaker"), "answered_by")
+    turns = inside.unionByName(between).where("speaker <> answered_by")
+    by_script = turns.groupBy("speaker", "answered_by", "script_id").agg(F.count(F.lit(1)).alias("n"))
+    return by_script.groupBy("speaker", "answered_by").agg(F.sum("n").alias("exchanges"), F.count(F.lit(1)).alias("scripts"))
+
+
+def search_index(lines: DataFrame) -> DataFrame:
+    """Inverted index: per normalized word and script the number of occurrences and
+    the ascending numbers of the lines that hold it."""
+    found = lines.select("script_id", "line_no", F.explode(normalized_words(F.col("value"))).alias("word"))
+    return found.groupBy("word", "script_id").agg(
+        F.count(F.lit(1)).alias("count"), F.sort_array(F.collect_set("line_no")).alias("line_nos")
+    )

@@ -12,12 +12,15 @@ from nightlog.functions.angles import declination_degrees, right_ascension_degre
 from nightlog.functions.numeric import decimal_double
 from nightlog.functions.sampling import keyed_sample_condition
 from nightlog.functions.times import timestamp_ntz_flexible
+from nightlog.operators import frame_history
 from nightlog.operators import log_summaries as ops
+from nightlog.operators.crossmatch import crossmatch
 from nightlog.operators.learning import impute_obs_nature, sky_regions
 from nightlog.operators.pointing import pointing_groups as groups
 from nightlog.operators.pointing import pointing_summary as summary
 from nightlog.operators.science import is_science
 from nightlog.operators.upsert import upsert_shards
+from nightlog.sinks.files import materialize
 from nightlog.sources.tables import read_table, run_folder
 
 logger = logging.getLogger(__name__)
@@ -199,3 +202,40 @@ def pointing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def target_filter_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.target_filter_coverage(_log(spark, data_dir))
+
+
+def frame_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field that a re-delivery changed, with its old and new value."""
+    return frame_history.frame_change_log(_log(spark, data_dir))
+
+
+def observing_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Blocks of consecutive frames of one program, per instrument and night."""
+    return frame_history.observing_blocks(_log(spark, data_dir))
+
+
+def calibration_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest suitable calibration frame of every type for each science frame."""
+    return frame_history.match_calibrations(_log(spark, data_dir))
+
+
+def target_crossmatch(spark: SparkSession, data_dir: str, catalogue: DataFrame | None = None) -> DataFrame:
+    """Science frames within an arcminute of each target of ``catalogue`` (``target``,
+    ``ra``, ``dec`` in degrees). By default the targets are the log's own, each at
+    the position of its frame with the least id."""
+    frames = (
+        ops.current_records(_log(spark, data_dir))
+        .where(is_science())
+        .select(
+            "dataset_id",
+            "obs_name",
+            right_ascension_degrees(F.col("right_ascension")).alias("ra"),
+            declination_degrees(F.col("declination")).alias("dec"),
+        )
+        .where("ra IS NOT NULL AND dec IS NOT NULL")
+    )
+    frames = materialize(frames, f"{run_folder(spark, 'target_crossmatch')}/frames")
+    if catalogue is None:
+        first = F.min_by(F.struct("ra", "dec"), "dataset_id").alias("first")
+        catalogue = frames.where("obs_name IS NOT NULL").groupBy(F.col("obs_name").alias("target")).agg(first).select("target", "first.*")
+    return crossmatch(catalogue, frames)

@@ -1,6 +1,7 @@
 """Expected-result SQL (DuckDB dialect) for the observation log jobs."""
 
 from nightlog.plans.sky_sql import _num
+from nightlog.schemas import LOG_FIELDS
 
 _SCIENCE = "(category = 'SCIENCE' AND obs_type = 'OBJECT')"
 _FLEX_TS = (
@@ -181,3 +182,58 @@ FROM observations WHERE {_FLEX_TS} IS NOT NULL AND {_num('seeing')} IS NOT NULL
 TARGET_FILTER_COVERAGE = f"""SELECT obs_name, filter, count(*) AS frames,
   sum({_num('exposition_time')}) AS exposure_s, count(DISTINCT instrument) AS instruments
 FROM observations WHERE {_SCIENCE} AND obs_name IS NOT NULL GROUP BY ALL"""
+
+_ASC_FIELDS = ", ".join(f"{c} NULLS FIRST" for c in LOG_FIELDS)
+
+FRAME_CHANGE_LOG = "WITH o AS (SELECT *, row_number() OVER (PARTITION BY dataset_id ORDER BY ingested_at, shard, " + _ASC_FIELDS + """) AS n
+  FROM observations), p AS (SELECT b AS old, a AS new FROM o a JOIN o b ON a.dataset_id = b.dataset_id AND a.n = b.n + 1)
+""" + " UNION ALL ".join(
+    f"SELECT new.dataset_id AS dataset_id, new.ingested_at AS changed_at, new.shard AS shard, '{c}' AS field, old.{c} AS old_value, new.{c} AS new_value "
+    f"FROM p WHERE old.{c} IS DISTINCT FROM new.{c}"
+    for c in LOG_FIELDS
+)
+
+OBSERVING_BLOCKS = f"""WITH f AS (
+  SELECT instrument, program_id, dataset_id, {_FLEX_TS} AS t FROM ({DEDUPE_OBSERVATIONS}) WHERE instrument IS NOT NULL
+), n AS (
+  SELECT *, CAST(t - INTERVAL 12 HOUR AS DATE) AS night FROM f WHERE t IS NOT NULL
+), o AS (
+  SELECT *, row_number() OVER w AS i, lag(program_id) OVER w AS before FROM n
+  WINDOW w AS (PARTITION BY instrument, night ORDER BY t, dataset_id)
+), b AS (
+  SELECT *, sum(CASE WHEN i = 1 OR program_id IS DISTINCT FROM before THEN 1 ELSE 0 END)
+    OVER (PARTITION BY instrument, night ORDER BY i) AS block FROM o
+), g AS (
+  SELECT instrument, night, CAST(block AS BIGINT) AS block, any_value(program_id) AS program_id, count(*) AS frames,
+    min(t) AS first_frame, max(t) AS last_frame FROM b GROUP BY instrument, night, block
+)
+SELECT *, epoch_us(first_frame - lag(last_frame) OVER (PARTITION BY instrument, night ORDER BY block)) / 1e6 AS gap_before_s FROM g"""
+
+CALIBRATION_MATCHING = f"""WITH f AS (
+  SELECT *, epoch_us({_FLEX_TS}) AS us FROM ({DEDUPE_OBSERVATIONS})
+), s AS (
+  SELECT f.*, k.calib_type FROM f, (SELECT unnest(['BIAS', 'DARK', 'FLAT', 'LAMP', 'WAVE']) AS calib_type) k
+  WHERE us IS NOT NULL AND category = 'SCIENCE' AND obs_type = 'OBJECT'
+), c AS (SELECT * FROM f WHERE us IS NOT NULL AND category = 'CALIB'),
+m AS (
+  SELECT s.dataset_id, s.calib_type, min(struct_pack(gap := abs(c.us - s.us), us := c.us, id := c.dataset_id)) AS best
+  FROM s JOIN c ON c.obs_type = s.calib_type AND c.instrument IS NOT DISTINCT FROM s.instrument
+    AND (s.calib_type IN ('BIAS', 'DARK') OR (c.filter IS NOT DISTINCT FROM s.filter AND c.grism IS NOT DISTINCT FROM s.grism
+      AND c.grating IS NOT DISTINCT FROM s.grating AND c.slit IS NOT DISTINCT FROM s.slit))
+  GROUP BY ALL
+)
+SELECT s.dataset_id, s.calib_type, best.id AS calib_id, best.gap / 1e6 AS gap_seconds FROM s LEFT JOIN m USING (dataset_id, calib_type)"""
+
+TARGET_CROSSMATCH = f"""WITH f AS (
+  SELECT dataset_id, obs_name, {_ra_standard('right_ascension')} AS ra, {_dec_standard('declination')} AS dec
+  FROM ({DEDUPE_OBSERVATIONS}) WHERE {_SCIENCE}
+), v AS (
+  SELECT *, cos(radians(dec)) * cos(radians(ra)) AS x, cos(radians(dec)) * sin(radians(ra)) AS y, sin(radians(dec)) AS z
+  FROM f WHERE ra IS NOT NULL AND dec IS NOT NULL
+), t AS (
+  SELECT obs_name AS target, min_by(struct_pack(x := x, y := y, z := z), dataset_id) AS p FROM v WHERE obs_name IS NOT NULL GROUP BY obs_name
+), d AS (
+  SELECT target, dataset_id, 7200 * degrees(asin(least(1, sqrt((p.x - x) ** 2 + (p.y - y) ** 2 + (p.z - z) ** 2) / 2))) AS apart
+  FROM t JOIN v ON abs(p.z - z) < 0.0003 AND abs(p.x - x) < 0.0003 AND abs(p.y - y) < 0.0003
+)
+SELECT target, dataset_id, round(apart, 3) AS separation_arcsec FROM d WHERE apart <= 60"""

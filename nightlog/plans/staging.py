@@ -5,18 +5,20 @@ observation table."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from nightlog.operators import staging as ops
 from nightlog.operators.log_summaries import type_observations
 from nightlog.plans.text import using_database
-from nightlog.schemas import staging_schema
+from nightlog.schemas import STAGING_PREFIX, staging_schema
 from nightlog.sources.catalog import append, create_table
 from nightlog.sources.tables import read_table, run_folder, work_root
 
 RAW_COMMENT = "Raw observation log export lines split at every comma into 33 positional strings"
 CLEAN_COMMENT = "Observation log export lines after delimiter repair, 33 positional strings"
 TYPED_COMMENT = "Observation log with named and typed columns"
+IMPORT_COMMENT = "Lines of comma-delimited files split at every comma"
 DATABASE = "observatory"
 KEYS = [StructField("shard", LongType(), True), StructField("line_no", LongType(), True)]
 
@@ -89,3 +91,20 @@ def observation_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         append(typed, f"{DATABASE}.observations_typed")
         return spark.table(f"{DATABASE}.observations_typed")
+
+
+def import_unknown_csv(
+    spark: SparkSession, path: str, table: str = "imported_lines", prefix: str = STAGING_PREFIX, location: str | None = None
+) -> DataFrame:
+    """Load comma-delimited text files of unknown width at ``path`` into the generic
+    table ``table``, one string column for each piece of the widest line, and
+    describe its columns. Lines end at a line feed, with or without a carriage
+    return before it; the files stay."""
+    lines = spark.read.option("lineSep", "\n").text(path).select(F.regexp_replace("value", r"\r\z", "").alias("value"))
+    staged = ops.import_raw(lines, prefix=prefix, keys=())
+    with using_database(spark, DATABASE, _database_location(spark)):
+        name = f"{DATABASE}.{table}"
+        location = location or f"{run_folder(spark, 'unknown_csv')}/{table}"
+        create_table(spark, name, staged.schema, location, IMPORT_COMMENT, replace=True)
+        append(staged, name)
+        return ops.describe_columns(spark.table(name), staged.columns)

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightlog.operators import text as ops
@@ -17,6 +17,8 @@ from nightlog.sources.files import read_lines
 from nightlog.sources.tables import read_table, run_folder, work_root
 
 DIALOGUE_COMMENT = "Dialogue of the film scripts: line number, speaker and line of dialogue"
+#: Folders of a search index.
+INDEX_PARTS = 64
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,3 +158,33 @@ def text_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = [path for _, path in list_partition_dirs(spark, root, "script_id")]
     lines = read_lines(spark, paths, base_path=root)
     return lines.select(F.col("script_id").cast("bigint"), "line_no", "value")
+
+
+def speaker_exchanges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The network of speakers: who answers whom, and how often."""
+    return ops.speaker_exchanges(_lines(spark, data_dir))
+
+
+def _index_part(word: Column) -> Column:
+    return F.pmod(F.xxhash64(word), F.lit(INDEX_PARTS)).cast("int")
+
+
+def write_search_index(lines: DataFrame, path: str) -> None:
+    """Write the inverted index of ``lines``, replacing an earlier one. Words are
+    dealt into folders by their hash and sorted within files."""
+    index = ops.search_index(lines).withColumn("part", _index_part(F.col("word")))
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = index.repartitionByRange(tasks, "part", "word", "script_id").sortWithinPartitions("part", "word", "script_id")
+    spread.write.mode("overwrite").partitionBy("part").parquet(path)
+
+
+def look_up(spark: SparkSession, path: str, word: str) -> DataFrame:
+    """The index entries of one normalized word; reads only the word's folder."""
+    return spark.read.parquet(path).where((F.col("part") == _index_part(F.lit(word))) & (F.col("word") == word)).drop("part")
+
+
+def script_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the inverted index of all scripts and return its entries."""
+    path = f"{run_folder(spark, 'search_index')}/index"
+    write_search_index(_lines(spark, data_dir), path)
+    return spark.read.parquet(path).drop("part")

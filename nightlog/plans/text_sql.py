@@ -74,3 +74,15 @@ SPEAKER_TOP_WORDS = f"""WITH d AS ({QUOTED_SCAN}), top AS ({TOP_SPEAKERS}), w AS
 SELECT character, CAST(rank AS INTEGER) AS rank, word, count FROM (
   SELECT *, row_number() OVER (PARTITION BY character ORDER BY count DESC, word) AS rank FROM c
 ) WHERE rank <= 10"""
+
+SPEAKER_EXCHANGES = f"""WITH o AS (
+  SELECT script_id, regexp_extract(value, {_SCRIPT_LINE}, 2) AS answered_by,
+    lag(regexp_extract(value, {_SCRIPT_LINE}, 2)) OVER (PARTITION BY script_id ORDER BY line_no) AS speaker
+  FROM script_lines WHERE line_no <> 1 AND regexp_matches(value, {_SCRIPT_LINE})
+)
+SELECT speaker, answered_by, count(*) AS exchanges, count(DISTINCT script_id) AS scripts
+FROM o WHERE speaker <> answered_by GROUP BY ALL"""
+
+SCRIPT_SEARCH_INDEX = f"""SELECT word, script_id, count(*) AS count, list_sort(list(DISTINCT line_no)) AS line_nos FROM (
+  SELECT {_normalized('tok')} AS word, script_id, line_no FROM (SELECT {_TOKENS} AS tok, script_id, line_no FROM script_lines)
+) WHERE word <> '' GROUP BY word, script_id"""

@@ -50,3 +50,20 @@ def test_named_archive_layout(spark, small_dir, tmp_path):
     weekly = spark.read.parquet(f"{root}/*/weeks/exp_*.parquet")
     assert weekly.count() == rows.count()
     assert weekly.filter("week <> adjusted_week").count() == 0
+
+
+def test_an_archive_is_replaced_as_a_whole(spark, small_dir, tmp_path):
+    from nightlog.schemas import LOG_FIELDS
+
+    observations = spark.read.parquet(f"{small_dir}/observations.parquet").select(*LOG_FIELDS)
+    early = observations.where("template_start < '2003'")
+    for name, rows in (("all", observations), ("early", early)):
+        rows.write.option("escape", '"').csv(str(tmp_path / name))
+    build = exports.build_archive
+    build(spark, str(tmp_path / "all"), str(tmp_path / "archive"))
+    again = {r["dataset"]: r for r in build(spark, str(tmp_path / "early"), str(tmp_path / "archive")).collect()}
+    alone = {r["dataset"]: r for r in build(spark, str(tmp_path / "early"), str(tmp_path / "other")).collect()}
+    assert {k: r["rows"] for k, r in again.items()} == {k: r["rows"] for k, r in alone.items()}
+    assert again["exposures"]["rows"] == again["galactic"]["rows"] == again["weekly"]["rows"] > 0
+    years = spark.read.parquet(str(tmp_path / "archive/weekly")).selectExpr("max(adjusted_year)").first()[0]
+    assert years <= 2003

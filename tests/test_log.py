@@ -26,6 +26,10 @@ CASES = [
     ("observation_validation", log.observation_validation, log_sql.OBSERVATION_VALIDATION),
     ("observations_upsert", log.observations_upsert, log_sql.OBSERVATIONS_UPSERT),
     ("target_filter_coverage", log.target_filter_coverage, log_sql.TARGET_FILTER_COVERAGE),
+    ("frame_change_log", log.frame_change_log, log_sql.FRAME_CHANGE_LOG),
+    ("observing_blocks", log.observing_blocks, log_sql.OBSERVING_BLOCKS),
+    ("calibration_matching", log.calibration_matching, log_sql.CALIBRATION_MATCHING),
+    ("target_crossmatch", log.target_crossmatch, log_sql.TARGET_CROSSMATCH),
 ]
 
 

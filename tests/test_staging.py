@@ -60,3 +60,21 @@ def test_column_width_prefers_the_smaller_of_equally_common_widths(spark):
     lines = spark.createDataFrame([("a,b",), ("c,d",), ("a,b,c",), ("d,e,f",), ("1,2,3,4,5",), ("",)], "value string")
     row = column_width(lines).first()
     assert (row["width"], row["lines"], row["short_lines"], row["long_lines"]) == (5, 6, 1, 3)
+
+
+def test_import_of_files_of_unknown_width(spark, tmp_path):
+    # made-up lines: a blank one, carriage returns before and not before the line's end
+    (tmp_path / "a.csv").write_bytes(b"1,2,3\r\n\n")
+    (tmp_path / "b.csv").write_bytes(b'"x,",\rz\n,\r\n')
+    got = sorted(tuple(r) for r in staging.import_unknown_csv(spark, f"{tmp_path}/*.csv").collect())
+    assert got == [(0, "parametro_0", 2, 2, 0), (1, "parametro_1", 2, 1, 1), (2, "parametro_2", 2, 0, 2)]
+
+
+def test_profile_bounds_lose_no_value(spark):
+    from nightlog.operators.staging import profile_values
+
+    # made-up columns: many values, few values with nulls
+    rows = spark.range(5000).selectExpr("CAST(id AS string) AS a", "IF(id % 3 = 0, NULL, CAST(id % 3 AS string)) AS b")
+    got = profile_values(rows, ["a", "b"], limit=10, sample=0.2).collect()
+    assert sorted(r["value"] for r in got if r["column_name"] == "a") == sorted(map(str, range(5000)))[:10]
+    assert {r["value"] for r in got if r["column_name"] == "b"} == {None, "1", "2"}

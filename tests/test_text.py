@@ -9,6 +9,8 @@ CASES = [
     ("word_count", text.word_count, text_sql.WORD_COUNT),
     ("word_count_normalized", text.word_count_normalized, text_sql.WORD_COUNT_NORMALIZED),
     ("counts_export", text.counts_export, text_sql.COUNTS_EXPORT),
+    ("speaker_exchanges", text.speaker_exchanges, text_sql.SPEAKER_EXCHANGES),
+    ("script_search_index", text.script_search_index, text_sql.SCRIPT_SEARCH_INDEX),
     ("quoted_scan", text.quoted_scan, text_sql.QUOTED_SCAN),
     ("dialog_table_load", text.dialog_table_load, text_sql.DIALOG_TABLE_LOAD),
     ("top_speakers", text.top_speakers, text_sql.TOP_SPEAKERS),
@@ -134,3 +136,23 @@ def test_line_separators_inside_text_are_kept(spark, tmp_path):
     write_counts_text(word_count(lines), str(tmp_path / "counts"))
     counts = {r["word"]: r["count"] for r in read_counts_text(spark, str(tmp_path / "counts")).collect()}
     assert counts == {'"1"': 1, '"ANNA"': 1, '"so\u0085it\u2028goes"': 1}
+
+
+def test_speakers_answer_across_skipped_lines_and_chunks(spark):
+    from nightlog.operators.text import speaker_exchanges
+
+    # made-up dialogue: a stage direction between two speakers, one speaking twice
+    said = ["header", '"1" "ANA" "Hi"', "(a door)", '"2" "BO" "Yes"', '"3" "BO" "No"', '"4" "ANA" ""']
+    lines = spark.createDataFrame([(s, i + 1, v) for s in (1, 2) for i, v in enumerate(said)], "script_id long, line_no long, value string")
+    for chunk in (1, 2, 100):
+        got = sorted(tuple(r) for r in speaker_exchanges(lines, chunk).collect())
+        assert got == [("ANA", "BO", 2, 2), ("BO", "ANA", 2, 2)]
+
+
+def test_a_look_up_reads_one_folder_of_the_index(spark, tmp_path):
+    # made-up lines
+    lines = spark.createDataFrame([(1, 1, "Red, red"), (1, 2, "blue RED"), (2, 1, "red")], "script_id long, line_no long, value string")
+    text.write_search_index(lines, str(tmp_path / "index"))
+    found = text.look_up(spark, str(tmp_path / "index"), "red")
+    assert sorted(tuple(r) for r in found.collect()) == [("red", 1, 3, [1, 2]), ("red", 2, 1, [1])]
+    assert "PartitionFilters: [isnotnull(part" in found._jdf.queryExecution().executedPlan().toString()
