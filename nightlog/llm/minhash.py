@@ -180,14 +180,15 @@ def prune_pairs(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
     return joined.mapInArrow(prune, "a long, b long, matches long")
 
 
-def crowded_links(buckets: DataFrame, signatures: DataFrame, sets: DataFrame) -> DataFrame:
+def crowded_links(buckets: DataFrame, signatures: DataFrame, docs: DataFrame, folder: str) -> DataFrame:
     """Links ``a``, ``b`` between members of different components of the same
     bucket, verified on their full sets; one for each two components that a task
     finds linked.
 
     ``buckets`` has ``key``, ``doc_id`` and ``component``. In each bucket all
     members are compared with those outside its largest component, a block of each
-    in a task, and each pair only in the first band in which it agrees.
+    in a task, and each pair only in the first band in which it agrees. Signatures
+    alone are compared first; full sets follow for members of surviving pairs.
     """
     sizes = buckets.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
     mixed = sizes.groupBy("key").agg(
@@ -199,21 +200,41 @@ def crowded_links(buckets: DataFrame, signatures: DataFrame, sets: DataFrame) ->
         F.ceil(F.col("members") / BLOCK).cast("int").alias("rows"),
         F.ceil((F.col("members") - F.col("main.n")) / BLOCK).cast("int").alias("columns"),
     )
-    members = buckets.join(mixed, "key").join(signatures.select("doc_id", "signature"), "doc_id").join(sets, "doc_id")
+    signatures = signatures.select("doc_id", "signature")
+    members = buckets.join(mixed, "key").join(signatures, "doc_id")
     spread = F.xxhash64("doc_id")
 
     def dealt(rows: DataFrame, own: str, other: str, side: int) -> DataFrame:
         own_block = F.pmod(spread, F.col(own)).cast("int")
         placed = rows.select("*", own_block.alias(f"{own}_block"), F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(f"{other}_block"))
-        return placed.select("key", "rows_block", "columns_block", F.lit(side).alias("side"), "doc_id", "component", "signature", "shingles")
+        return placed.select("key", "rows_block", "columns_block", F.lit(side).alias("side"), "doc_id", "component", "signature")
 
     both = dealt(members, "rows", "columns", 0).unionByName(dealt(members.where("component <> main"), "columns", "rows", 1))
 
-    def compare(group: pd.DataFrame) -> pd.DataFrame:
-        ids, components, side = (group[c].to_numpy() for c in ("doc_id", "component", "side"))
+    def partners(group: pd.DataFrame) -> Iterator[tuple[int, np.ndarray]]:
+        """Each row of side 1 with those of side 0 that it may be linked with, the
+        likeliest first."""
+        components, side = group["component"].to_numpy(), group["side"].to_numpy()
         signed = np.frombuffer(b"".join(group["signature"]), dtype=np.uint32).reshape(-1, HASHES)
-        shingles = [np.frombuffer(s, np.uint64) for s in group["shingles"]]
         key, rows = group["key"].iloc[0], np.flatnonzero(side == 0)
+        for i in np.flatnonzero(side == 1):
+            other = rows[components[rows] != components[i]]
+            alive, matches = surviving(np.broadcast_to(signed[i], (len(other), HASHES)), signed[other])
+            other = other[alive]
+            agree = (signed[other] == signed[i]).reshape(-1, BANDS, ROWS).all(axis=2).argmax(axis=1)
+            here = band_keys(signed[i])[agree] == key
+            yield i, other[here][np.argsort(-matches[here], kind="stable")]
+
+    def hopeful(group: pd.DataFrame) -> pd.DataFrame:
+        paired = np.zeros(len(group), dtype=bool)
+        for i, others in partners(group):
+            paired[others] = True
+            paired[i] |= len(others) > 0
+        return group.loc[paired, ["key", "rows_block", "columns_block", "side", "doc_id", "component"]]
+
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        ids, components = group["doc_id"].to_numpy(), group["component"].to_numpy()
+        shingles = [np.frombuffer(s, np.uint64) for s in group["shingles"]]
         merged: dict[int, int] = {}
         links = []
 
@@ -222,20 +243,19 @@ def crowded_links(buckets: DataFrame, signatures: DataFrame, sets: DataFrame) ->
                 component = merged[component]
             return component
 
-        for i in np.flatnonzero(side == 1):
-            other = rows[components[rows] != components[i]]
-            alive, matches = surviving(np.broadcast_to(signed[i], (len(other), HASHES)), signed[other])
-            other = other[alive]
-            agree = (signed[other] == signed[i]).reshape(-1, BANDS, ROWS).all(axis=2).argmax(axis=1)
-            here = band_keys(signed[i])[agree] == key
-            for j in other[here][np.argsort(-matches[here], kind="stable")].tolist():
+        for i, others in partners(group):
+            for j in others.tolist():
                 own, its = whole(int(components[i])), whole(int(components[j]))
                 if own != its and similar(shingles[i], shingles[j]):
                     merged[own] = its
                     links.append((int(ids[i]), int(ids[j])))
         return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
-    return both.groupBy("key", "rows_block", "columns_block").applyInPandas(compare, "a long, b long")
+    blocks = ["key", "rows_block", "columns_block"]
+    paired = both.groupBy(*blocks).applyInPandas(hopeful, "key long, rows_block int, columns_block int, side int, doc_id long, component long")
+    paired = materialize(paired, f"{folder}/paired")
+    sets = full_sets(docs, paired.select("doc_id").distinct())
+    return paired.join(signatures, "doc_id").join(sets, "doc_id").groupBy(*blocks).applyInPandas(compare, "a long, b long")
 
 
 def full_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -247,8 +267,9 @@ def full_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
             for a, b in slices(texts):
                 yield pa.record_batch([batch.column(0)[a:b], pa.array([shingle_set(t).tobytes() for t in texts[a:b]], pa.binary())], names=["doc_id", "shingles"])
 
-    wanted = docs.select(F.col("doc_id").cast("long"), "text").join(ids, "doc_id", "left_semi")
-    return wanted.mapInArrow(sets, "doc_id long, shingles binary").dropDuplicates(["doc_id"])
+    # Texts are told apart before they become sets, which are larger and don't compress.
+    wanted = docs.select(F.col("doc_id").cast("long"), "text").join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return wanted.mapInArrow(sets, "doc_id long, shingles binary")
 
 
 def verify_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -325,8 +346,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     stars = buckets.where("doc_id <> hub").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()
     stars = materialize(prune_pairs(stars, signatures), f"{folder}/stars")
 
-    # Every document that can be in a link shares a bucket of two or more.
-    sets = materialize(full_sets(docs, buckets.select("doc_id").distinct()), f"{folder}/sets")
+    ends = stars.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    sets = materialize(full_sets(docs, ends), f"{folder}/sets")
     edges, components = link(stars, sets, f"{folder}/linked")
     crowded = buckets.where("members > 2").select("key", "doc_id")
     if components is not None:
@@ -334,7 +355,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
         crowded = crowded.join(own, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     else:
         crowded = crowded.withColumn("component", F.col("doc_id"))
-    rest = materialize(crowded_links(crowded, signatures, sets), f"{folder}/crowded")
+    rest = materialize(crowded_links(crowded, signatures, docs, folder), f"{folder}/crowded")
     if not rest.isEmpty():
         edges = rest if edges is None else edges.unionByName(rest)
         components = connected_components(edges, f"{folder}/components")
