@@ -234,7 +234,7 @@ def crowded_links(buckets: DataFrame, signatures: DataFrame, docs: DataFrame, fo
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         ids, components = group["doc_id"].to_numpy(), group["component"].to_numpy()
-        shingles = [np.frombuffer(s, np.uint64) for s in group["shingles"]]
+        shingles = group["shingles"].to_numpy()
         merged: dict[int, int] = {}
         links = []
 
@@ -265,27 +265,21 @@ def full_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
         for batch in batches:
             texts = batch.column(1).to_pylist()
             for a, b in slices(texts):
-                yield pa.record_batch([batch.column(0)[a:b], pa.array([shingle_set(t).tobytes() for t in texts[a:b]], pa.binary())], names=["doc_id", "shingles"])
+                yield pa.record_batch([batch.column(0)[a:b], pa.array([shingle_set(t).view(np.int64) for t in texts[a:b]], pa.list_(pa.int64()))], names=["doc_id", "shingles"])
 
     # Texts are told apart before they become sets, which are larger and don't compress.
     wanted = docs.select(F.col("doc_id").cast("long"), "text").join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return wanted.mapInArrow(sets, "doc_id long, shingles binary")
+    return wanted.mapInArrow(sets, "doc_id long, shingles array<long>")
 
 
 def verify_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs with ``linked``: whether their full sets are similar enough."""
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            linked = [
-                similar(np.frombuffer(x.as_py(), np.uint64), np.frombuffer(y.as_py(), np.uint64)) for x, y in zip(batch.column(2), batch.column(3))
-            ]
-            yield pa.record_batch([batch.column(0), batch.column(1), pa.array(linked, pa.bool_())], names=["a", "b", "linked"])
-
+    """Pairs with ``linked``: whether their full sets are similar enough. The sets
+    are compared one pair at a time, so that long texts never pile up in a batch."""
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right"))
-    joined = pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right")
-    return joined.mapInArrow(verify, "a long, b long, linked boolean")
+    shared = F.size(F.array_intersect("left", "right"))
+    joined = pairs.join(left, "a").join(right, "b").select("a", "b", shared.alias("shared"), (F.size("left") + F.size("right")).alias("both"))
+    return joined.select("a", "b", (F.col("shared") * SIMILARITY[1] >= (F.col("both") - F.col("shared")) * SIMILARITY[0]).alias("linked"))
 
 
 def _labelled(pairs: DataFrame, components: DataFrame | None) -> DataFrame:
