@@ -19,7 +19,7 @@ def connected_components(edges: DataFrame, folder: str) -> DataFrame:
     """
     edges = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     edges = materialize(edges, f"{folder}/edges-0")
-    before, number = None, 0
+    number = 0
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         smallest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
@@ -29,9 +29,11 @@ def connected_components(edges: DataFrame, folder: str) -> DataFrame:
         number += 1
         linked = small.unionByName(least.withColumnRenamed("least", "b")).distinct()
         edges = materialize(linked, f"{folder}/edges-{number}")
-        # Rounds change nothing once every edge leads straight to the smallest node.
-        state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
+        # Finished once every node leads to a single smaller one that leads nowhere.
+        ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+            edges.select(F.col("b").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down"))
+        )
+        roles = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+        if roles.agg(F.count_if(F.expr("up > 1 OR up = 1 AND down = 1"))).first()[0] == 0:
             nodes = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
             return nodes.unionByName(edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
-        before = state
