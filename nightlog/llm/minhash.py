@@ -19,7 +19,7 @@ from math import comb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightlog.llm.wordcodes import slices
@@ -166,18 +166,17 @@ def fingerprints(docs: DataFrame) -> DataFrame:
 
 
 def prune_pairs(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
-    """Pairs ``a``, ``b`` that survive the comparison of signatures, with ``matches``."""
+    """Pairs ``a``, ``b`` that survive the comparison of signatures."""
 
     def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            alive, matches = surviving(_signatures(batch.column(2)), _signatures(batch.column(3)))
-            rows = pa.array(alive)
-            yield pa.record_batch([batch.column(0).take(rows), batch.column(1).take(rows), pa.array(matches)], names=["a", "b", "matches"])
+            alive, _ = surviving(_signatures(batch.column(2)), _signatures(batch.column(3)))
+            yield batch.select([0, 1]).take(pa.array(alive))
 
     left = signatures.select(F.col("doc_id").alias("a"), F.col("signature").alias("left"))
     right = signatures.select(F.col("doc_id").alias("b"), F.col("signature").alias("right"))
     joined = pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right")
-    return joined.mapInArrow(prune, "a long, b long, matches long")
+    return joined.mapInArrow(prune, "a long, b long")
 
 
 def crowded_links(buckets: DataFrame, signatures: DataFrame, docs: DataFrame, folder: str) -> DataFrame:
@@ -273,48 +272,13 @@ def full_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def verify_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs with ``linked``: whether their full sets are similar enough. The sets
-    are compared one pair at a time, so that long texts never pile up in a batch."""
+    """The pairs ``a``, ``b`` whose full sets are similar enough. The sets are
+    compared one pair at a time, so that long texts never pile up in a batch."""
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right"))
     shared = F.size(F.array_intersect("left", "right"))
     joined = pairs.join(left, "a").join(right, "b").select("a", "b", shared.alias("shared"), (F.size("left") + F.size("right")).alias("both"))
-    return joined.select("a", "b", (F.col("shared") * SIMILARITY[1] >= (F.col("both") - F.col("shared")) * SIMILARITY[0]).alias("linked"))
-
-
-def _labelled(pairs: DataFrame, components: DataFrame | None) -> DataFrame:
-    """Pairs with the components ``ca`` and ``cb`` of their ends, if they differ."""
-    for end in ("a", "b"):
-        if components is None:
-            pairs = pairs.withColumn(f"c{end}", F.col(end))
-        else:
-            own = components.select(F.col("node").alias(end), F.col("component").alias(f"c{end}"))
-            pairs = pairs.join(own, end, "left").withColumn(f"c{end}", F.coalesce(f"c{end}", end))
-    return pairs.where("ca <> cb")
-
-
-def link(pairs: DataFrame, sets: DataFrame, folder: str) -> tuple[DataFrame | None, DataFrame | None]:
-    """Verify ``pairs`` until every one is tested or lies within a component.
-
-    Pairs within a component can add nothing. Of those between two components the
-    likeliest are verified first, four times as many in each round; in the first
-    round, each document's likeliest. Returns all links and the components.
-    """
-    left, number = pairs, 0
-    edges = components = None
-    while True:
-        left = _labelled(left.select("a", "b", "matches"), components)
-        by = ["b"] if components is None else [F.least("ca", "cb"), F.greatest("ca", "cb")]
-        ranked = left.withColumn("rank", F.row_number().over(Window.partitionBy(*by).orderBy(F.desc("matches"), "a", "b")))
-        left = materialize(ranked, f"{folder}/open-{number}")
-        if left.isEmpty():
-            return edges, components
-        tested = materialize(verify_pairs(left.where(F.col("rank") <= 4**number), sets), f"{folder}/tested-{number}")
-        links = tested.where("linked").select("a", "b")
-        edges = links if edges is None else edges.unionByName(links)
-        components = connected_components(edges, f"{folder}/components-{number}")
-        left = left.where(F.col("rank") > 4**number)
-        number += 1
+    return joined.where(F.col("shared") * SIMILARITY[1] >= (F.col("both") - F.col("shared")) * SIMILARITY[0]).select("a", "b")
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -342,22 +306,18 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
     ends = stars.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = materialize(full_sets(docs, ends), f"{folder}/sets")
-    edges, components = link(stars, sets, f"{folder}/linked")
-    crowded = buckets.where("members > 2").select("key", "doc_id")
-    if components is not None:
-        own = components.withColumnRenamed("node", "doc_id")
-        crowded = crowded.join(own, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    else:
-        crowded = crowded.withColumn("component", F.col("doc_id"))
+    links = materialize(verify_pairs(stars, sets), f"{folder}/links")
+    components = connected_components(links, f"{folder}/components")
+    own = components.withColumnRenamed("node", "doc_id")
+    crowded = buckets.where("members > 2").select("key", "doc_id").join(own, "doc_id", "left")
+    crowded = crowded.withColumn("component", F.coalesce("component", "doc_id"))
     rest = materialize(crowded_links(crowded, signatures, docs, folder), f"{folder}/crowded")
     if not rest.isEmpty():
-        edges = rest if edges is None else edges.unionByName(rest)
-        components = connected_components(edges, f"{folder}/components")
+        known = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        components = connected_components(known.unionByName(rest), f"{folder}/all-components")
 
     # Classes that share an id through repeated rows are one, too.
-    placed = classes.withColumn("component_id", F.col("first"))
-    if components is not None:
-        placed = classes.join(components, classes["first"] == components["node"], "left").withColumn("component_id", F.coalesce("component", "first"))
+    placed = classes.join(components, classes["first"] == components["node"], "left").withColumn("component_id", F.coalesce("component", "first"))
     placed = placed.select("n_shingles", "set_key", "component_id")
     result = prints.select("doc_id", "n_shingles", "set_key").join(placed, ["n_shingles", "set_key"], "left")
     component = F.when(F.col("n_shingles") == 0, F.col("doc_id")).when(F.col("doc_id").isNotNull(), F.col("component_id"))

@@ -43,6 +43,25 @@ def test_near_duplicates(spark, docs):
     assert [r[3] for r in got if r[0] in (2, 3, 8)] == [False] * 3
 
 
+def test_near_duplicates_match_a_comparison_of_all_pairs(spark):
+    random, texts = np.random.default_rng(3), []
+    for size in (1, 2, 40, 60):  # groups of texts made up of random words, each changed further from the one before
+        words = [f"w{i}" for i in random.integers(0, 5000, 120)]
+        for _ in range(size):
+            texts.append(" ".join(words))
+            words[random.integers(0, 120)] = f"w{random.integers(0, 5000)}"
+    order = random.permutation(len(texts))
+    sets = {int(order[i]): set(minhash.shingle_set(t).tolist()) for i, t in enumerate(texts)}
+    component = {i: i for i in sets}
+    for a in sets:
+        for b in sets:
+            if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]) and component[a] != component[b]:
+                low, high = sorted((component[a], component[b]))
+                component = {i: low if c == high else c for i, c in component.items()}
+    rows = spark.createDataFrame([(int(order[i]), t) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in minhash.near_duplicates(spark, rows).collect()} == component
+
+
 def test_signatures_estimate_similarity_and_pruning_keeps_similar_pairs():
     words = [f"w{i}" for i in range(400)]
     sets = [minhash.shingle_set(" ".join(words[a : a + 300])) for a in (0, 20, 100)]
