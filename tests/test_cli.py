@@ -2,7 +2,7 @@
 
 import pytest
 
-from nightlog.__main__ import main, resolve
+from nightlog.__main__ import main, parameter, resolve
 from nightlog.plans import sky
 
 
@@ -22,3 +22,10 @@ def test_writes_the_result(spark, small_dir, tmp_path):
     assert back.groupBy().sum("observation_count").first()[0] == spark.read.parquet(
         f"{small_dir}/observations.parquet"
     ).count()
+
+
+def test_passes_parameters_to_the_job(spark, small_dir, tmp_path):
+    assert [parameter(x) for x in ("n=3", "stem=a=b", "week=None")] == [("n", 3), ("stem", "a=b"), ("week", None)]
+    out = str(tmp_path / "preview")
+    assert main(["sky.preview", small_dir, "--output", out, "--set", "n=3"]) == 0
+    assert spark.read.parquet(out).count() == 3
