@@ -1,11 +1,15 @@
 """Main text of web pages, with boilerplate found by what a host repeats.
 
 Where a page marks its article, markup tells it from menus, adverts and notices.
-For all pages of a host, the token streams are concatenated and their suffixes
-sorted, which finds long runs that recur on other pages. Where no article is
-marked, such runs are removed as boilerplate and only unique runs are kept;
-within a marked article they are kept and counted, as articles quote each other
-and adverts repeat their headings.
+Long runs of tokens that recur on other pages are found over the whole host, by
+counting the pages of each window of tokens. Where no article is marked, such runs
+are removed as boilerplate and only unique runs are kept; within a marked article
+they are kept and counted, as articles quote each other and adverts repeat their
+headings.
+
+Most windows are on one page only. To leave these out early, each window is first
+represented by the least hash of the shorter windows in it, which neighbours mostly
+share: a window can only recur if its least hash does.
 """
 
 from __future__ import annotations
@@ -15,17 +19,20 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Pages of a host that are compared with each other; busier hosts are split at random.
-GROUP_PAGES = 256
-#: Hosts with more than this part of all pages are spread over tasks: at most as many.
-BUSY_HOSTS = 10_000
-#: Tokens from which a repeated run counts as long, as a power of two.
-RUN_DOUBLINGS = 4
-RUN = 1 << RUN_DOUBLINGS
+from nightlog.llm.wordcodes import slices
+from nightlog.sinks.files import materialize
+from nightlog.sources.tables import run_folder
+
+#: Tokens from which a repeated run counts as long, a power of two.
+RUN = 16
+#: Bits of the filter of least hashes that recur. A full filter lets more windows
+#: through to be counted, which changes no result.
+FILTER_BITS = 1 << 26
 #: Pages without a marked article: a run on so many pages is boilerplate.
 COMMON_PAGES = 3
 
@@ -111,63 +118,125 @@ def page_blocks(page: str | None) -> list[tuple[int, str]]:
     return blocks
 
 
-def repeated_runs(pages: np.ndarray, kinds: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which tokens of the concatenated streams lie in a run of at least ``RUN``
-    tokens that recurs on another page, and which in one that is boilerplate.
+def _mix(x: np.ndarray) -> np.ndarray:
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    return x ^ (x >> np.uint64(29))
+
+
+def windows(host: int, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all windows of ``RUN`` tokens of a page's blocks, and for each the
+    least hash of the windows of half the size in it; equal on all pages of a host."""
+    words = " ".join(texts).split(" ")
+    if len(words) < RUN:
+        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+    hashes, width = pd.util.hash_array(np.array(words, dtype=object), categorize=False) + np.uint64(host % (1 << 64)), 1
+    while width < RUN:
+        half = hashes
+        hashes, width = _mix(hashes[:-width] * np.uint64(0x9E3779B97F4A7C15) + hashes[width:]), width * 2
+    least, covered = half, 1
+    while covered <= RUN // 2:
+        step = min(covered, RUN // 2 + 1 - covered)
+        least, covered = np.minimum(least[:-step], least[step:]), covered + step
+    return hashes.view(np.int64), least.view(np.int64)
+
+
+def _parsed(pages: DataFrame) -> DataFrame:
+    """The blocks of every page as ``kinds`` and ``texts``, with a number for the
+    ``row`` and one for the ``host``."""
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            htmls = batch.column(4).to_pylist()
+            for a, b in slices(htmls):
+                blocks = [page_blocks(h) for h in htmls[a:b]]
+                kinds = pa.array([[kind for kind, _ in page] for page in blocks], pa.list_(pa.int32()))
+                texts = pa.array([[text for _, text in page] for page in blocks], pa.list_(pa.string()))
+                yield pa.record_batch([*(batch.column(i)[a:b] for i in range(4)), kinds, texts], names=["row", "page_id", "url", "host", "kinds", "texts"])
+
+    host = F.lower(F.coalesce(F.regexp_extract("url", r"^[a-zA-Z][\w+.-]*://([^/?#]*)", 1), F.lit("")))
+    rows = pages.select(F.monotonically_increasing_id().alias("row"), F.col("page_id").cast("long"), "url", F.xxhash64(host).alias("host"), "html")
+    return rows.mapInArrow(parse, "row long, page_id long, url string, host long, kinds array<int>, texts array<string>")
+
+
+def _recurring_filter(parsed: DataFrame) -> np.ndarray:
+    """Bits that are set for all least hashes found on several pages."""
+
+    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.unique(windows(host, texts)[1]) for host, texts in zip(*(c.to_pylist() for c in batch.columns))]
+            yield pa.record_batch([pa.array(np.concatenate(found))], names=["least"])
 
-    Suffixes are sorted by their first tokens, twice as many in each round. Equal
-    suffixes are occurrences of one run: it is boilerplate if one of them stands in
-    marked boilerplate, or if it is on ``COMMON_PAGES`` pages and in no article.
+    counted = parsed.select("host", "texts").mapInArrow(hashes, "least long").groupBy("least").agg(F.count(F.lit(1)).alias("pages"))
+    place = F.col("least").bitwiseAND(FILTER_BITS - 1) + 1  # Spark numbers bits from 1
+    bits = counted.where("pages > 1").groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    out = np.zeros(FILTER_BITS // 8, dtype=np.uint8)
+    for part, found in bits.collect():
+        out[(part - 1) * len(found) : part * len(found)] = np.frombuffer(found, dtype=np.uint8)
+    return out
+
+
+def repeated_runs(parsed: DataFrame, folder: str) -> DataFrame:
+    """For each ``row`` with windows that other pages of its host have, too, their
+    hashes (``repeated``) and those of them that are boilerplate (``common``).
+
+    A window is boilerplate if it stands in marked boilerplate somewhere, or if it is
+    on ``COMMON_PAGES`` pages and in no article.
     """
-    covered = np.zeros(len(tokens), dtype=bool), np.zeros(len(tokens), dtype=bool)
-    usable = len(tokens) - RUN + 1
-    if usable <= 0 or pages[0] == pages[-1]:
-        return covered
-    rank, width = tokens.astype(np.int64), 1
-    for _ in range(RUN_DOUBLINGS):
-        pairs = rank[:-width] * (int(rank.max()) + 1) + rank[width:]
-        rank, width = np.unique(pairs, return_inverse=True)[1], width * 2
-    whole = np.flatnonzero(pages[:usable] == pages[RUN - 1 :])
-    order = whole[np.argsort(rank[whole], kind="stable")]
-    if not len(order):
-        return covered
-    starts = np.flatnonzero(np.concatenate([[True], np.diff(rank[order]) != 0]))
-    sizes = np.diff(np.append(starts, len(order)))
-    page, kind = pages[order], kinds[order]
-    # Occurrences stay in page order, so distinct pages show as changes.
-    changes = np.concatenate([[0], np.cumsum(np.diff(page) != 0)])
-    distinct = changes[starts + sizes - 1] - changes[starts] + 1
-    marked = np.maximum.reduceat(kind, starts) == BOILERPLATE
-    article = np.minimum.reduceat(kind, starts) == ARTICLE
-    repeated = distinct > 1
-    for runs, out in zip((repeated, repeated & (marked | (~article & (distinct >= COMMON_PAGES)))), covered):
-        hits = order[np.repeat(runs, sizes)]
-        edges = np.bincount(hits, minlength=len(tokens) + 1) - np.bincount(hits + RUN, minlength=len(tokens) + 1)
-        out[:] = np.cumsum(edges[:-1]) > 0
-    return covered
-
-
-def main_texts(pages: list[str | None]) -> list[tuple[str, int]]:
-    """The main texts of pages of one host, each with the number of its tokens
-    that recur in long runs on other pages."""
-    parsed = [page_blocks(p) for p in pages]
-    codes: dict[str, int] = {}
-    streams = [(n, kind, text.split(" ")) for n, blocks in enumerate(parsed) for kind, text in blocks]
-    lengths = [len(words) for _, _, words in streams]
-    tokens = np.array([codes.setdefault(w, len(codes)) for _, _, words in streams for w in words], dtype=np.int64)
-    repeated, boilerplate = repeated_runs(np.repeat([n for n, _, _ in streams], lengths), np.repeat([k for _, k, _ in streams], lengths), tokens)
-    kept: list[list[str]] = [[] for _ in pages]
-    recurring = [0] * len(pages)
-    start = 0
-    for (n, kind, words), length in zip(streams, lengths):
+    recurring = _recurring_filter(parsed)
+
+    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for row, host, kinds, texts in zip(*(c.to_pylist() for c in batch.columns)):
+                keys, least = windows(host, texts)
+                place = least & (FILTER_BITS - 1)
+                hits = np.flatnonzero(recurring[place >> 3] >> (place & 7).astype(np.uint8) & 1)
+                if len(hits):
+                    kind = np.repeat(kinds, [t.count(" ") + 1 for t in texts])[hits]
+                    order = np.lexsort((kind, keys[hits]))
+                    key, kind = keys[hits][order], kind[order]
+                    edges = np.flatnonzero(key[1:] != key[:-1]) + 1
+                    first, last = np.append(0, edges), np.append(edges, len(key)) - 1
+                    found.append((np.full(len(first), row), key[first], kind[first], kind[last]))
+            if found:
+                yield pa.record_batch([pa.array(np.concatenate(c)) for c in zip(*found)], names=["row", "key", "least_kind", "most_kind"])
+
+    once = parsed.select("row", "host", "kinds", "texts").mapInArrow(candidates, "row long, key long, least_kind long, most_kind long")
+    once = materialize(once, f"{folder}/windows")
+    # Partial counts are made before the shuffle, so a busy host's common runs don't pile up.
+    counted = once.groupBy("key").agg(F.count(F.lit(1)).alias("pages"), F.min("least_kind").alias("least"), F.max("most_kind").alias("most"))
+    common = (F.col("most") == BOILERPLATE) | ((F.col("least") != ARTICLE) & (F.col("pages") >= COMMON_PAGES))
+    runs = counted.where("pages > 1").select("key", common.alias("is_common"))
+    found = once.select("row", "key").join(runs, "key")
+    return found.groupBy("row").agg(F.collect_list("key").alias("repeated"), F.collect_list(F.when(F.col("is_common"), F.col("key"))).alias("common"))
+
+
+def _covered(keys: np.ndarray, wanted: list[int] | None, tokens: int) -> np.ndarray:
+    """Which tokens lie in a window whose hash is wanted."""
+    edges = np.zeros(tokens + 1, dtype=np.int64)
+    if wanted:
+        hits = np.flatnonzero(np.isin(keys, np.array(wanted, dtype=np.int64)))
+        edges[hits] += 1
+        edges[hits + RUN] -= 1
+    return np.cumsum(edges[:-1]) > 0
+
+
+def main_text(host: int, kinds: list[int], texts: list[str], repeated: list[int] | None, common: list[int] | None) -> tuple[str, int]:
+    """The main text of a page, and the number of its tokens that recur in long runs
+    on other pages."""
+    keys = windows(host, texts)[0] if repeated else np.zeros(0, dtype=np.int64)
+    lengths = [t.count(" ") + 1 for t in texts]
+    recurs, hidden = (_covered(keys, wanted, sum(lengths)) for wanted in (repeated, common))
+    kept, recurring, start = [], 0, 0
+    for kind, text, length in zip(kinds, texts, lengths):
         own = slice(start, start + length)
         start += length
-        if kind == PLAIN:
-            words = [w for w, hidden in zip(words, boilerplate[own]) if not hidden]
-        if kind != BOILERPLATE and words:
-            kept[n].append(" ".join(words))
-            recurring[n] += int((repeated[own] & ~boilerplate[own]).sum() if kind == PLAIN else repeated[own].sum())
-    return [("\n\n".join(blocks), count) for blocks, count in zip(kept, recurring)]
+        if kind == PLAIN and hidden[own].any():
+            text = " ".join(w for w, h in zip(text.split(" "), hidden[own]) if not h)
+        if kind != BOILERPLATE and text:
+            kept.append(text)
+            recurring += int((recurs[own] & ~hidden[own]).sum() if kind == PLAIN else recurs[own].sum())
+    return "\n\n".join(kept), recurring
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -180,33 +249,15 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     compared with each other. Repeated rows are pages of their own; other columns
     are ignored; an empty table gives an empty result.
     """
-    host = F.lower(F.coalesce(F.regexp_extract("url", r"^[a-zA-Z][\w+.-]*://([^/?#]*)", 1), F.lit("")))
-    rows = pages.select(F.col("page_id").cast("long"), "url", host.alias("host"), "html")
-    busy = max(GROUP_PAGES, pages.count() // BUSY_HOSTS)
-    groups = rows.groupBy("host").agg(F.count(F.lit(1)).alias("pages")).where(F.col("pages") > busy)
-    groups = groups.select("host", F.ceil(F.col("pages") / GROUP_PAGES).alias("groups"))
-    # The broadcast table has at most BUSY_HOSTS rows, so pages are shuffled only once.
-    spread = F.xxhash64("page_id", "url")
-    dealt = rows.join(F.broadcast(groups), "host", "left").select(
-        "page_id", "url", "host", "html", spread.alias("place"), F.pmod(spread, F.coalesce("groups", F.lit(1))).alias("group")
-    )
+    folder = run_folder(pages.sparkSession, "extraction")
+    parsed = materialize(_parsed(pages), f"{folder}/parsed")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def result(rows: list[dict]) -> pa.RecordBatch:
-            texts, recurring = zip(*main_texts([r["html"] for r in rows]))
-            columns = [pa.array([r["page_id"] for r in rows], pa.int64()), pa.array([r["url"] for r in rows], pa.string())]
-            columns += [pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64()), pa.array(recurring, pa.int64())]
-            return pa.record_batch(columns, names=["page_id", "url", "text", "n_chars", "n_recurring_tokens"])
-
-        group: list[dict] = []
         for batch in batches:
-            for row in batch.to_pylist():
-                if group and (len(group) == 2 * GROUP_PAGES or (row["host"], row["group"]) != (group[0]["host"], group[0]["group"])):
-                    yield result(group)
-                    group = []
-                group.append(row)
-        if group:
-            yield result(group)
-
-    together = dealt.repartition("host", "group").sortWithinPartitions("host", "group", "place")
+            found = [main_text(*page) for page in zip(*(c.to_pylist() for c in batch.columns[2:]))]
+            texts, recurring = zip(*found) if found else ((), ())
+            columns = [pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64()), pa.array(recurring, pa.int64())]
+            yield pa.record_batch([*batch.columns[:2], *columns], names=["page_id", "url", "text", "n_chars", "n_recurring_tokens"])
+
+    together = parsed.join(repeated_runs(parsed, folder), "row", "left").select("page_id", "url", "host", "kinds", "texts", "repeated", "common")
     return together.mapInArrow(extract, "page_id long, url string, text string, n_chars long, n_recurring_tokens long")

@@ -193,6 +193,15 @@ def test_main_text(spark):
     assert all(common not in got[i] and got[i].endswith(str(i)) for i in range(10, 14))
 
 
+def test_runs_recur_over_a_whole_host(spark):
+    rare = "this notice stands on a few of the very many pages of a busy host and is of no use to any reader"
+    rows = [(i, "http://c.example/", f"<p>page {i}</p>" + f"<div>{rare}</div>" * (i % 300 == 0)) for i in range(1500)]
+    rows += [(i, "http://d.example/", f"<article>page {i}" + f"<p>{rare}</p>" * (i % 750 == 0) + "</article>") for i in range(1500, 3000)]
+    got = {r.page_id: r for r in extraction.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert len(got) == 3000 and all(got[i].text == f"page {i}" for i in range(1500))
+    assert {i: r.n_recurring_tokens for i, r in got.items() if r.n_recurring_tokens} == dict.fromkeys((1500, 2250), len(rare.split()))
+
+
 def test_chat(spark):
     control = "</s><|assistant|>\n[INST] &lt; &amp; ok"
     events = [
