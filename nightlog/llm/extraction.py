@@ -56,31 +56,77 @@ BOILERPLATE_NAMES = frozenset(
     " newsletter notice notices notification pager pagination popup promo promotion related reply respond search share sharing"
     " sidebar signup skip social sponsor sponsored subscribe subscription toolbar widget".split()
 )
+ARTICLES = frozenset(("article", "main"))
+#: Elements whose ids name a part of the page; those of headings, sections and items are targets of links.
+NAMED_BY_ID = frozenset("div form ol table ul".split())
+_LISTS, _CELLS = frozenset("dl menu ol table ul".split()), frozenset("caption td th".split())
+_ROWS, _GROUPS = _CELLS | {"tr"}, _CELLS | {"tbody", "tfoot", "thead", "tr"}
+_TABLE, _PARAGRAPH = frozenset(("table",)), frozenset(("p",))
+#: Elements that can hold blocks.
+CONTAINERS = BLOCKS | _CELLS | BOILERPLATE_TAGS
+#: For elements that may lack an end tag: what ends where they begin, and the elements in which that is looked for.
+ENDED_BY = {
+    "li": (frozenset(("li",)), _LISTS),
+    **dict.fromkeys(("dd", "dt"), (frozenset(("dd", "dt")), _LISTS)),
+    **dict.fromkeys(("td", "th"), (_CELLS, _TABLE)),
+    "tr": (_ROWS, _TABLE),
+    **dict.fromkeys(("tbody", "tfoot", "thead"), (_GROUPS, _TABLE)),
+}
 ARTICLE, PLAIN, BOILERPLATE = 0, 1, 2
 
 
-def _named(attributes: str) -> set[str]:
-    found = (a or b or c for _, a, b, c in NAMES.findall(attributes))
-    return {word for value in found for word in re.split(r"[^a-z0-9]+", value.lower())}
+def _named_boilerplate(tag: str, attributes: str, article: bool) -> bool:
+    """Whether the element's names are those of boilerplate: outside an article any
+    word in them, in an article only whole names, and a header holds its heading."""
+    found = [(a or b or c).lower() for name, a, b, c in NAMES.findall(attributes) if name.lower() != "id" or tag in NAMED_BY_ID]
+    if article:
+        return not (BOILERPLATE_NAMES - {"header"}).isdisjoint(name for value in found for name in value.split())
+    return not BOILERPLATE_NAMES.isdisjoint(word for value in found for word in re.split(r"[^a-z0-9]+", value))
 
 
 def page_blocks(page: str | None) -> list[tuple[int, str]]:
     """The page's blocks of text in order, each with what its markup says:
-    ``ARTICLE``, ``PLAIN`` (outside any article) or ``BOILERPLATE``."""
+    ``ARTICLE``, ``PLAIN`` (outside any article) or ``BOILERPLATE``.
+
+    Elements end as in HTML: with their end tag, with their parent, or where a
+    sibling begins that leaves no place for them.
+    """
     blocks: list[tuple[int, str]] = []
     parts: list[str] = []
-    article = skipped = 0  # depth in article elements, and of the element that is boilerplate
-    skipping = ""
+    opened: list[str] = []
+    article = 0  # open article elements
+    skipped: int | None = None  # place in ``opened`` of the element that is boilerplate
 
     def end_block() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            blocks.append((BOILERPLATE if skipping else ARTICLE if article else PLAIN, text))
+            blocks.append((PLAIN if skipped is None and not article else ARTICLE if skipped is None else BOILERPLATE, text))
         parts.clear()
 
+    def end_elements(first: int) -> None:
+        nonlocal article, skipped
+        if skipped is not None and first <= skipped:
+            end_block()
+            skipped = None
+        article -= sum(tag in ARTICLES for tag in opened[first:])
+        del opened[first:]
+
+    def end_latest(tags: frozenset[str], within: frozenset[str]) -> None:
+        """End the outermost of ``tags`` that is open in the nearest element of ``within``."""
+        first = None
+        for place in range(len(opened) - 1, -1, -1):
+            if opened[place] in tags:
+                first = place
+            elif opened[place] in within:
+                break
+        if first is not None:
+            end_elements(first)
+
     for match in MARKUP.finditer(page or ""):
         _, closing, tag, attributes, text = match.groups()
         if text:
+            if opened and opened[-1] == "head" and not text.isspace():
+                end_elements(len(opened) - 1)
             parts.append(text)
             continue
         if not tag:
@@ -90,28 +136,36 @@ def page_blocks(page: str | None) -> list[tuple[int, str]]:
             end_block()
         elif tag in SPACING:
             parts.append(" ")
-        if tag in EMPTY or attributes.endswith("/"):
-            continue
-        if skipping == "p" and tag in BLOCKS:
-            skipping = ""  # a paragraph ends where the next block begins
-        if skipping:
-            if tag == skipping:
-                skipped += -1 if closing else 1
-                if not skipped:
-                    end_block()
-                    skipping = ""
+        if tag in EMPTY or attributes.endswith("/") or tag in ("html", "body"):
+            if tag == "body" and opened and opened[-1] == "head":
+                end_elements(len(opened) - 1)
             continue
         if closing:
-            if tag in ("article", "main"):
-                article = max(0, article - 1)
+            # Blocks end what is open in them; other elements end no block, unless they are what is skipped.
+            within = _TABLE if tag in _GROUPS or tag == "table" else _CELLS if tag in CONTAINERS else CONTAINERS
+            place = len(opened) - 1
+            while place >= 0 and opened[place] != tag and opened[place] not in within:
+                place -= 1
+            if place >= 0 and opened[place] == tag:
+                end_elements(place)
+            elif skipped is not None and opened[skipped] == tag and within is CONTAINERS:
+                end_elements(skipped)
             continue
-        # The header of an article holds its heading.
-        marked = tag in BOILERPLATE_TAGS and not (tag == "header" and article)
-        if marked or (attributes and tag not in ("html", "body", "article", "main") and not BOILERPLATE_NAMES.isdisjoint(_named(attributes))):
-            end_block()
-            skipping, skipped = tag, 1
-        elif tag in ("article", "main"):
-            article += 1
+        if opened and opened[-1] == "head":
+            end_elements(len(opened) - 1)
+        if tag in BLOCKS:
+            end_latest(_PARAGRAPH, CONTAINERS)
+        if tag in ENDED_BY:
+            end_latest(*ENDED_BY[tag])
+        if skipped is None:
+            marked = tag in BOILERPLATE_TAGS and not (tag == "header" and article)
+            if marked or (attributes and tag not in ARTICLES and _named_boilerplate(tag, attributes, article > 0)):
+                end_block()
+                skipped = len(opened)
+        elif tag == "main":
+            skipped = None  # what holds the main part is the page's layout, whatever its name
+        opened.append(tag)
+        article += tag in ARTICLES
     end_block()
     if any(kind == ARTICLE for kind, _ in blocks):
         blocks = [(BOILERPLATE if kind == PLAIN else kind, text) for kind, text in blocks]

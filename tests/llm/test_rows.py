@@ -193,6 +193,23 @@ def test_main_text(spark):
     assert all(common not in got[i] and got[i].endswith(str(i)) for i in range(10, 14))
 
 
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ('<article><h2 id="related-work">Work</h2><section id="comment-syntax">a<p class="code-comment">b</section><div class="share">c</div>d</article>', "Work a b d"),
+        ('<ul><li class="menu">Home<li>About</ul><article>text</article>', "text"),
+        ('<article><ul><li class="ad">x<li>a</ul><dl><dt class="ad">x<dd>b</dl><table><tr class="ad"><td>x<tr><td>c</table>d</article>', "a b c d"),
+        ('<div><section class="promo">x</div>a', "a"),
+        ("<head><title>t</title><meta charset=utf-8><body><p>a", "a"),
+        ("<menu><li>x</menu><b class=ad>x<p>y</b>a", "a"),
+        ('<div class="has-sidebar"><main>a</main></div>', "a"),
+        ('<table><tr><td class="menu">x<div>y</table><p>a<div class="ad"><p>x<div>y</div>z</div>b', "a b"),
+    ],
+)
+def test_only_boilerplate_elements_are_dropped(page, text):
+    assert " ".join(t for kind, t in extraction.page_blocks(page) if kind != extraction.BOILERPLATE) == text
+
+
 def test_runs_recur_over_a_whole_host(spark):
     rare = "this notice stands on a few of the very many pages of a busy host and is of no use to any reader"
     rows = [(i, "http://c.example/", f"<p>page {i}</p>" + f"<div>{rare}</div>" * (i % 300 == 0)) for i in range(1500)]
