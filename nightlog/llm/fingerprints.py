@@ -16,7 +16,8 @@ from nightlog.sinks.files import materialize
 from nightlog.sources.tables import run_folder
 
 #: Long paragraphs are wrapped at the end of a word: after 50 characters, then after every 200.
-PARAGRAPH = r"(?m)^[^\n]{50}\S*|[^\n]{200}\S*|[^\n]+"
+#: Where no word ends within 50 more, as in text without spaces, they are wrapped there.
+PARAGRAPH = r"(?m)^[^\n]{50}\S{0,50}|[^\n]{200}\S{0,50}|[^\n]+"
 #: A table has three parts; each digest has one cell in each, given by other bits of the digest.
 SHIFTS = (8, 24, 40)
 #: Cells in a part of the stored fingerprint.

@@ -143,6 +143,12 @@ def test_versions(spark, docs):
     assert 0 < rows[9].near_edited < 1
 
 
+def test_versions_of_a_long_line_without_spaces(spark):
+    lines = ["".join(chr(start + i) for i in range(5000)) for start in (0x4E00, 0x6E00)]
+    got = fingerprints.compare_versions(spark, spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")).collect()
+    assert all(0.4 < r.near_edited < 0.6 and r.near_next == 0 for r in got) and len(got) == 2
+
+
 def test_severity(spark, docs):
     clean, bad = "all is well with the harvest", "you utter blockhead and nitwit"
     labelled = spark.createDataFrame([(i, (bad if i % 4 == 0 else clean) + f" n{i}") for i in range(200)], "doc_id long, text string")
