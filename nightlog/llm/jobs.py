@@ -7,7 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightlog.llm import decontamination, extraction, fingerprints, minhash, packing, severity, sharding, token_counts, warc
+from nightlog.llm import (
+    best_fit,
+    decontamination,
+    divergence,
+    extraction,
+    fingerprints,
+    minhash,
+    packing,
+    severity,
+    sharding,
+    token_counts,
+    warc,
+    whitening,
+)
 from nightlog.sources.tables import run_folder, table_path
 
 
@@ -87,3 +100,20 @@ def compare_corpus_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of all pages."""
     return extraction.extract_main_text(_table(spark, data_dir, "pages"))
+
+
+def audit_corpus_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the words of each source of each language differ from the others'."""
+    return divergence.audit_sources(spark, _table(spark, data_dir, "documents"))
+
+
+def whiten_corpus_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings in whitened coordinates along their eight leading components."""
+    return whitening.whiten_embeddings(spark, _table(spark, data_dir, "embeddings"))
+
+
+def pack_corpus_tightly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into as few sequences of at most 2048 tokens as best fit
+    finds, cutting only longer ones."""
+    docs = _table(spark, data_dir, "documents")
+    return best_fit.pack_best_fit(spark, docs, _tokenizer("word_bpe_49k.json"))

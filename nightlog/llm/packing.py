@@ -15,10 +15,11 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightlog.llm.wordcodes import slices, word_ids
+from nightlog.llm.wordcodes import runs, word_ids
 from nightlog.sinks.files import materialize
 from nightlog.sources.tables import run_folder
 
@@ -26,6 +27,8 @@ CAPACITY = 2048
 END_ID = 1
 #: Mean number of pieces in a group: enough for little padding, and small in memory.
 GROUP_PIECES = 8192
+#: Characters tokenised at once: many, as each distinct word is handled once, but bounded in memory.
+SLICE_CHARS = 8_000_000
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
@@ -61,18 +64,21 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY,
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = word_ids(tokenizer_path)
         for batch in batches:
-            doc_ids, texts = batch.column(0).to_pylist(), [t or "" for t in batch.column(1).to_pylist()]
-            for a, b in slices(texts):
+            sizes = pc.utf8_length(batch.column(1)).to_numpy(zero_copy_only=False)
+            for a, b in runs(sizes, SLICE_CHARS):
+                ids, bounds = codes.encode(batch.column(1)[a:b])
                 rows = []
-                for doc_id, ids in zip(doc_ids[a:b], codes.encode(texts[a:b])):
-                    ids += end
-                    for p in range(0, len(ids), 4 * capacity):
-                        piece = ids[p : p + 4 * capacity]
-                        rows.append((doc_id, p // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4))
+                for doc_id, i, j in zip(batch.column(0)[a:b].to_pylist(), bounds[:-1].tolist(), bounds[1:].tolist()):
+                    tokens = j - i + 1
+                    for start in range(0, tokens, capacity):
+                        stop = min(start + capacity, tokens)
+                        checksum = zlib.crc32(ids[i + start : min(i + stop, j)])
+                        rows.append((doc_id, start, stop - start, zlib.crc32(end, checksum) if stop == tokens else checksum, tokens))
                 names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
                 yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*rows)], names=names)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECES)
+    texts = F.coalesce(F.col("text"), F.lit("")).alias("text")
+    return docs.select(F.col("doc_id").cast("long"), texts).mapInArrow(cut, PIECES)
 
 
 def pack_documents(

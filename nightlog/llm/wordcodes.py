@@ -10,16 +10,24 @@ from __future__ import annotations
 import functools
 import os
 import re
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Words whose codes a worker keeps; beyond this the memory is cleared and refilled.
 KEPT_WORDS = 1_000_000
 #: Longer words are encoded each time, not kept.
 LONGEST_KEPT = 100
+#: New words that are encoded in one call.
+JOINED_WORDS = 10_000
 #: White space to Python, but not to the tokenizers' patterns.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 MARK = "\x01"
+#: Letters, then marks other than the apostrophe: the tokenizer lower-cases such a
+#: word and splits it between the two.
+LATIN_WORD = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+[!-&(-/:-@\[-`{-~]*")
 
 
 @functools.cache
@@ -34,41 +42,79 @@ def tokenizer(path: str):
     return loaded
 
 
+@functools.cache
+def latin_tokenizer(path: str):
+    """The tokenizer of ``path`` without the steps that change nothing in lower-case
+    ``LATIN_WORD``s: finding its special tokens, normalising, and splitting by pattern."""
+    from tokenizers import Tokenizer, normalizers, pre_tokenizers
+
+    plain = Tokenizer.from_str(tokenizer(path).to_str())
+    plain.normalizer = normalizers.Sequence([])
+    plain.pre_tokenizer = pre_tokenizers.Sequence([
+        pre_tokenizers.WhitespaceSplit(),
+        pre_tokenizers.Punctuation("contiguous"),
+        pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False),
+    ])
+    return plain
+
+
 def encode(path: str, texts: list[str]) -> list[list[int]]:
     return [e.ids for e in tokenizer(path).encode_batch_fast(texts, add_special_tokens=False)]
 
 
 class WordIds:
-    """Ids of whole texts for tokenizers that drop white space."""
+    """Ids of whole texts for tokenizers that drop white space.
+
+    Arrow splits the texts and numbers their distinct words, and NumPy puts the
+    ids together, so that Python handles distinct words only.
+    """
 
     def __init__(self, path: str):
         self.path = path
         self.kept: dict[str, bytes] = {}
+        self.latin = latin_tokenizer(path)
         (self.mark,) = encode(path, [MARK])[0]
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit numbers."""
-        plain = [None if SEPARATORS.search(t) else t.split() for t in texts]
-        words = set().union(*(w for w in plain if w)) - self.kept.keys()
-        if len(self.kept) + len(words) > KEPT_WORDS:
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and where each text's ids begin (and the last ends)."""
+        split = pc.ascii_split_whitespace(texts)
+        words = split.flatten().dictionary_encode()
+        distinct = words.dictionary
+        joined = pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(distinct)], pa.int32()), distinct), " ")[0].as_py()
+        codes = self.codes(joined.split(" ") if len(distinct) else [])
+        lengths = np.fromiter(map(len, codes), np.int64, len(codes)) // 4
+        ids, starts = np.frombuffer(b"".join(codes), "<u4"), np.cumsum(lengths) - lengths
+        order = words.indices.to_numpy()
+        ends = np.concatenate(([0], np.cumsum(lengths[order])))
+        # Position i of the output lies in some word; it takes the id as far into that word's ids.
+        shift = np.repeat(starts[order] - ends[:-1], lengths[order])
+        shift += np.arange(len(shift))
+        counts = pc.list_value_length(split).to_numpy(zero_copy_only=False)
+        return ids[shift], ends[np.concatenate(([0], np.cumsum(counts)))]
+
+    def codes(self, words: list[str]) -> list[bytes]:
+        """The ids of each of the distinct ``words`` as little-endian unsigned 32-bit numbers."""
+        fresh = [w for w in words if w not in self.kept]
+        if len(self.kept) + len(fresh) > KEPT_WORDS:
             self.kept.clear()
-            words = set().union(*(w for w in plain if w))
-        codes = self.kept
-        fresh = [w for w in words if MARK not in w and len(w) <= LONGEST_KEPT]
-        if fresh:
-            # One call for all new words: a mark, a word of its own, stands between them.
-            ids = np.array(encode(self.path, [f" {MARK} ".join(fresh)])[0], dtype="<u4")
-            cuts = np.flatnonzero(ids == self.mark)
-            raw, starts, ends = ids.tobytes(), [0, *(cuts + 1).tolist()], [*cuts.tolist(), len(ids)]
-            codes.update((w, raw[4 * a : 4 * b]) for w, a, b in zip(fresh, starts, ends, strict=True))
-        odd = [w for w in words if MARK in w or len(w) > LONGEST_KEPT]
-        if odd:
-            extra = {w: np.array(i, dtype="<u4").tobytes() for w, i in zip(odd, encode(self.path, odd))}
-            codes = {**{w: codes[w] for ws in plain if ws for w in ws if w in codes}, **extra}
-        return [
-            np.array(encode(self.path, [t])[0], dtype="<u4").tobytes() if ws is None else b"".join(map(codes.__getitem__, ws))
-            for t, ws in zip(texts, plain)
-        ]
+            fresh = words
+        plain = [w for w in fresh if len(w) <= LONGEST_KEPT and LATIN_WORD.fullmatch(w)]
+        self.keep(self.latin, plain, str.lower)
+        rest = [w for w in fresh if w not in self.kept] if len(plain) < len(fresh) else []
+        odd = [w for w in rest if len(w) > LONGEST_KEPT or MARK in w]
+        extra = {w: np.array(i, dtype="<u4").tobytes() for w, i in zip(odd, encode(self.path, odd))}
+        self.keep(tokenizer(self.path), [w for w in rest if w not in extra], str)
+        return [extra[w] if w in extra else self.kept[w] for w in words] if extra else list(map(self.kept.__getitem__, words))
+
+    def keep(self, encoder, words: list[str], change: Callable[[str], str]) -> None:
+        """Encode ``words`` many at a time: a mark, a word of its own, stands between them."""
+        for a in range(0, len(words), JOINED_WORDS):
+            some = words[a : a + JOINED_WORDS]
+            (encoding,) = encoder.encode_batch_fast([change(f" {MARK} ".join(some))], add_special_tokens=False)
+            ids = np.array(encoding.ids, dtype="<u4")
+            cuts = 4 * np.flatnonzero(ids == self.mark)
+            raw, starts, ends = ids.tobytes(), [0, *(cuts + 4).tolist()], [*cuts.tolist(), 4 * len(ids)]
+            self.kept.update((w, raw[i:j]) for w, i, j in zip(some, starts, ends, strict=True))
 
 
 @functools.cache
@@ -76,17 +122,22 @@ def word_ids(path: str) -> WordIds:
     return WordIds(path)
 
 
-def slices(texts: list, most: int = 1_000_000):
-    """(start, end) of runs of ``texts`` with about ``most`` characters each, so
+def runs(sizes: Iterable[int], most: int) -> Iterator[tuple[int, int]]:
+    """(start, end) of runs of rows whose ``sizes`` add up to about ``most``, so
     that memory does not follow the batch size."""
-    start = size = 0
-    for i, text in enumerate(texts):
-        size += len(text or "")
-        if size >= most:
-            yield start, i + 1
-            start, size = i + 1, 0
-    if start < len(texts):
-        yield start, len(texts)
+    start = end = total = 0
+    for end, size in enumerate(sizes, 1):
+        total += size
+        if total >= most:
+            yield start, end
+            start, total = end, 0
+    if start < end:
+        yield start, end
+
+
+def slices(texts: list, most: int = 1_000_000) -> Iterator[tuple[int, int]]:
+    """Runs of ``texts`` with about ``most`` characters each."""
+    return runs((len(t or "") for t in texts), most)
 
 
 class WordCounts:
