@@ -1,98 +1,63 @@
-"""Shard-by-shard upsert of log records into a frame table keyed by dataset_id.
+"""Upsert of log records into a frame table keyed by ``dataset_id``, shard by shard.
 
-The merge rule is a maximum (latest ``ingested_at``, then larger shard, then
-greatest fields), so merging is commutative and idempotent: applying a shard
-twice, or re-applying it after a crash half-way through, changes nothing.
-That allows a log-structured layout whose cost per shard is the shard's size,
-not the table's:
+The table lies in buckets of hashed ids. Taking in a shard merges its records with
+those of the buckets that its ids fall into and leaves all other buckets as they are.
+One snapshot lists the buckets' current folders and the shards taken in, so a stop at
+any point loses nothing and no shard counts twice.
 
-    applied/shard=<n>/   the shard's records, already reduced to one current
-                         record per frame
-    markers/shard=<n>    an empty file created after the shard's folder is
-                         committed: the shard is applied
-    table/               the keyed frame table: one max-merge over the applied
-                         shards, rewritten at the end of every run
-
-Shards not yet applied are applied together by one job that writes one folder
-per shard (dynamic partition overwrite, so a re-run replaces exactly those
-folders); their markers are then created in ascending shard order. A stop at
-any point leaves applied shards and their markers intact; a restart applies
-the shards without a marker and compacts the table again.
+The merge rule is a maximum (latest ``ingested_at``, then larger shard, then greatest
+fields), so the order in which shards come does not matter.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightlog.operators.log_summaries import current_records
+from nightlog.sinks.snapshots import Snapshot, SnapshotTable
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def applied_shards(spark: SparkSession, root: str) -> list[int]:
-    """Shards already applied, from the marker files (metadata only)."""
-    fs, markers = _fs(spark, f"{root}/markers")
-    if not fs.exists(markers):
-        return []
-    names = [status.getPath().getName() for status in fs.listStatus(markers)]
-    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("shard="))
-
-
-def apply_shards(spark: SparkSession, log: DataFrame, root: str, shards: list[int]) -> None:
-    """Apply ``shards`` in one job: each shard's current records go to its own
-    ``applied/shard=<n>`` folder; then each shard is marked applied."""
-    if not shards:
-        return
-    incoming = current_records(log.filter(F.col("shard").isin(shards)), within=["shard"])
-    (
-        incoming.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("shard")
-        .parquet(f"{root}/applied")
-    )
-    for shard in sorted(shards):
-        fs, marker = _fs(spark, f"{root}/markers/shard={shard}")
-        fs.create(marker, True).close()
-
-
-def apply_shard(spark: SparkSession, log: DataFrame, root: str, shard: int) -> None:
-    apply_shards(spark, log, root, [shard])
+def bucket_of(buckets: int) -> Column:
+    """The bucket of a ``dataset_id``. Shuffles by this id use the same hash: with as
+    many buckets as shuffle partitions, every task writes one bucket."""
+    return F.pmod(F.hash("dataset_id"), F.lit(buckets)).alias("bucket")
 
 
-def merged(spark: SparkSession, root: str, like: DataFrame) -> DataFrame:
-    """The max-merge of the applied shards, with the columns and types of ``like``."""
-    paths = [f"{root}/applied/shard={s}" for s in applied_shards(spark, root)]
-    applied = spark.read.schema(like.schema).option("basePath", f"{root}/applied").parquet(*paths)
-    return current_records(applied.select(*like.columns))
+def taken_in(spark: SparkSession, root: str) -> list[int]:
+    """Shards that the frame table at ``root`` holds."""
+    return SnapshotTable(spark, root).latest().notes.get("shards", [])
 
 
-def compact(spark: SparkSession, root: str, like: DataFrame) -> DataFrame:
-    """Rewrite the keyed frame table from the applied shards and return it."""
-    merged(spark, root, like).write.mode("overwrite").parquet(f"{root}/table")
-    return spark.read.parquet(f"{root}/table")
+def stored_frames(table: SnapshotTable, now: Snapshot, like: DataFrame, buckets: list[int] | None = None) -> DataFrame:
+    """The frame table, or only some of its ``buckets``, with the columns of ``like``."""
+    parts = None if buckets is None else [p for p in (f"bucket={b}" for b in buckets) if p in now.folders]
+    return table.read(now, like.schema, parts)
 
 
 def upsert_shards(
-    spark: SparkSession, log: DataFrame, root: str, shards: list[int] | None = None, stop_after: int | None = None
+    spark: SparkSession, log: DataFrame, root: str, shards: list[int] | None = None, buckets: int | None = None
 ) -> DataFrame:
-    """Apply ``shards`` (default: every shard of ``log``, ascending) that are
-    not marked yet, also late ones, then compact the table. ``stop_after`` applies
-    only the shards up to it and skips the compaction (to exercise restarts).
-    Returns the frame table (or, when stopped early, the merge so far)."""
+    """Take ``shards`` of ``log`` (default: all) into the frame table at ``root``, also
+    late ones; those it already holds are skipped. Returns the whole table.
+
+    A new table gets ``buckets`` buckets, by default the session's shuffle partitions. A
+    bucket is rewritten as a whole: choose enough to keep each within about a gigabyte.
+    """
+    table = SnapshotTable(spark, root)
+    now = table.latest()
     if shards is None:
-        shards = [r[0] for r in log.select("shard").distinct().orderBy("shard").collect()]
-    done = set(applied_shards(spark, root))
-    pending = [s for s in sorted(shards) if s not in done]
-    if stop_after is not None:
-        pending = [s for s in pending if s <= stop_after]
-    apply_shards(spark, log, root, pending)
-    if not applied_shards(spark, root):
-        return current_records(log.limit(0))
-    if stop_after is not None:
-        return merged(spark, root, log)
-    return compact(spark, root, log)
+        shards = [r[0] for r in log.select("shard").distinct().collect()]
+    pending = sorted(set(shards) - set(now.notes.get("shards", [])))
+    if pending:
+        buckets = now.notes.get("buckets") or buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        incoming = log.where(F.col("shard").isin(pending))
+        stored = None
+        if now.folders:
+            touched = [r[0] for r in incoming.select(bucket_of(buckets)).distinct().collect()]
+            stored = stored_frames(table, now, log, touched)
+        merged = current_records(incoming if stored is None else stored.unionByName(incoming))
+        folders = table.write_parts(merged.withColumn("bucket", bucket_of(buckets)), "bucket")
+        held = sorted({*now.notes.get("shards", []), *pending})
+        now = table.commit(now, folders, {"shards": held, "buckets": buckets})
+    return stored_frames(table, now, log)

@@ -54,7 +54,8 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and its class of paths."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm.org.apache.hadoop.fs.Path
@@ -64,7 +65,7 @@ def move_into_place(spark: SparkSession, source: str, target: str, aside_root: s
     """Rename ``source`` to ``target``. An existing ``target`` (left by an
     earlier, interrupted run) is first moved under ``aside_root``, so readers of
     the target never see two copies."""
-    fs, Path = _fs(spark, target)
+    fs, Path = file_system(spark, target)
     t = Path(target)
     if fs.exists(t):
         aside = Path(f"{aside_root.rstrip('/')}/{uuid.uuid4().hex}")
@@ -78,7 +79,7 @@ def move_into_place(spark: SparkSession, source: str, target: str, aside_root: s
 
 def list_partition_dirs(spark: SparkSession, root: str, column: str) -> list[tuple[str, str]]:
     """(value, path) of the ``column=value`` folders directly under ``root``."""
-    fs, Path = _fs(spark, root)
+    fs, Path = file_system(spark, root)
     out = []
     for status in fs.listStatus(Path(root)):
         name = status.getPath().getName()

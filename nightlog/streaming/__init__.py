@@ -6,16 +6,16 @@ through a sink that makes a restart neither lose nor repeat rows:
 
 * append-only results go to the Parquet file sink, whose commit log makes each
   micro-batch visible exactly once;
-* aggregates whose whole result changes are published per micro-batch into
-  their own ``batch_id=<n>`` folder (a re-run batch rewrites the same folder);
-* keyed counts are published as per-batch change sets and read back as the
-  latest value per key.
+* results that change as a whole are published per micro-batch as a snapshot,
+  which readers see only when it is complete;
+* word counts are published as change sets, folded into a base table now and
+  then, and read back as the latest count of each word.
 """
 
 from nightlog.streaming.jobs import (
     OBSERVATION_SCHEMA,
     SCRIPT_LINES_SCHEMA,
-    read_latest_changes,
+    read_word_counts,
     read_latest_published,
     run_until_caught_up,
     science_ingest,
@@ -31,7 +31,7 @@ from nightlog.streaming.jobs import (
 __all__ = [
     "OBSERVATION_SCHEMA",
     "SCRIPT_LINES_SCHEMA",
-    "read_latest_changes",
+    "read_word_counts",
     "read_latest_published",
     "run_until_caught_up",
     "science_ingest",

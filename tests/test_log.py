@@ -40,23 +40,35 @@ def test_matches_expected_sql(spark, request, which, name, job, sql):
     assert_same(job(spark, data_dir), data_dir, sql, places=5)
 
 
-def test_upsert_resumes_after_a_stop(spark, small_dir, tmp_path):
+def test_upsert_resumes_after_a_stop(spark, small_dir, tmp_path, monkeypatch):
     from nightlog.operators.log_summaries import current_records
-    from nightlog.operators.upsert import applied_shards, upsert_shards
+    from nightlog.operators.upsert import taken_in, upsert_shards
+    from nightlog.sinks.snapshots import SnapshotTable
     from nightlog.sources.tables import read_table
     from tests.conftest import rows_of
 
     obs = read_table(spark, small_dir, "observations")
     root = str(tmp_path / "frames")
-    upsert_shards(spark, obs, root, stop_after=7)
-    assert applied_shards(spark, root) == list(range(8))
-    # re-running an applied shard changes nothing; the restart applies the rest
-    from nightlog.operators.upsert import apply_shard
+    upsert_shards(spark, obs, root, list(range(8)))
+    with monkeypatch.context() as stopped:  # the new folders are written, but never listed
+        stopped.delattr(SnapshotTable, "commit")
+        with pytest.raises(AttributeError):
+            upsert_shards(spark, obs, root)
+    assert taken_in(spark, root) == list(range(8))
+    assert rows_of(upsert_shards(spark, obs, root, [7])) == rows_of(current_records(obs.where("shard < 8")))
+    assert rows_of(upsert_shards(spark, obs, root)) == rows_of(current_records(obs))
+    assert taken_in(spark, root) == list(range(20))
 
-    apply_shard(spark, obs, root, 7)
-    final = upsert_shards(spark, obs, root)
-    assert applied_shards(spark, root) == list(range(20))
-    assert rows_of(final) == rows_of(current_records(obs))
+
+def test_two_writers_cannot_both_change_a_snapshot(spark, tmp_path):
+    from nightlog.sinks.snapshots import SnapshotTable
+
+    table = SnapshotTable(spark, str(tmp_path))
+    before = table.latest()
+    table.commit(before, {}, {"by": "first"})
+    with pytest.raises(RuntimeError):
+        table.commit(before, {}, {"by": "second"})
+    assert table.latest().notes == {"by": "first"}
 
 
 def test_current_record_tie_rules(spark):
@@ -230,13 +242,20 @@ def test_coordinate_statuses_on_odd_angles(spark):
     ]
 
 
-def test_a_late_shard_is_applied(spark, small_dir, tmp_path):
+def test_a_late_shard_rewrites_only_its_buckets(spark, small_dir, tmp_path):
     from nightlog.operators.log_summaries import current_records
     from nightlog.operators.upsert import upsert_shards
+    from nightlog.sinks.snapshots import SnapshotTable
     from nightlog.sources.tables import read_table
 
-    obs = read_table(spark, small_dir, "observations").where("shard < 4")
-    upsert_shards(spark, obs, str(tmp_path / "t"), [0, 2])
-    late = upsert_shards(spark, obs, str(tmp_path / "t"), [0, 1, 2, 3])
-    assert dict(late.dtypes)["shard"] == "bigint"
-    assert rows_of(late) == rows_of(current_records(obs))
+    root = str(tmp_path / "t")
+    late = read_table(spark, small_dir, "observations").where("shard = 2").orderBy("dataset_id", "ingested_at").limit(3)
+    obs = read_table(spark, small_dir, "observations").where("shard IN (0, 1, 3)").unionByName(late)
+    upsert_shards(spark, obs, root, [0, 3], buckets=64)
+    before = SnapshotTable(spark, root).latest().folders
+    upsert_shards(spark, obs, root, [2])
+    after = SnapshotTable(spark, root).latest().folders
+    assert 1 <= sum(before.get(b) != folder for b, folder in after.items()) <= 3
+    merged = upsert_shards(spark, obs, root)
+    assert dict(merged.dtypes)["shard"] == "bigint"
+    assert rows_of(merged) == rows_of(current_records(obs))

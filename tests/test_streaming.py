@@ -9,7 +9,8 @@ import pyarrow.parquet as pq
 
 from nightlog import streaming
 from nightlog.schemas import LOG_FIELDS
-from nightlog.sinks.files import list_partition_dirs
+from nightlog.sinks.snapshots import SnapshotTable
+from nightlog.streaming import seen
 
 UTC = dt.timezone.utc
 
@@ -99,6 +100,39 @@ def test_sky_grid_is_published_after_every_file(spark, tmp_path):
     for i in range(3):
         _deliver(src, f"s{i}", i, [_record(f"r{i}", "2004-01-05 01:00:00", _at(5 + i), i)])
     streaming.sky_grid_stream(spark, src, out, chk)
-    assert len(list_partition_dirs(spark, out, "batch_id")) == 3
+    assert SnapshotTable(spark, out).latest().version == 3
+    # a result whose write was cut short is never read
+    os.makedirs(f"{out}/result-unfinished")
     grid = streaming.read_latest_published(spark, out).collect()
     assert [(r["observation_count"], r["total_exposition_time"]) for r in grid] == [(3, 30.0)]
+
+
+def test_word_counts_fold_change_sets_into_a_base(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(streaming.jobs, "MOST_CHANGE_SETS", 2)
+    src, out, chk = (str(tmp_path / n) for n in ("in", "out", "chk"))
+    os.makedirs(src)
+    schema = pa.schema([("script_id", pa.int64()), ("line_no", pa.int64()), ("value", pa.string())])
+    for i in range(7):
+        lines = [{"script_id": i, "line_no": 1, "value": f"Again, word{i}"}, {"script_id": i, "line_no": 2, "value": None}]
+        pq.write_table(pa.Table.from_pylist(lines, schema=schema), f"{src}/{i}.parquet")
+        os.utime(f"{src}/{i}.parquet", (1_600_000_000 + i,) * 2)
+        if i in (3, 6):
+            streaming.word_count_stream(spark, src, out, chk)
+            assert len(SnapshotTable(spark, out).latest().folders) <= 3
+    got = {r["word"]: r["count"] for r in streaming.read_word_counts(spark, out).collect()}
+    assert got == {"again": 7} | {f"word{i}": 1 for i in range(7)}
+
+
+def test_a_batch_is_read_only_against_buckets_that_may_hold_its_keys(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(seen, "MOST_SETS", 2)
+    table = SnapshotTable(spark, str(tmp_path))
+    for batch in range(4):  # the third and fourth merge the sets before them
+        keys = spark.range(500 * batch, 500 * (batch + 1)).selectExpr("CAST(id AS string) AS key")
+        now = table.latest()
+        table.commit(now, *seen.SeenKeys(table, now, "key", buckets=32).remember(keys, batch))
+    now = table.latest()
+    known = seen.SeenKeys(table, now, "key")
+    assert known.buckets == 32 and len(known.filters) <= 3
+    old, new = (spark.createDataFrame([(k,) for k in some], "key string") for some in (["7", "1999"], ["2000", "x", "y"]))
+    assert 1 <= len(known.buckets_to_read(old)) <= 2 and len(known.buckets_to_read(new)) <= 1
+    assert sorted(r["key"] for r in known.without_seen(old.unionByName(new)).collect()) == ["2000", "x", "y"]
