@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,14 +25,15 @@ def science_rows(log: DataFrame) -> DataFrame:
     return log.filter(is_science())
 
 
-def extract_science(log: DataFrame) -> DataFrame:
+def extract_science(log: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Dated science exposures with split coordinates.
 
     Keeps science rows whose ``template_start`` (each 'T' read as a space) is
     exactly ``yyyy-MM-dd HH:mm:ss``, read as UTC. Coordinates are split at ':'
     into six strings kept as written (so ``-00`` keeps its sign);
     ``exposition_time`` becomes a 32-bit float, null when it is not a number.
-    Rows with bad coordinates or exposure stay. Narrow transformation: no shuffle.
+    Rows with bad coordinates or exposure stay, with the columns in ``keep``. Narrow
+    transformation: no shuffle.
     """
     ra = split_angle(F.col("right_ascension"))
     dec = split_angle(F.col("declination"))
@@ -42,18 +45,20 @@ def extract_science(log: DataFrame) -> DataFrame:
             F.col("instrument"),
             decimal_float(F.col("exposition_time")).alias("exposition_time"),
             strict_utc_seconds(F.col("template_start")).alias("template_start_unix"),
+            *keep,
         )
         .filter(F.col("template_start_unix").isNotNull())
-        .select(*SCIENCE_COLUMNS)
+        .select(*keep, *SCIENCE_COLUMNS)
     )
 
 
-def to_galactic_rows(science: DataFrame, convention: str = "standard") -> DataFrame:
+def to_galactic_rows(science: DataFrame, convention: str = "standard", keep: Sequence[str] = ()) -> DataFrame:
     """Galactic longitude/latitude (``gal_ra``/``gal_dec``) of science exposures.
 
     ``convention='standard'`` reads right ascension in hours and signs the whole
     declination; ``'literal'`` uses hours as degrees and adds minutes to the
-    signed degree part. An unusable angle nulls both outputs.
+    signed degree part. An unusable angle nulls both outputs. Columns in ``keep``
+    come first.
 
     The angles, the rotated unit vector and the final angles are computed in
     three projections, so each parse and each product is evaluated once per
@@ -61,7 +66,7 @@ def to_galactic_rows(science: DataFrame, convention: str = "standard") -> DataFr
     """
     ra = ra_from_parts(F.col("ra_deg"), F.col("ra_min"), F.col("ra_sec"), convention)
     dec = dec_from_parts(F.col("dec_deg"), F.col("dec_min"), F.col("dec_sec"), convention)
-    angles = science.select(ra.alias("_ra"), dec.alias("_dec"), "instrument", "exposition_time", "template_start_unix")
+    angles = science.select(ra.alias("_ra"), dec.alias("_dec"), "instrument", "exposition_time", "template_start_unix", *keep)
     alpha, delta = F.radians("_ra"), F.radians("_dec")
     unit = (F.cos(delta) * F.cos(alpha), F.cos(delta) * F.sin(alpha), F.sin(delta))
     vec = angles.select(
@@ -69,9 +74,11 @@ def to_galactic_rows(science: DataFrame, convention: str = "standard") -> DataFr
         "instrument",
         "exposition_time",
         "template_start_unix",
+        *keep,
     )
     x, y, z = F.col("x"), F.col("y"), F.col("z")
     return vec.select(
+        *keep,
         F.pmod(F.degrees(F.atan2(y, x)), F.lit(360.0)).alias("gal_ra"),
         F.degrees(F.atan2(z, F.hypot(x, y))).alias("gal_dec"),
         *GALACTIC_COLUMNS[2:],

@@ -95,20 +95,36 @@ def write_named_archive(spark: SparkSession, df: DataFrame, root: str, stem: str
         <root>/<y>/weeks/<stem>_<y>_<w>.parquet      one per year and week, with a
                                                      ``week`` column
 
-    Two partitioned writes (one shuffle each) into a fresh staging folder, then
-    folder renames. Data files keep ``adjusted_year``/``adjusted_week``: the
+    Two partitioned writes (one shuffle each) into a fresh folder beside ``root``,
+    which then takes its place as a whole: nothing remains of an earlier tree, which
+    is moved aside. Data files keep ``adjusted_year``/``adjusted_week``: the
     folders are split on copies of those columns.
     """
-    staging = f"{root.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
-    aside = f"{root.rstrip('/')}/_superseded"
-    yearly = df.withColumn("_y", F.col("adjusted_year"))
-    write_partitioned(yearly, f"{staging}/years", ["_y"], dynamic=False, spread_by=["template_start_unix"])
-    weekly = df.withColumn("week", F.col("adjusted_week")).withColumns(
+    parent = root.rstrip("/").rpartition("/")[0]
+    staging = f"{parent}/_staging-{uuid.uuid4().hex[:12]}"
+    fs, Path = file_system(spark, staging)
+    fs.mkdirs(Path(f"{staging}/tree"))
+    for folder in write_periods(spark, df, df, staging):
+        move_into_place(spark, f"{staging}/{folder}", f"{staging}/tree/{period_path(folder, stem)}", f"{staging}/superseded")
+    move_into_place(spark, f"{staging}/tree", root.rstrip("/"), f"{parent}/_superseded")
+
+
+def write_periods(spark: SparkSession, years: DataFrame, weeks: DataFrame, folder: str) -> list[str]:
+    """Write a dataset for every year of ``years`` and every week of ``weeks`` under
+    ``folder``; returns their paths there, ``years/_y=<y>`` and ``weeks/_y=<y>/_w=<w>``."""
+    yearly = years.withColumn("_y", F.col("adjusted_year"))
+    write_partitioned(yearly, f"{folder}/years", ["_y"], dynamic=False, spread_by=["template_start_unix"])
+    weekly = weeks.withColumn("week", F.col("adjusted_week")).withColumns(
         {"_y": F.col("adjusted_year"), "_w": F.col("adjusted_week")}
     )
-    write_partitioned(weekly, f"{staging}/weeks", ["_y", "_w"], dynamic=False, spread_by=["template_start_unix"])
-    for year, path in list_partition_dirs(spark, f"{staging}/years", "_y"):
-        move_into_place(spark, path, f"{root}/{year}/{stem}_{year}.parquet", aside)
-    for year, ypath in list_partition_dirs(spark, f"{staging}/weeks", "_y"):
-        for week, wpath in list_partition_dirs(spark, ypath, "_w"):
-            move_into_place(spark, wpath, f"{root}/{year}/weeks/{stem}_{year}_{week}.parquet", aside)
+    write_partitioned(weekly, f"{folder}/weeks", ["_y", "_w"], dynamic=False, spread_by=["template_start_unix"])
+    found = [f"years/_y={year}" for year, _ in list_partition_dirs(spark, f"{folder}/years", "_y")]
+    for year, path in list_partition_dirs(spark, f"{folder}/weeks", "_y"):
+        found += [f"weeks/_y={year}/_w={week}" for week, _ in list_partition_dirs(spark, path, "_w")]
+    return found
+
+
+def period_path(folder: str, stem: str) -> str:
+    """Where a folder of ``write_periods`` belongs in the archive tree."""
+    _, year, *week = [part.rpartition("=")[2] for part in folder.split("/")]
+    return f"{year}/weeks/{stem}_{year}_{week[0]}.parquet" if week else f"{year}/{stem}_{year}.parquet"

@@ -50,6 +50,11 @@ def test_named_archive_layout(spark, small_dir, tmp_path):
     weekly = spark.read.parquet(f"{root}/*/weeks/exp_*.parquet")
     assert weekly.count() == rows.count()
     assert weekly.filter("week <> adjusted_week").count() == 0
+    # rows that have changed their week leave the old one
+    moved = rows.withColumns({"adjusted_year": F.lit(2030), "adjusted_week": F.lit(1).cast("long")})
+    write_named_archive(spark, moved, root, "exp")
+    weekly = spark.read.parquet(f"{root}/*/weeks/exp_*.parquet")
+    assert weekly.count() == rows.count() and weekly.where("adjusted_year <> 2030").count() == 0
 
 
 def test_an_archive_is_replaced_as_a_whole(spark, small_dir, tmp_path):
