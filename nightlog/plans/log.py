@@ -159,10 +159,10 @@ def _usable_science_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def sky_clusters_kmeans(spark: SparkSession, data_dir: str, k: int = 12) -> DataFrame:
-    """Science frames clustered into ``k`` sky regions for survey planning."""
-
-    return sky_regions(_usable_science_frames(spark, data_dir), k, work_dir=run_folder(spark, "sky_regions"))
+def sky_clusters_kmeans(spark: SparkSession, data_dir: str, k: int = 12, weight: str | None = None) -> DataFrame:
+    """Pointings clustered into ``k`` sky regions for survey planning; each counts once,
+    or by a column of ``pointing_summary``, such as ``frames``."""
+    return sky_regions(pointing_summary(spark, data_dir), run_folder(spark, "sky_regions"), k, weight)
 
 
 def obs_nature_imputation(spark: SparkSession, data_dir: str) -> DataFrame:

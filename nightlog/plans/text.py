@@ -4,6 +4,7 @@ dialogue table (``dialogs``)."""
 
 from __future__ import annotations
 
+import uuid
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from nightlog.operators import text as ops
 from nightlog.schemas import SCRIPT_DIALOG_SCHEMA
-from nightlog.sinks.files import list_partition_dirs
+from nightlog.sinks.files import file_system, list_partition_dirs
 from nightlog.sources.catalog import append, create_table, ensure_database, table_names
 from nightlog.sources.files import read_lines
 from nightlog.sources.tables import read_table, run_folder, work_root
@@ -188,3 +189,34 @@ def script_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{run_folder(spark, 'search_index')}/index"
     write_search_index(_lines(spark, data_dir), path)
     return spark.read.parquet(path).drop("part")
+
+
+def analyse_text_files(spark: SparkSession, paths: str | list[str], output: str, field: int = 1) -> DataFrame:
+    """Analyse quoted script files at ``paths`` (one or more files, folders or patterns)
+    and write three sets of text lines under ``output``, which must not exist yet:
+
+    * ``words``: every normalized word, a tab and its count, in word order within files;
+    * ``fields``: field ``field`` (from 0) of every line, or the whole line without one;
+    * ``speakers``: the 12 busiest speakers, a tab and their lines, most first.
+
+    Line 1 of each file is its header. The sets appear together when all are complete.
+    Returns the lines written.
+    """
+    fs, path = file_system(spark, output)
+    if fs.exists(path(output)):
+        raise FileExistsError(output)
+    parent, _, name = output.rstrip("/").rpartition("/")
+    staging = f"{parent}/_staging-{name}-{uuid.uuid4().hex[:12]}"
+    lines = read_lines(spark, paths).withColumn("script_id", F.col("path"))
+    write_counts_text(ops.word_count(lines, normalize=True), f"{staging}/words")
+    ops.select_fields(lines, field).select("field").write.text(f"{staging}/fields")
+    speakers = ops.top_speakers(ops.parse_script_lines(lines), 12)
+    speakers.select(F.concat_ws("\t", "character", F.col("lines").cast("string"))).coalesce(1).write.text(f"{staging}/speakers")
+    fs.mkdirs(path(output).getParent())
+    if not fs.rename(path(staging), path(output)):
+        raise OSError(f"could not move {staging} to {output}")
+    written = [
+        spark.read.option("lineSep", "\n").text(f"{output}/{dataset}").select(F.lit(dataset).alias("dataset"), "value")
+        for dataset in ("words", "fields", "speakers")
+    ]
+    return written[0].unionByName(written[1]).unionByName(written[2])

@@ -5,6 +5,7 @@ import math
 
 import duckdb
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from nightlog.operators.learning import SetupClassifier, holdout_split, impute_obs_nature, sky_regions
@@ -71,12 +72,16 @@ def test_pointings_at_the_pole_and_across_ra_zero(spark, tmp_path):
     assert got == _brute_force_groups([(d, None, ra, dec) for d, ra, dec in rows], 60 / 3600)
 
 
-def test_sky_regions_cover_all_frames(spark, small_dir):
-    frames = log._usable_science_frames(spark, small_dir)
-    regions = sky_regions(frames, k=6).collect()
-    assert len(regions) == 6
-    assert sum(r["frames"] for r in regions) == frames.count()
-    assert all(0 <= r["centre_ra"] < 360 and -90 <= r["centre_dec"] <= 90 for r in regions)
+def test_every_pointing_gets_the_nearest_region(spark, tmp_path):
+    # made-up fields: three close together across RA 0, one of them much observed, and two at the pole
+    fields = [(1, 359.0, 0.0, 1), (2, 1.0, 0.0, 1), (3, 4.0, 0.0, 98), (4, 10.0, 89.0, 5), (5, 190.0, 89.0, 5)]
+    pointings = spark.createDataFrame(fields, "group_id long, centre_ra double, centre_dec double, frames long")
+    even = {r["group_id"]: r for r in sky_regions(pointings, str(tmp_path / "even"), k=2).collect()}
+    assert len({even[i]["region"] for i in (1, 2, 3)}) == len({even[i]["region"] for i in (4, 5)}) == 1
+    assert even[1]["region_ra"] == pytest.approx(1.333, abs=0.01) and even[4]["region_dec"] == pytest.approx(90)
+    assert even[1]["separation_deg"] == pytest.approx(2.333, abs=0.01)
+    weighted = {r["group_id"]: r for r in sky_regions(pointings, str(tmp_path / "frames"), k=2, weight="frames").collect()}
+    assert weighted[1]["region_ra"] == pytest.approx(3.92, abs=0.01)
 
 
 def test_imputation_beats_majority_baseline(spark, small_dir, tmp_path):

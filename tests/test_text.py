@@ -156,3 +156,22 @@ def test_a_look_up_reads_one_folder_of_the_index(spark, tmp_path):
     found = text.look_up(spark, str(tmp_path / "index"), "red")
     assert sorted(tuple(r) for r in found.collect()) == [("red", 1, 3, [1, 2]), ("red", 2, 1, [1])]
     assert "PartitionFilters: [isnotnull(part" in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_text_files_are_analysed_into_a_new_folder(spark, tmp_path):
+    # made-up scripts
+    (tmp_path / "a.txt").write_text('"character" "dialog"\n"1" "ANN" "Hello, hello"\n\n"2" "BEN" "Oh\ttab"\r\n', newline="")
+    (tmp_path / "b.txt").write_text('"1" "HEADER" "x"\n"2" "ANN" "oh ²"\n', newline="")
+    paths, out = [str(tmp_path / n) for n in ("a.txt", "b.txt")], str(tmp_path / "reports/scripts")
+    got = text.analyse_text_files(spark, paths, out).collect()
+    lines = {name: [r.value for r in got if r.dataset == name] for name in ("words", "fields", "speakers")}
+    assert lines["speakers"] == ["ANN\t2", "BEN\t1"]
+    assert sorted(lines["fields"]) == sorted(["dialog", "ANN", "", "BEN", "HEADER", "ANN"])
+    assert {"hello\t2", "oh\t2", "ann\t2", "tab\t1", "header\t1"} <= set(lines["words"]) and "" not in lines["words"]
+    for part in (tmp_path / "reports/scripts/words").glob("part-*"):
+        words = [line.split("\t")[0] for line in part.read_text().splitlines()]
+        assert words == sorted(words)
+    with pytest.raises(FileExistsError):
+        text.analyse_text_files(spark, paths[::-1], out)
+    again = text.analyse_text_files(spark, paths[::-1], out + "-2").collect()
+    assert sorted(again) == sorted(got)
