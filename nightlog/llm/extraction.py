@@ -36,9 +36,10 @@ FILTER_BITS = 1 << 26
 #: Pages without a marked article: a run on so many pages is boilerplate.
 COMMON_PAGES = 3
 
+# Possessive quantifiers and the end of the page as the last resort keep broken markup linear.
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|textarea|title|svg|iframe|select)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|([^<]+|<)",
+    r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|textarea|title|svg|iframe|select)\b[^>]*+(?:>.*?(?:</\1\s*+>|\Z)|\Z)"
+    r"|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+(?:\"[^\"]*+\"|'[^']*+')|[^>])*+)(?:>|\Z)|([^<]+|<)",
     re.DOTALL | re.IGNORECASE,
 )
 NAMES = re.compile(r"(?:\b(class|id|role)\s*=\s*)(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
@@ -57,6 +58,10 @@ BOILERPLATE_NAMES = frozenset(
     " sidebar signup skip social sponsor sponsored subscribe subscription toolbar widget".split()
 )
 ARTICLES = frozenset(("article", "main"))
+#: Words in a name that says what a layout has, such as has-sidebar, and not what the element is.
+LAYOUT_WORDS = frozenset("has no with without".split())
+#: Names of article elements that are no main text.
+OTHER_ARTICLES = frozenset("ad advert advertisement comment reply respond sponsored".split())
 #: Elements whose ids name a part of the page; those of headings, sections and items are targets of links.
 NAMED_BY_ID = frozenset("div form ol table ul".split())
 _LISTS, _CELLS = frozenset("dl menu ol table ul".split()), frozenset("caption td th".split())
@@ -79,9 +84,12 @@ def _named_boilerplate(tag: str, attributes: str, article: bool) -> bool:
     """Whether the element's names are those of boilerplate: outside an article any
     word in them, in an article only whole names, and a header holds its heading."""
     found = [(a or b or c).lower() for name, a, b, c in NAMES.findall(attributes) if name.lower() != "id" or tag in NAMED_BY_ID]
+    if tag == "article":
+        return not OTHER_ARTICLES.isdisjoint(name for value in found for name in value.split())
     if article:
         return not (BOILERPLATE_NAMES - {"header"}).isdisjoint(name for value in found for name in value.split())
-    return not BOILERPLATE_NAMES.isdisjoint(word for value in found for word in re.split(r"[^a-z0-9]+", value))
+    names = (re.split(r"[^a-z0-9]+", name) for value in found for name in value.split())
+    return not BOILERPLATE_NAMES.isdisjoint(word for words in names if LAYOUT_WORDS.isdisjoint(words) for word in words)
 
 
 def page_blocks(page: str | None) -> list[tuple[int, str]]:
@@ -159,10 +167,10 @@ def page_blocks(page: str | None) -> list[tuple[int, str]]:
             end_latest(*ENDED_BY[tag])
         if skipped is None:
             marked = tag in BOILERPLATE_TAGS and not (tag == "header" and article)
-            if marked or (attributes and tag not in ARTICLES and _named_boilerplate(tag, attributes, article > 0)):
+            if marked or (attributes and tag != "main" and _named_boilerplate(tag, attributes, article > 0)):
                 end_block()
                 skipped = len(opened)
-        elif tag == "main":
+        elif tag == "main" or (tag == "article" and opened[skipped] == "form" and not _named_boilerplate(tag, attributes, False)):
             skipped = None  # what holds the main part is the page's layout, whatever its name
         opened.append(tag)
         article += tag in ARTICLES
@@ -233,8 +241,8 @@ def repeated_runs(parsed: DataFrame, folder: str) -> DataFrame:
     """For each ``row`` with windows that other pages of its host have, too, their
     hashes (``repeated``) and those of them that are boilerplate (``common``).
 
-    A window is boilerplate if it stands in marked boilerplate somewhere, or if it is
-    on ``COMMON_PAGES`` pages and in no article.
+    A window is boilerplate if ``COMMON_PAGES`` pages have it in text that their markup
+    doesn't tell apart, and none in an article. Pages with equal blocks count as one.
     """
     recurring = _recurring_filter(parsed)
 
@@ -251,15 +259,18 @@ def repeated_runs(parsed: DataFrame, folder: str) -> DataFrame:
                     key, kind = keys[hits][order], kind[order]
                     edges = np.flatnonzero(key[1:] != key[:-1]) + 1
                     first, last = np.append(0, edges), np.append(edges, len(key)) - 1
-                    found.append((np.full(len(first), row), key[first], kind[first], kind[last]))
+                    found.append((np.full(len(first), row), key[first], kind[first], (kind[first] == PLAIN) | (kind[last] == PLAIN)))
             if found:
-                yield pa.record_batch([pa.array(np.concatenate(c)) for c in zip(*found)], names=["row", "key", "least_kind", "most_kind"])
+                yield pa.record_batch([pa.array(np.concatenate(c)) for c in zip(*found)], names=["row", "key", "least_kind", "plain"])
 
-    once = parsed.select("row", "host", "kinds", "texts").mapInArrow(candidates, "row long, key long, least_kind long, most_kind long")
+    once = parsed.select("row", "host", "kinds", "texts").mapInArrow(candidates, "row long, key long, least_kind long, plain boolean")
     once = materialize(once, f"{folder}/windows")
+    firsts = parsed.groupBy("host", F.xxhash64("kinds", "texts")).agg(F.min("row").alias("row"))
     # Partial counts are made before the shuffle, so a busy host's common runs don't pile up.
-    counted = once.groupBy("key").agg(F.count(F.lit(1)).alias("pages"), F.min("least_kind").alias("least"), F.max("most_kind").alias("most"))
-    common = (F.col("most") == BOILERPLATE) | ((F.col("least") != ARTICLE) & (F.col("pages") >= COMMON_PAGES))
+    counted = once.join(firsts.select("row"), "row", "left_semi").groupBy("key").agg(
+        F.count(F.lit(1)).alias("pages"), F.min("least_kind").alias("least"), F.count_if("plain").alias("plain")
+    )
+    common = (F.col("least") != ARTICLE) & (F.col("plain") >= COMMON_PAGES)
     runs = counted.where("pages > 1").select("key", common.alias("is_common"))
     found = once.select("row", "key").join(runs, "key")
     return found.groupBy("row").agg(F.collect_list("key").alias("repeated"), F.collect_list(F.when(F.col("is_common"), F.col("key"))).alias("common"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import time
 import zlib
 
 import numpy as np
@@ -209,6 +210,10 @@ def test_main_text(spark):
         ("<head><title>t</title><meta charset=utf-8><body><p>a", "a"),
         ("<menu><li>x</menu><b class=ad>x<p>y</b>a", "a"),
         ('<div class="has-sidebar"><main>a</main></div>', "a"),
+        ('<div class="has-sidebar"><article>a</article></div><div class="sidebar">x</div>', "a"),
+        ('<form action="/"><input><article>a</article><button>x</button></form>', "a"),
+        ('<article>a</article><article class="comment">x</article><form>x<article class="reply">x</article></form>', "a"),
+        ("<p title='it's'>a</p><p class=x\">b", "a b"),
         ('<table><tr><td class="menu">x<div>y</table><p>a<div class="ad"><p>x<div>y</div>z</div>b', "a b"),
     ],
 )
@@ -216,6 +221,45 @@ def test_only_boilerplate_elements_are_dropped(page, text):
     assert " ".join(t for kind, t in extraction.page_blocks(page) if kind != extraction.BOILERPLATE) == text
 
 
+@pytest.mark.parametrize("piece", ["<a", "<!", "<script", "<a '", '<b c="', "<p>x", "</b>", "<li>x<b>"])
+def test_broken_pages_are_read_in_linear_time(piece):
+    start = time.process_time()
+    extraction.page_blocks(piece * (1_000_000 // len(piece)))
+    assert time.process_time() - start < 20
+
+
+def test_equal_and_quoted_pages_keep_their_text(spark):
+    opening = " ".join(f"opening{i}" for i in range(40))
+    rows = [(i, "http://e.example/", f"<p>{PASSAGE}</p>") for i in range(4)]
+    rows += [(9, "http://e.example/", f"<p>{opening}</p><p>more</p>"), *((i, "http://e.example/", f"<aside>{opening}</aside><p>{i}</p>") for i in range(10, 15))]
+    got = {r.page_id: r.text for r in extraction.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [got[i] for i in range(4)] == [PASSAGE] * 4 and got[9] == f"{opening}\n\nmore" and got[12] == "12"
+
+
+def test_removed_runs_match_a_plain_search(spark):
+    random = np.random.default_rng(8)
+    shared = [[f"s{k}x{i}" for i in range(n)] for k, n in enumerate((15, 16, 17, 40))]
+    pages = []
+    for i in range(12):
+        words = [f"p{i}x{j}" for j in range(60)]
+        for run in shared:
+            if random.random() < 0.4:
+                at = int(random.integers(0, len(words)))
+                words[at:at] = run
+        pages.append(words)
+    windows = [{tuple(p[a : a + extraction.RUN]) for a in range(len(p) - extraction.RUN + 1)} for p in pages]
+    rows = [(i, "http://f.example/", " ".join(p)) for i, p in enumerate(pages)]
+    got = {r.page_id: r.text for r in extraction.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    for i, words in enumerate(pages):
+        hidden = {
+            a + k
+            for a in range(len(words) - extraction.RUN + 1)
+            if sum(tuple(words[a : a + extraction.RUN]) in w for w in windows) >= extraction.COMMON_PAGES
+            for k in range(extraction.RUN)
+        }
+        assert got[i] == " ".join(w for k, w in enumerate(words) if k not in hidden)
+
+
 def test_runs_recur_over_a_whole_host(spark):
     rare = "this notice stands on a few of the very many pages of a busy host and is of no use to any reader"
     rows = [(i, "http://c.example/", f"<p>page {i}</p>" + f"<div>{rare}</div>" * (i % 300 == 0)) for i in range(1500)]
