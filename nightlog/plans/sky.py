@@ -13,7 +13,7 @@ from nightlog.operators.calendar import join_year_calendar, period_filter, year_
 from nightlog.operators.science import extract_science, to_galactic_rows
 from nightlog.operators.sky import program_footprint
 from nightlog.operators.sky import sky_grid as _sky_grid
-from nightlog.sinks.files import count_path, write_parquet_counted
+from nightlog.sinks.files import count_path, materialize, write_parquet_counted
 from nightlog.sources.files import read_log_csv
 from nightlog.sources.tables import read_table, run_folder, table_path
 
@@ -125,29 +125,22 @@ def parquet_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row counts of every stage of the sky grid job, observed while the grid
-    is written (one pass over the data, no extra count jobs)."""
-    out_dir = run_folder(spark, "stage_counts")
-    names = ["observations", "science_exposures", "galactic", "galactic_usable"]
-    seen = {n: Observation(n) for n in names}
-    rows = _observations(spark, data_dir).observe(seen["observations"], F.count(F.lit(1)).alias("rows"))
-    science = extract_science(rows).observe(seen["science_exposures"], F.count(F.lit(1)).alias("rows"))
-    galactic = to_galactic_rows(science, "standard").observe(
-        seen["galactic"],
-        F.count(F.lit(1)).alias("rows"),
-        F.count("gal_ra").alias("usable"),
-    )
-    grid_rows = write_parquet_counted(
-        _sky_grid(galactic), count_path(table_path(data_dir, "observations"), out_dir), "sky_grid"
-    )
-    values = [
-        ("observations", seen["observations"].get["rows"]),
-        ("science_exposures", seen["science_exposures"].get["rows"]),
-        ("galactic", seen["galactic"].get["rows"]),
-        ("galactic_usable", seen["galactic"].get["usable"]),
-        ("sky_grid", grid_rows),
-    ]
-    return spark.createDataFrame([(s, int(n)) for s, n in values], "stage string, rows bigint")
+    """Row counts of every stage of the sky grid job. Each stage is written, and its
+    committed files are counted (from their footers, but for the usable coordinates),
+    so a task that ran twice counts once."""
+    folder = run_folder(spark, "stage_counts")
+    observations = _observations(spark, data_dir)
+    science = materialize(extract_science(observations), f"{folder}/science_exposures")
+    galactic = materialize(to_galactic_rows(science, "standard"), f"{folder}/galactic")
+    grid = materialize(_sky_grid(galactic), count_path(table_path(data_dir, "observations"), folder))
+    stages = {
+        "observations": observations,
+        "science_exposures": science,
+        "galactic": galactic,
+        "galactic_usable": galactic.where("gal_ra IS NOT NULL"),
+        "sky_grid": grid,
+    }
+    return spark.createDataFrame([(name, rows.count()) for name, rows in stages.items()], "stage string, rows bigint")
 
 
 def sampled_sky_grid(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 3) -> DataFrame:
