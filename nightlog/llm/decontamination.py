@@ -20,10 +20,12 @@ from nightlog.sources.tables import run_folder
 
 #: Edits allowed, as a share of the item's characters.
 ERROR_RATE = 0.07
-#: Shorter items (normalised characters) occur by chance and are not searched.
+#: Shorter items (normalised characters) are only found unchanged, as whole words. They
+#: may stand in a text by chance, so they are reported apart.
 LEAST_CHARS = 25
 #: Characters of items searched in one pass over the documents.
 BLOCK_CHARS = 16_000_000
+FOUND = "_items_found_in_text"
 OTHER = re.compile(r"[\W_]+")
 
 
@@ -60,7 +62,11 @@ class ItemSearch:
 
     def __init__(self, items: list[tuple[int | None, str]], error_rate: float = ERROR_RATE):
         self.items, pieces = [], {}
+        self.short = ahocorasick.Automaton()
         for item_id, text in items:
+            if len(text) < LEAST_CHARS:
+                self.short.add_word(f" {text} ", [*self.short.get(f" {text} ", []), item_id])
+                continue
             most = int(len(text) * error_rate)
             masks: dict[str, int] = {}
             for i, char in enumerate(text):
@@ -73,10 +79,17 @@ class ItemSearch:
         for piece, places in pieces.items():
             self.automaton.add_word(piece, places)
         self.automaton.make_automaton()
+        self.short.make_automaton()
 
-    def find(self, text: str | None) -> list[int | None]:
-        """Ids of the items that occur in ``text``."""
-        text = normalise(text)
+    def find_short(self, text: str) -> list[int | None]:
+        """Ids of the short items that stand in the normalised ``text`` as whole words."""
+        found = {id(ids): ids for _, ids in self.short.iter(f" {text} ")} if len(self.short) else {}
+        return sorted((i for ids in found.values() for i in ids), key=lambda i: (i is not None, i))
+
+    def find(self, text: str) -> list[int | None]:
+        """Ids of the longer items that occur in the normalised ``text``."""
+        if not len(self.automaton):
+            return []
         found, tried = set(), set()
         for last, places in self.automaton.iter(text):
             for number, end in places:
@@ -93,11 +106,11 @@ class ItemSearch:
 
 
 def item_blocks(items: DataFrame, block_chars: int = BLOCK_CHARS) -> Iterator[list[tuple[int | None, str]]]:
-    """The items worth searching, normalised, in blocks of bounded size."""
+    """The items, normalised, in blocks of bounded size."""
     block, size = [], 0
     for item_id, text in items.select(F.col("item_id").cast("long"), "text").toLocalIterator():
         text = normalise(text)
-        if len(text) >= LEAST_CHARS:
+        if text:
             block.append((item_id, text))
             size += len(text)
         if size >= block_chars:
@@ -108,30 +121,33 @@ def item_blocks(items: DataFrame, block_chars: int = BLOCK_CHARS) -> Iterator[li
 
 
 def _found_items(block: list[tuple[int | None, str]]) -> Column:
-    @F.pandas_udf("array<long>")
-    def find(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("benchmark_items array<long>, short_items array<long>")
+    def find(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         search = ItemSearch(block)
         for batch in texts:
-            yield pd.Series([search.find(t) for t in batch], dtype=object)
+            normal = [normalise(t) for t in batch]
+            columns = {"benchmark_items": map(search.find, normal), "short_items": map(search.find_short, normal)}
+            yield pd.DataFrame({name: pd.Series(list(found), dtype=object) for name, found in columns.items()})
 
     return find("text")
 
 
 def flag_benchmark_items(spark: SparkSession, docs: DataFrame, items: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """All columns of ``docs`` plus ``benchmark_items``, the ids of the items
-    (``item_id``, ``text``) found in each text, and ``kept``: whether there are none.
+    (``item_id``, ``text``) found in each text, ``kept``: whether there are none, and
+    ``short_items``, those of short items, which don't count for ``kept``.
 
     Every row is searched by itself, repeated ones alike. Null and empty texts
-    hold nothing; null and short items are not searched; equal items are all
+    hold nothing; null and empty items are in no text; equal items are all
     reported. Input columns with these names are replaced. A benchmark larger
     than a block takes one pass over the documents for each.
     """
-    flagged = docs.withColumn("benchmark_items", F.lit(None).cast("array<long>"))
+    names = ["benchmark_items", "short_items"]
+    none = F.array().cast("array<long>")
+    flagged = docs.withColumns(dict.fromkeys(names, none))
     for i, block in enumerate(item_blocks(items, block_chars)):
         if i:
             flagged = materialize(flagged, f"{run_folder(spark, 'decontamination')}/pass")
-        before = F.coalesce("benchmark_items", F.array().cast("array<long>"))
-        flagged = flagged.withColumn("benchmark_items", F.concat(before, _found_items(block)) if i else _found_items(block))
-    none = F.array().cast("array<long>")
-    flagged = flagged.withColumn("benchmark_items", F.coalesce("benchmark_items", none))
+        found = flagged.withColumn(FOUND, _found_items(block))
+        flagged = found.withColumns({n: F.concat(n, f"{FOUND}.{n}") if i else F.col(f"{FOUND}.{n}") for n in names}).drop(FOUND)
     return flagged.withColumn("kept", F.size("benchmark_items") == 0)

@@ -9,6 +9,8 @@ expressions; a table is a set of rows, one for each cell that is not empty.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -104,16 +106,21 @@ def with_next_text(docs: DataFrame, parts: int) -> DataFrame:
     """
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     (bounds,) = rows.agg(F.percentile_approx("doc_id", [i / parts for i in range(1, parts)] or [0.5], 10_000)).first()
-    bounds = F.array(*(F.lit(b) for b in sorted(set(bounds or [0]))))
-    ranged = rows.withColumn("range", F.size(F.filter(bounds, lambda b: b < F.coalesce("doc_id", F.lit(-(1 << 63))))))
-    least = F.min(F.struct(F.coalesce("doc_id", F.lit(-(1 << 63))).alias("id"), F.xxhash64("text").alias("hash")))
-    firsts = sorted((r["range"], r["least"]["id"]) for r in ranged.groupBy("range").agg(least.alias("least")).collect())
-    before = F.lit(None).cast("int")
-    for i, (number, first) in enumerate(firsts):
-        last = firsts[i - 1][0]
-        before = F.when((F.col("range") == number) & (F.coalesce("doc_id", F.lit(-(1 << 63))) == first), last).otherwise(before)
+    bounds = sorted(set(bounds or [0]))
+    doc_id = F.coalesce("doc_id", F.lit(-(1 << 63)))
+    # The bounds below an id are counted in whole steps first, and then within one step.
+    step = math.isqrt(len(bounds)) + 1
+    below = [F.lit(values).cast("array<long>") for values in (bounds[step - 1 :: step], bounds)]
+    skipped = F.size(F.filter(below[0], lambda b: b < doc_id)) * step
+    ranged = rows.withColumn("range", skipped).withColumn(
+        "range", F.col("range") + F.size(F.filter(F.slice(below[1], F.col("range") + 1, F.lit(step)), lambda b: b < doc_id))
+    )
+    firsts = sorted(tuple(r) for r in ranged.groupBy("range").agg(F.min(doc_id)).collect())
+    guests = [(number, first, before) for (before, _), (number, first) in zip(firsts[-1:] + firsts, firsts)]
+    guests = F.broadcast(rows.sparkSession.createDataFrame(guests, "first_range int, first_id long, before int"))
+    ranged = ranged.join(guests, (F.col("range") == F.col("first_range")) & (doc_id == F.col("first_id")), "left")
     places = F.filter(
-        F.array(F.struct(F.col("range").alias("part"), F.lit(0).alias("guest")), F.struct(before.alias("part"), F.lit(1).alias("guest"))),
+        F.array(F.struct(F.col("range").alias("part"), F.lit(0).alias("guest")), F.struct(F.col("before").alias("part"), F.lit(1).alias("guest"))),
         lambda p: p.part.isNotNull(),
     )
     order = Window.partitionBy("part").orderBy("guest", "doc_id", "text")

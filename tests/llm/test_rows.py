@@ -150,6 +150,13 @@ def test_versions_of_a_long_line_without_spaces(spark):
     assert all(0.4 < r.near_edited < 0.6 and r.near_next == 0 for r in got) and len(got) == 2
 
 
+def test_versions_with_thousands_of_partitions(spark):
+    texts = [f"text {i} " * 9 for i in range(700)]
+    rows = spark.createDataFrame([(3 * i, t) for i, t in enumerate(texts)] + [(None, "none")], "doc_id long, text string").repartition(3)
+    got = {r.doc_id: r.next_text for r in fingerprints.with_next_text(rows, 5000).collect()}
+    assert got == {3 * i: t for i, t in enumerate([*texts[1:], "none"])} | {None: texts[0]}
+
+
 def test_severity(spark, docs):
     clean, bad = "all is well with the harvest", "you utter blockhead and nitwit"
     labelled = spark.createDataFrame([(i, (bad if i % 4 == 0 else clean) + f" n{i}") for i in range(200)], "doc_id long, text string")
@@ -172,6 +179,35 @@ def test_benchmark_items(spark, docs):
         got = decontamination.flag_benchmark_items(spark, docs, items, block).collect()
         assert sorted((r.doc_id or 0) for r in got if r.benchmark_items == [1]) == [0, 1, 2, 3]
         assert sum(r.kept for r in got) == len(TEXTS) - 4
+        assert {r.doc_id for r in got if r.short_items == [3]} == {7, 8}
+
+
+def plain_distance(item: str, text: str) -> int:
+    """The fewest edits that turn ``item`` into some part of ``text``."""
+    row = [0] * (len(text) + 1)
+    for i, a in enumerate(item, 1):
+        before, row[0] = row[:], i
+        for j, b in enumerate(text, 1):
+            row[j] = min(before[j] + 1, row[j - 1] + 1, before[j - 1] + (a != b))
+    return min(row)
+
+
+def test_items_are_found_like_by_plain_edit_distance():
+    random = np.random.default_rng(6)
+    letters = "abcd "
+    items = [(i, decontamination.normalise("".join(random.choice(list(letters), n)))) for i, n in enumerate((30, 45, 60, 90, 18, 5))]
+    items.append((9, "what is 7 times 8"))
+    search = decontamination.ItemSearch(items)
+    for _ in range(300):
+        _, item = items[random.integers(0, len(items))]
+        changed = list(item)
+        for _ in range(int(random.integers(0, 9))):
+            at = int(random.integers(0, len(changed)))
+            changed[at : at + 1] = random.choice(["", "x", "xy", changed[at]], 1).tolist()
+        text = decontamination.normalise("aa b " * int(random.integers(0, 5)) + "".join(changed) + " cab" * int(random.integers(0, 5)))
+        long = [i for i, t in items if len(t) >= 25 and plain_distance(t, text) <= int(len(t) * decontamination.ERROR_RATE)]
+        assert search.find(text) == long
+        assert search.find_short(text) == [i for i, t in items if len(t) < 25 and f" {t} " in f" {text} "]
 
 
 def test_archives(spark):
