@@ -19,7 +19,7 @@ from math import comb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightlog.llm.wordcodes import slices
@@ -118,9 +118,10 @@ def least_matches(batch: int = BATCH, miss: float = MISS) -> list[int]:
 
 
 def surviving(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Indexes of the pairs of signatures that no batch rules out, and their matches."""
+    """Indexes of the pairs of signatures, or of their first batches, that no batch rules
+    out, and their matches."""
     alive, matches = np.arange(len(left)), np.zeros(len(left), dtype=np.int64)
-    for i, least in enumerate(least_matches()):
+    for i, least in enumerate(least_matches()[: left.shape[1] // BATCH]):
         part = slice(i * BATCH, (i + 1) * BATCH)
         matches = matches + (left[alive, part] == right[alive, part]).sum(axis=1)
         keep = matches >= least
@@ -135,12 +136,12 @@ def similar(a: np.ndarray, b: np.ndarray) -> bool:
 
 
 def _signatures(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), dtype=np.uint32).reshape(-1, HASHES)
+    return np.frombuffer(b"".join(column.to_pylist()), dtype=np.uint32).reshape(len(column), -1)
 
 
 def fingerprints(docs: DataFrame) -> DataFrame:
-    """Per row: ``doc_id``, ``n_shingles``, ``set_key`` (equal for equal sets),
-    ``signature`` and ``bands``."""
+    """Per row: ``doc_id``, ``n_shingles``, ``set_key`` (equal for equal sets) and
+    ``signature``."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -155,28 +156,45 @@ def fingerprints(docs: DataFrame) -> DataFrame:
                         pa.array([len(s) for s in sets], pa.int64()),
                         pa.array(keys, pa.binary()),
                         pa.array([s.tobytes() for s in signed], pa.binary()),
-                        pa.array([band_keys(s) for s in signed], pa.list_(pa.int64())),
                     ],
-                    names=["doc_id", "n_shingles", "set_key", "signature", "bands"],
+                    names=["doc_id", "n_shingles", "set_key", "signature"],
                 )
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        sketch, "doc_id long, n_shingles long, set_key binary, signature binary, bands array<long>"
+        sketch, "doc_id long, n_shingles long, set_key binary, signature binary"
     )
 
 
-def prune_pairs(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
-    """Pairs ``a``, ``b`` that survive the comparison of signatures."""
+def band_entries(signatures: DataFrame) -> DataFrame:
+    """One row for each band of each signature: ``doc_id`` and the bucket's ``key``."""
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [band_keys(s) for s in _signatures(batch.column(1))]
+            ids = np.repeat(batch.column(0).to_numpy(zero_copy_only=False), BANDS)
+            yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(np.concatenate([*found, ids[:0]]), pa.int64())], names=["doc_id", "key"])
+
+    return signatures.select("doc_id", "signature").mapInArrow(keys, "doc_id long, key long")
+
+
+def prune_pairs(pairs: DataFrame, signatures: DataFrame, folder: str) -> DataFrame:
+    """Pairs ``a``, ``b`` that survive the comparison of signatures. The first batch is
+    compared by itself: it rules out most pairs, and whole signatures are only sent
+    for the rest."""
 
     def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            alive, _ = surviving(_signatures(batch.column(2)), _signatures(batch.column(3)))
-            yield batch.select([0, 1]).take(pa.array(alive))
+            if len(batch):
+                alive, _ = surviving(_signatures(batch.column(2)), _signatures(batch.column(3)))
+                yield batch.select([0, 1]).take(pa.array(alive))
+
+    def compared(pairs: DataFrame, part: Column) -> DataFrame:
+        left = signatures.select(F.col("doc_id").alias("a"), part.alias("left"))
+        right = signatures.select(F.col("doc_id").alias("b"), part.alias("right"))
+        return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(prune, "a long, b long")
 
-    left = signatures.select(F.col("doc_id").alias("a"), F.col("signature").alias("left"))
-    right = signatures.select(F.col("doc_id").alias("b"), F.col("signature").alias("right"))
-    joined = pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right")
-    return joined.mapInArrow(prune, "a long, b long")
+    first = materialize(compared(pairs, F.substring("signature", 1, 4 * BATCH)), f"{folder}/first-batch")
+    return compared(first, F.col("signature"))
 
 
 def crowded_links(buckets: DataFrame, signatures: DataFrame, docs: DataFrame, folder: str) -> DataFrame:
@@ -295,14 +313,15 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     # Documents with equal sets are one class; only its smallest document is compared with others.
     classes = materialize(usable.groupBy("n_shingles", "set_key").agg(F.min("doc_id").alias("first")), f"{folder}/classes")
     firsts = classes.select(F.col("first").alias("doc_id"))
-    signatures = usable.join(firsts, "doc_id", "left_semi").select("doc_id", "signature", "bands").dropDuplicates(["doc_id"])
+    signatures = usable.join(firsts, "doc_id", "left_semi").select("doc_id", "signature").dropDuplicates(["doc_id"])
     signatures = materialize(signatures, f"{folder}/signatures")
 
-    entries = signatures.select("doc_id", F.explode("bands").alias("key"))
+    entries = band_entries(signatures)
     hubs = entries.groupBy("key").agg(F.min("doc_id").alias("hub"), F.count(F.lit(1)).alias("members")).where("members > 1")
+    hubs = materialize(hubs, f"{folder}/hubs")  # few keys recur: Spark then knows the table's size before it joins
     buckets = materialize(entries.join(hubs, "key"), f"{folder}/buckets")
     stars = buckets.where("doc_id <> hub").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()
-    stars = materialize(prune_pairs(stars, signatures), f"{folder}/stars")
+    stars = materialize(prune_pairs(stars, signatures, folder), f"{folder}/stars")
 
     ends = stars.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = materialize(full_sets(docs, ends), f"{folder}/sets")
