@@ -160,11 +160,12 @@ def pack_best_fit(
     numbered = (
         dealt.groupBy("length", "packing_group")
         .agg(F.count("*").alias("n"))
-        .select("length", "packing_group", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier"))
+        # New names: Spark mixes up the columns of two cogrouped tables that come from the same one.
+        .select(F.col("length").alias("of_length"), F.col("packing_group").alias("in_group"), F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier"))
     )
 
     def place(part: pd.DataFrame, earlier: pd.DataFrame) -> pd.DataFrame:
-        first = dict(zip(earlier["length"], earlier["earlier"]))
+        first = dict(zip(earlier["of_length"], earlier["earlier"]))
         sequences, offsets = np.zeros(len(part), np.int64), np.zeros(len(part), np.int64)
         for length, rows in part.groupby("length").indices.items():
             sequences[rows], offsets[rows] = plan.find(length, first[length] + np.arange(len(rows)))
@@ -172,5 +173,5 @@ def pack_best_fit(
         part["piece"] = part["start"] // capacity
         return part[[c.split()[0] for c in PLACED.split(", ")]]
 
-    return dealt.groupBy("packing_group").cogroup(numbered.groupBy("packing_group")).applyInPandas(place, PLACED)
+    return dealt.groupBy("packing_group").cogroup(numbered.groupBy("in_group")).applyInPandas(place, PLACED)
 

@@ -96,8 +96,8 @@ def divergence(p: np.ndarray, q: np.ndarray) -> np.ndarray:
 def compare_shard(counts: pa.Table, groups: pa.Table) -> pa.Table:
     """One shard's share of the divergence of all pairs of its language's sources,
     and its most telling terms of each source."""
-    groups = groups.sort_by("source")
-    lang, names = groups["lang"][0], groups["source"].combine_chunks()
+    groups = groups.sort_by("from_source")
+    lang, names = groups["in_lang"][0], groups["from_source"].combine_chunks()
     occurrences, kept_terms = groups["occurrences"].to_numpy(), groups["kept_terms"][0].as_py()
     codes = counts["term"].combine_chunks().dictionary_encode()
     column, row = codes.indices.to_numpy(), pc.index_in(counts["source"], names).to_numpy()
@@ -142,14 +142,16 @@ def audit_sources(spark: SparkSession, docs: DataFrame) -> DataFrame:
     sharded = partial.withColumn("shard", F.pmod(F.xxhash64("term"), F.lit(shards)))
     merged = sharded.groupBy("lang", "shard").applyInArrow(merge_shard, "lang string, shard long, source string, term string, n long, docs long")
     merged = materialize(merged, f"{folder}/merged")
-    counts, by_lang = merged.where("term != ''"), Window.partitionBy("lang")
+    counts, by_lang = merged.where("term != ''"), Window.partitionBy("in_lang")
     groups = (
-        merged.groupBy("lang", "source")
+        # New columns: Spark mixes up those of two cogrouped tables that come from the same one.
+        merged.select(F.col("lang").alias("in_lang"), F.col("source").alias("from_source"), "term", "n", "docs")
+        .groupBy("in_lang", "from_source")
         .agg(F.sum(F.when(F.col("term") != "", F.col("n")).otherwise(0)).alias("occurrences"), F.sum("docs").alias("kept_terms"))
         .withColumn("kept_terms", F.sum("kept_terms").over(by_lang))
-        .withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))))
+        .withColumn("in_shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))))
     )
-    shares = counts.groupBy("lang", "shard").cogroup(groups.groupBy("lang", "shard")).applyInArrow(
+    shares = counts.groupBy("lang", "shard").cogroup(groups.groupBy("in_lang", "in_shard")).applyInArrow(
         compare_shard, "lang string, source string, part string, item string, value long"
     )
     shares = materialize(shares, f"{folder}/shares")

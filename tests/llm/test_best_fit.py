@@ -56,7 +56,9 @@ def test_every_token_is_packed_once(spark):
     texts = {1: None, 2: "", 3: "a b <|endoftext|> c's É", 4: "word " * 5000, 5: "b" * 300, 6: "one two", 7: "x " * 2047, 8: "x " * 2048}
     rows = [(i, t, 1) for i, t in texts.items()] + [(6, texts[6], 2)] * 3  # repeated rows, and a column with a clashing name
     docs = spark.createDataFrame(rows, "doc_id long, text string, length int").repartition(3)
-    got = best_fit.pack_best_fit(spark, docs, path, group_pieces=4).collect()
+    packed = best_fit.pack_best_fit(spark, docs, path, group_pieces=4)
+    got = packed.collect()
+    assert packed.count() == packed.select("doc_id").count() == len(got)
     sequences: dict[int, list[tuple[int, int]]] = {}
     for doc_id, text in texts.items():
         ids = np.array([*tokenizer(path).encode(text or "", add_special_tokens=False).ids, best_fit.END_ID], "<u4")
