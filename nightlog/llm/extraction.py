@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import html
 import re
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -202,9 +203,19 @@ def windows(host: int, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return hashes.view(np.int64), least.view(np.int64)
 
 
+def pack_texts(texts: list[str]) -> bytes:
+    """The texts of a page's blocks, compressed: they are stored and shuffled once."""
+    return zlib.compress("\n".join(texts).encode())
+
+
+def unpack_texts(packed: bytes, blocks: int) -> list[str]:
+    """The texts packed by ``pack_texts``; line breaks only stand between blocks."""
+    return zlib.decompress(packed).decode().split("\n") if blocks else []
+
+
 def _parsed(pages: DataFrame) -> DataFrame:
-    """The blocks of every page as ``kinds`` and ``texts``, with a number for the
-    ``row`` and one for the ``host``."""
+    """The blocks of every page as ``kinds`` and packed ``texts``, with a number for
+    the ``row`` and one for the ``host``."""
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -212,12 +223,12 @@ def _parsed(pages: DataFrame) -> DataFrame:
             for a, b in slices(htmls):
                 blocks = [page_blocks(h) for h in htmls[a:b]]
                 kinds = pa.array([[kind for kind, _ in page] for page in blocks], pa.list_(pa.int32()))
-                texts = pa.array([[text for _, text in page] for page in blocks], pa.list_(pa.string()))
+                texts = pa.array([pack_texts([text for _, text in page]) for page in blocks], pa.binary())
                 yield pa.record_batch([*(batch.column(i)[a:b] for i in range(4)), kinds, texts], names=["row", "page_id", "url", "host", "kinds", "texts"])
 
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[a-zA-Z][\w+.-]*://([^/?#]*)", 1), F.lit("")))
     rows = pages.select(F.monotonically_increasing_id().alias("row"), F.col("page_id").cast("long"), "url", F.xxhash64(host).alias("host"), "html")
-    return rows.mapInArrow(parse, "row long, page_id long, url string, host long, kinds array<int>, texts array<string>")
+    return rows.mapInArrow(parse, "row long, page_id long, url string, host long, kinds array<int>, texts binary")
 
 
 def _recurring_filter(parsed: DataFrame) -> np.ndarray:
@@ -225,10 +236,10 @@ def _recurring_filter(parsed: DataFrame) -> np.ndarray:
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [np.unique(windows(host, texts)[1]) for host, texts in zip(*(c.to_pylist() for c in batch.columns))]
+            found = [np.unique(windows(host, unpack_texts(texts, blocks))[1]) for host, blocks, texts in zip(*(c.to_pylist() for c in batch.columns))]
             yield pa.record_batch([pa.array(np.concatenate(found))], names=["least"])
 
-    counted = parsed.select("host", "texts").mapInArrow(hashes, "least long").groupBy("least").agg(F.count(F.lit(1)).alias("pages"))
+    counted = parsed.select("host", F.size("kinds"), "texts").mapInArrow(hashes, "least long").groupBy("least").agg(F.count(F.lit(1)).alias("pages"))
     place = F.col("least").bitwiseAND(FILTER_BITS - 1) + 1  # Spark numbers bits from 1
     bits = counted.where("pages > 1").groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
     out = np.zeros(FILTER_BITS // 8, dtype=np.uint8)
@@ -250,6 +261,7 @@ def repeated_runs(parsed: DataFrame, folder: str) -> DataFrame:
         for batch in batches:
             found = []
             for row, host, kinds, texts in zip(*(c.to_pylist() for c in batch.columns)):
+                texts = unpack_texts(texts, len(kinds))
                 keys, least = windows(host, texts)
                 place = least & (FILTER_BITS - 1)
                 hits = np.flatnonzero(recurring[place >> 3] >> (place & 7).astype(np.uint8) & 1)
@@ -286,9 +298,10 @@ def _covered(keys: np.ndarray, wanted: list[int] | None, tokens: int) -> np.ndar
     return np.cumsum(edges[:-1]) > 0
 
 
-def main_text(host: int, kinds: list[int], texts: list[str], repeated: list[int] | None, common: list[int] | None) -> tuple[str, int]:
+def main_text(host: int, kinds: list[int], packed: bytes, repeated: list[int] | None, common: list[int] | None) -> tuple[str, int]:
     """The main text of a page, and the number of its tokens that recur in long runs
     on other pages."""
+    texts = unpack_texts(packed, len(kinds))
     keys = windows(host, texts)[0] if repeated else np.zeros(0, dtype=np.int64)
     lengths = [t.count(" ") + 1 for t in texts]
     recurs, hidden = (_covered(keys, wanted, sum(lengths)) for wanted in (repeated, common))
