@@ -14,7 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from nightlog.sinks.files import materialize
+from nightlog.sinks.files import file_system, list_partition_dirs, materialize
 from nightlog.sources.tables import run_folder
 
 #: Virtual slots; fixed for the life of a corpus, well above any number of shards.
@@ -71,6 +71,18 @@ def store_slot_map(spark: SparkSession, slot_map: Mapping[int, int], path: str,
     return spark.read.schema("virtual_slot int, shard int").parquet(target)
 
 
+def newest_slot_map(spark: SparkSession, path: str) -> tuple[int, dict[int, int]]:
+    """The number of the last version under ``path`` (0 if there is none) and the newest
+    complete map. A version whose writing was cut short is passed over."""
+    fs, Path = file_system(spark, path)
+    found = list_partition_dirs(spark, path, "version") if fs.exists(Path(path)) else []
+    versions = sorted((int(version), folder) for version, folder in found)
+    for _, folder in reversed(versions):
+        if fs.exists(Path(f"{folder}/_SUCCESS")):
+            return versions[-1][0], dict(map(tuple, spark.read.schema("virtual_slot int, shard int").parquet(folder).collect()))
+    return versions[-1][0] if versions else 0, {}
+
+
 def slot_sizes(records: DataFrame) -> dict[int, int]:
     """Bytes per virtual slot: at most one entry per slot reaches the driver."""
     return {r[0]: r[1] for r in records.groupBy("virtual_slot").agg(F.sum("size")).collect()}
@@ -96,15 +108,21 @@ def place_records(records: DataFrame, slot_map: DataFrame) -> DataFrame:
     )
 
 
-def shard_documents(spark: SparkSession, docs: DataFrame, shards: int = 40, slots: int = SLOTS) -> DataFrame:
+def shard_documents(spark: SparkSession, docs: DataFrame, shards: int = 40, slots: int = SLOTS, map_path: str | None = None) -> DataFrame:
     """Put every row of ``docs`` (``doc_id``, ``text``) into one of ``shards``
     shards of nearly equal bytes.
 
+    The map of slots to shards is stored under ``map_path``, by default in a new folder.
+    A map that is already there is edited for the present sizes and number of shards,
+    moving few slots, and stored as the next version.
+
     Null texts count as empty; equal rows keep one place each; other columns are
     ignored; an empty table gives an empty result. Both broadcast tables have at
     most one row per virtual slot.
     """
     folder = run_folder(spark, "sharding")
     records = materialize(slot_records(docs, slots), f"{folder}/records")
-    slot_map = store_slot_map(spark, edit_slot_map(slot_sizes(records), shards), f"{folder}/slot_map", 1)
-    return place_records(records, slot_map)
+    map_path = map_path or f"{folder}/slot_map"
+    version, current = newest_slot_map(spark, map_path)
+    slot_map = edit_slot_map(slot_sizes(records), shards, current)
+    return place_records(records, store_slot_map(spark, slot_map, map_path, version + 1))

@@ -336,3 +336,15 @@ def test_empty_tables(spark, docs):
         decontamination.flag_benchmark_items(spark, none, none.selectExpr("doc_id AS item_id", "text")),
     ):
         assert result.collect() == []
+
+
+def test_a_stored_slot_map_grows_by_one_shard(spark, tmp_path):
+    path = str(tmp_path / "slot_map")
+    docs = spark.range(3000).selectExpr("id AS doc_id", "repeat('x', cast(id % 50 AS int)) AS text")
+    before = {r.doc_id: r.shard for r in sharding.shard_documents(spark, docs, 5, map_path=path).collect()}
+    (tmp_path / "slot_map" / "version=2").mkdir()  # as a stopped run leaves it
+    after = {r.doc_id: r for r in sharding.shard_documents(spark, docs, 6, map_path=path).collect()}
+    version, stored = sharding.newest_slot_map(spark, path)
+    assert version == 3 and set(stored.values()) == {r.shard for r in after.values()} == set(range(6))
+    moved = sum(r.size for i, r in after.items() if before[i] != r.shard)
+    assert moved < 1.1 * sum(r.size for r in after.values()) / 6  # hardly more than the new shard's part
