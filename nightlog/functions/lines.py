@@ -1,5 +1,7 @@
 """Operations on raw delimited lines: delimiter repair and positional split."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -37,3 +39,40 @@ def positional(line: Column, width: int, prefix: str, empty_as_null: bool = Fals
             piece = F.nullif(piece, F.lit(""))
         cols.append(piece.alias(f"{prefix}{i}"))
     return cols
+
+
+QUOTED_FIELD = re.compile(r'"((?:[^"]|"")*+)"(?=,|\Z)')
+FIELD_MARKS = re.compile(r"[(),]")
+
+
+def split_export_line(line: str) -> list[str] | None:
+    """Fields of an export line, in which quoted fields and parentheses may hold
+    commas; None if a quote or a parenthesis stays open.
+
+    Only a field that starts with a quote is quoted. Parentheses nest to any depth,
+    which is more than a regular expression can follow.
+    """
+    fields, at = [], 0
+    while True:
+        if line.startswith('"', at):
+            quoted = QUOTED_FIELD.match(line, at)
+            if quoted is None:
+                return None
+            fields.append(quoted[1].replace('""', '"'))
+            at = quoted.end()
+        else:
+            start, at, depth = at, len(line), 0
+            for mark in FIELD_MARKS.finditer(line, start):
+                if mark[0] == "(":
+                    depth += 1
+                elif mark[0] == ")":
+                    depth = max(depth - 1, 0)
+                elif depth == 0:
+                    at = mark.start()
+                    break
+            if depth:
+                return None
+            fields.append(line[start:at])
+        if at == len(line):
+            return fields
+        at += 1

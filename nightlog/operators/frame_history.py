@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from nightlog.functions.numeric import decimal_double
 from nightlog.functions.times import timestamp_ntz_flexible, utc_instant_flexible
 from nightlog.operators.log_summaries import current_records
 from nightlog.operators.science import is_science
@@ -123,3 +124,44 @@ def match_calibrations(log: DataFrame) -> DataFrame:
     return nearest.withColumn("_chosen", chosen).select(
         "dataset_id", "calib_type", F.col("_chosen.dataset_id").alias("calib_id"), (F.abs(F.col("_chosen.us") - F.col("us")) / 1e6).alias("gap_seconds")
     )
+
+
+def night_time_use(log: DataFrame) -> DataFrame:
+    """Per instrument and night (noon to noon UTC): frames, seconds from the first start
+    to the last end (``span_s``), seconds with an open shutter (``open_s``, overlaps
+    counted once), the longest pause and the frames that overlap others.
+
+    A frame belongs to the night in which it starts. Frames without an instrument, a
+    readable time or a usable exposure time are left out.
+    """
+    text = F.col("obs_timestamp")
+    start = F.unix_micros(utc_instant_flexible(text)).cast("double")
+    frames = (
+        current_records(log)
+        .select(
+            "instrument",
+            F.to_date(timestamp_ntz_flexible(text) - F.expr("INTERVAL 12 HOURS")).alias("night"),
+            "dataset_id",
+            start.alias("start"),
+            (start + F.round(decimal_double(F.col("exposition_time")) * 1e6)).alias("end"),
+        )
+        .where("instrument IS NOT NULL AND end >= start")
+    )
+    night = Window.partitionBy("instrument", "night").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = F.max("end").over(night.orderBy("start", "end", "dataset_id"))
+    # Frames of no length overlap nothing, so the next start is that of a longer one.
+    later = F.last(F.when(F.col("end") > F.col("start"), F.col("start")), ignorenulls=True)
+    later = later.over(night.orderBy(F.desc("start"), F.desc("end"), F.desc("dataset_id")))
+    placed = frames.select("*", F.coalesce(earlier, "start").alias("earlier"), later.alias("later"))
+    overlaps = (F.col("end") > F.col("start")) & ((F.col("earlier") > F.col("start")) | (F.col("later") < F.col("end")))
+
+    def seconds(micros):
+        return F.round(micros / 1e6, 4)
+
+    return placed.groupBy("instrument", "night").agg(
+        F.count(F.lit(1)).alias("frames"),
+        seconds(F.max("end") - F.min("start")).alias("span_s"),
+        seconds(F.sum(F.greatest(F.lit(0.0), F.col("end") - F.greatest("start", "earlier")))).alias("open_s"),
+        seconds(F.max(F.greatest(F.lit(0.0), F.col("start") - F.col("earlier")))).alias("longest_pause_s"),
+        F.count_if(overlaps).alias("overlapping"),
+    )

@@ -4,10 +4,12 @@ the reports aggregate."""
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
-from nightlog.functions.lines import piece_count, positional, repair_delimiters
+from nightlog.functions.lines import piece_count, positional, repair_delimiters, split_export_line
 from nightlog.schemas import LOG_FIELDS, STAGING_PREFIX, STAGING_WIDTH
 
 
@@ -129,3 +131,27 @@ def staged_to_log(staged: DataFrame, prefix: str = STAGING_PREFIX, keys=("shard"
     return staged.select(
         *keys, *[F.nullif(F.col(f"{prefix}{i}"), F.lit("")).alias(name) for i, name in enumerate(LOG_FIELDS)]
     )
+
+
+@F.pandas_udf(ArrayType(StringType()))
+def _export_fields(lines: pd.Series) -> pd.Series:
+    return lines.map(split_export_line, na_action="ignore")
+
+
+def recover_records(lines: DataFrame) -> DataFrame:
+    """Every line with the 32 log fields it holds, or the ``problem`` that keeps it from
+    being a record: ``blank``, ``unclosed`` (a quote or parenthesis) or ``width`` (not 32
+    fields and a trailing comma). Empty fields are null; one carriage return at the end
+    is not part of the line."""
+    fields = _export_fields(F.regexp_replace("value", r"\r\z", ""))
+    split = lines.select("shard", "line_no", "value", fields.alias("_fields"))
+    whole = (F.size("_fields") == len(LOG_FIELDS) + 1) & (F.get("_fields", F.lit(len(LOG_FIELDS))) == "")
+    problem = F.when(F.col("value").isin("", "\r"), "blank").when(F.col("_fields").isNull(), "unclosed").when(~whole, "width")
+    found = split.withColumn("problem", problem)
+    return found.select(
+        "shard",
+        "line_no",
+        "value",
+        "problem",
+        *(F.when(F.col("problem").isNull(), F.nullif(F.get("_fields", F.lit(i)), F.lit(""))).alias(c) for i, c in enumerate(LOG_FIELDS)),
+    )

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from nightlog.functions.numeric import strip_blanks
 from nightlog.functions.text import normalized_words, select_field, tokens
 
 # A data line of a quoted script: "N" "SPEAKER" "dialogue". The speaker runs to
@@ -130,3 +131,45 @@ def search_index(lines: DataFrame) -> DataFrame:
     return found.groupBy("word", "script_id").agg(
         F.count(F.lit(1)).alias("count"), F.sort_array(F.collect_set("line_no")).alias("line_nos")
     )
+
+
+def phrases(dialogue: DataFrame) -> DataFrame:
+    """Ordered pairs of neighbouring normalized words within a line of ``dialog``, with
+    the number of their occurrences."""
+    spoken = dialogue.select(normalized_words(F.col("dialog")).alias("words")).where(F.size("words") > 1)
+    pairs = F.transform(F.slice("words", 2, F.size("words")), lambda word, i: F.struct(F.get("words", i).alias("first"), word.alias("second")))
+    return spoken.select(F.inline(pairs)).groupBy("first", "second").agg(F.count(F.lit(1)).alias("count"))
+
+
+def expected_by_chance(pairs: DataFrame) -> DataFrame:
+    """``pairs`` with the count that they would have if words stood together by chance
+    (``expected``)."""
+    total = pairs.agg(F.sum("count")).first()[0]
+    firsts = pairs.groupBy("first").agg(F.sum("count").cast("double").alias("_first"))
+    seconds = pairs.groupBy("second").agg(F.sum("count").cast("double").alias("_second"))
+    chance = F.col("_first") * F.col("_second") / F.lit(total)
+    return pairs.join(firsts, "first").join(seconds, "second").select("first", "second", "count", chance.alias("expected"))
+
+
+def is_header() -> Column:
+    """A header line that was loaded as a row of dialogue."""
+    named = F.lower(strip_blanks(F.col("character"))) == "character"
+    return F.coalesce(F.col("line").isNull() & (F.col("dialog") == "dialog") & named, F.lit(False))
+
+
+def speaker_spellings(dialogue: DataFrame) -> DataFrame:
+    """``spelling`` and ``unified`` for every speaker's name that is to be replaced.
+    Names that differ only in case and in blanks at their ends are one speaker, who gets
+    the most frequent of them without these blanks, or the least of several."""
+    name = strip_blanks(F.col("character"))
+    names = dialogue.where("character IS NOT NULL").groupBy("character").agg(F.count(F.lit(1)).alias("n"))
+    names = names.select("character", "n", name.alias("name"), F.lower(name).alias("speaker"))
+    counted = names.groupBy("speaker", "name").agg(F.sum("n").alias("n"))
+    chosen = counted.groupBy("speaker").agg(F.min(F.struct((-F.col("n")).alias("n"), "name")).getField("name").alias("unified"))
+    return names.join(chosen, "speaker").where("character <> unified").select(F.col("character").alias("spelling"), "unified")
+
+
+def unify_speakers(dialogue: DataFrame, spellings: DataFrame) -> DataFrame:
+    """``dialogue`` with the names of ``spellings`` replaced, without repeated rows."""
+    named = dialogue.join(spellings, F.col("character") == F.col("spelling"), "left")
+    return named.withColumn("character", F.coalesce("unified", "character")).select(*dialogue.columns).distinct()

@@ -18,6 +18,9 @@ from nightlog.operators.crossmatch import crossmatch
 from nightlog.operators.learning import impute_obs_nature, sky_regions
 from nightlog.operators.pointing import pointing_groups as groups
 from nightlog.operators.pointing import pointing_summary as summary
+from nightlog.operators.programs import program_catalogue as catalogue_of
+from nightlog.operators.programs import program_overlaps as overlaps_of
+from nightlog.operators.programs import PROGRAM_FIELDS, program_exceptions, rebuild_records
 from nightlog.operators.science import is_science
 from nightlog.operators.upsert import upsert_shards
 from nightlog.sinks.files import materialize
@@ -219,23 +222,62 @@ def calibration_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     return frame_history.match_calibrations(_log(spark, data_dir))
 
 
+def _science_positions(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """``dataset_id``, ``columns`` and the position of science frames with usable angles."""
+    ra, dec = right_ascension_degrees(F.col("right_ascension")), declination_degrees(F.col("declination"))
+    frames = ops.current_records(_log(spark, data_dir)).where(is_science())
+    return frames.select("dataset_id", *columns, ra.alias("ra"), dec.alias("dec")).where("ra IS NOT NULL AND dec IS NOT NULL")
+
+
 def target_crossmatch(spark: SparkSession, data_dir: str, catalogue: DataFrame | None = None) -> DataFrame:
     """Science frames within an arcminute of each target of ``catalogue`` (``target``,
     ``ra``, ``dec`` in degrees). By default the targets are the log's own, each at
     the position of its frame with the least id."""
-    frames = (
-        ops.current_records(_log(spark, data_dir))
-        .where(is_science())
-        .select(
-            "dataset_id",
-            "obs_name",
-            right_ascension_degrees(F.col("right_ascension")).alias("ra"),
-            declination_degrees(F.col("declination")).alias("dec"),
-        )
-        .where("ra IS NOT NULL AND dec IS NOT NULL")
-    )
+    frames = _science_positions(spark, data_dir, "obs_name")
     frames = materialize(frames, f"{run_folder(spark, 'target_crossmatch')}/frames")
     if catalogue is None:
         first = F.min_by(F.struct("ra", "dec"), "dataset_id").alias("first")
         catalogue = frames.where("obs_name IS NOT NULL").groupBy(F.col("obs_name").alias("target")).agg(first).select("target", "first.*")
     return crossmatch(catalogue, frames)
+
+
+def night_time_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open-shutter time, longest pause and overlapping frames per instrument and night."""
+    return frame_history.night_time_use(_log(spark, data_dir))
+
+
+def store_by_program(spark: SparkSession, log: DataFrame, folder: str) -> DataFrame:
+    """Store the current record of every frame without the texts that its program repeats.
+    Writes under ``folder``:
+
+    * ``catalogue``: one row per program, which is returned
+    * ``frames``: the records without the fields that describe the program
+    * ``exceptions``: these fields for frames that differ from the catalogue
+
+    Stops if the records rebuilt from the three differ from the log's.
+    """
+    records = materialize(ops.current_records(log), f"{folder}/records")
+    catalogue = materialize(catalogue_of(records), f"{folder}/catalogue")
+    frames = materialize(records.drop(*PROGRAM_FIELDS), f"{folder}/frames")
+    exceptions = materialize(program_exceptions(records, catalogue), f"{folder}/exceptions")
+
+    def digests(rows: DataFrame) -> DataFrame:
+        # JSON leaves null fields out, which keeps them apart from empty text.
+        return rows.select("dataset_id", F.sha2(F.to_json(F.struct(*records.columns)), 256).alias("digest"))
+
+    rebuilt = rebuild_records(frames, catalogue, exceptions)
+    changed = digests(records).join(digests(rebuilt), ["dataset_id", "digest"], "left_anti").count()
+    if changed:
+        raise RuntimeError(f"{changed} records cannot be rebuilt from {folder}")
+    return catalogue
+
+
+def program_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalogue of observing programs, stored beside a slim frame table."""
+    return store_by_program(spark, _log(spark, data_dir), run_folder(spark, "programs"))
+
+
+def program_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Programs that observed the same spot of sky with the same instrument and filter."""
+    frames = _science_positions(spark, data_dir, "program_id", "instrument", "filter").where("program_id IS NOT NULL")
+    return overlaps_of(frames, run_folder(spark, "program_overlaps"))

@@ -237,3 +237,43 @@ TARGET_CROSSMATCH = f"""WITH f AS (
   FROM t JOIN v ON abs(p.z - z) < 0.0003 AND abs(p.x - x) < 0.0003 AND abs(p.y - y) < 0.0003
 )
 SELECT target, dataset_id, round(apart, 3) AS separation_arcsec FROM d WHERE apart <= 60"""
+
+NIGHT_TIME_USE = f"""WITH t AS (
+  SELECT instrument, dataset_id, {_FLEX_TS} AS t, {_num('exposition_time')} AS x FROM ({DEDUPE_OBSERVATIONS}) WHERE instrument IS NOT NULL
+), f AS (
+  SELECT instrument, dataset_id, CAST(t - INTERVAL 12 HOUR AS DATE) AS night, epoch_us(t) AS s, epoch_us(t) + round(x * 1e6) AS e
+  FROM t WHERE t IS NOT NULL AND x >= 0
+), o AS (
+  SELECT *, coalesce(max(e) OVER (PARTITION BY instrument, night ORDER BY s, e, dataset_id
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), s) AS before FROM f
+), p AS (
+  SELECT DISTINCT a.dataset_id AS overlapping FROM f a JOIN f b ON a.instrument = b.instrument AND a.night = b.night
+    AND a.dataset_id <> b.dataset_id AND greatest(a.s, b.s) < least(a.e, b.e)
+)
+SELECT instrument, night, count(*) AS frames, round((max(e) - min(s)) / 1e6, 4) AS span_s,
+  round(sum(greatest(0, e - greatest(s, before))) / 1e6, 4) AS open_s,
+  round(max(greatest(0, s - before)) / 1e6, 4) AS longest_pause_s, count(overlapping) AS overlapping
+FROM o LEFT JOIN p ON dataset_id = overlapping GROUP BY instrument, night"""
+
+_PROGRAM_FIELDS = ["title", "investigators", "program_type", "obs_mode"]
+PROGRAM_CATALOGUE = f"""WITH f AS (SELECT * FROM ({DEDUPE_OBSERVATIONS}) WHERE program_id IS NOT NULL),
+{", ".join(f"""_{c} AS (
+  SELECT program_id, first({c} ORDER BY n DESC, {c}) AS {c}, count(*) AS versions
+  FROM (SELECT program_id, {c}, count(*) AS n FROM f WHERE {c} IS NOT NULL GROUP BY ALL) GROUP BY program_id
+)""" for c in _PROGRAM_FIELDS)}
+SELECT program_id, count(*) AS frames, {", ".join(f"any_value(_{c}.{c}) AS {c}" for c in _PROGRAM_FIELDS)},
+  list_filter([{", ".join(f"CASE WHEN any_value(_{c}.versions) > 1 THEN '{c}' END" for c in _PROGRAM_FIELDS)}], lambda x: x IS NOT NULL) AS disputed
+FROM f {" ".join(f"LEFT JOIN _{c} USING (program_id)" for c in _PROGRAM_FIELDS)} GROUP BY program_id"""
+
+PROGRAM_OVERLAPS = f"""WITH f AS (
+  SELECT dataset_id, program_id, instrument, filter, {_ra_standard('right_ascension')} AS ra, {_dec_standard('declination')} AS dec
+  FROM ({DEDUPE_OBSERVATIONS}) WHERE {_SCIENCE} AND program_id IS NOT NULL
+), v AS (
+  SELECT *, cos(radians(dec)) * cos(radians(ra)) AS x, cos(radians(dec)) * sin(radians(ra)) AS y, sin(radians(dec)) AS z
+  FROM f WHERE ra IS NOT NULL AND dec IS NOT NULL
+)
+SELECT a.program_id AS program_a, b.program_id AS program_b, a.instrument, a.filter,
+  count(DISTINCT a.dataset_id) AS frames_a, count(DISTINCT b.dataset_id) AS frames_b
+FROM v a JOIN v b ON a.program_id < b.program_id AND a.instrument IS NOT DISTINCT FROM b.instrument AND a.filter IS NOT DISTINCT FROM b.filter
+  AND sqrt((a.x - b.x) ** 2 + (a.y - b.y) ** 2 + (a.z - b.z) ** 2) <= 2 * sin(radians(0.5 / 60))
+GROUP BY a.program_id, b.program_id, a.instrument, a.filter"""

@@ -11,7 +11,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 from nightlog.operators import staging as ops
 from nightlog.operators.log_summaries import type_observations
 from nightlog.plans.text import using_database
-from nightlog.schemas import STAGING_PREFIX, staging_schema
+from nightlog.schemas import LOG_FIELDS, STAGING_PREFIX, staging_schema
+from nightlog.sinks.files import materialize
 from nightlog.sources.catalog import append, create_table
 from nightlog.sources.tables import read_table, run_folder, work_root
 
@@ -108,3 +109,28 @@ def import_unknown_csv(
         create_table(spark, name, staged.schema, location, IMPORT_COMMENT, replace=True)
         append(staged, name)
         return ops.describe_columns(spark.table(name), staged.columns)
+
+
+def recover_log(spark: SparkSession, lines: DataFrame, folder: str) -> DataFrame:
+    """Recover the records of raw export ``lines`` (``shard``, ``line_no``, ``value``)
+    and write under ``folder``:
+
+    * ``shards``: whole records as quoted CSV, one folder per shard
+    * ``quarantine``: the text of the other lines, with their problem
+    * ``problems``: the number of lines per problem, null for whole ones
+
+    Returns one row per line, with its problem or its 32 fields.
+    """
+    found = materialize(ops.recover_records(lines), f"{folder}/lines")
+    whole = found.where("problem IS NULL").select("shard", *LOG_FIELDS)
+    whole.write.partitionBy("shard").options(
+        quoteAll=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    ).csv(f"{folder}/shards")
+    found.where("problem IS NOT NULL").select("shard", "line_no", "value", "problem").write.parquet(f"{folder}/quarantine")
+    found.groupBy("problem").agg(F.count(F.lit(1)).alias("lines")).write.parquet(f"{folder}/problems")
+    return found.select("shard", "line_no", "problem", *LOG_FIELDS)
+
+
+def raw_log_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The true records of the raw export lines; broken lines are put in quarantine."""
+    return recover_log(spark, _lines(spark, data_dir), run_folder(spark, "recovered_log"))

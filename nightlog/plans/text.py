@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from nightlog.operators import text as ops
 from nightlog.schemas import SCRIPT_DIALOG_SCHEMA
-from nightlog.sinks.files import file_system, list_partition_dirs
+from nightlog.sinks.files import file_system, list_partition_dirs, materialize
 from nightlog.sources.catalog import append, create_table, ensure_database, table_names
 from nightlog.sources.files import read_lines
 from nightlog.sources.tables import read_table, run_folder, work_root
@@ -220,3 +220,34 @@ def analyse_text_files(spark: SparkSession, paths: str | list[str], output: str,
         for dataset in ("words", "fields", "speakers")
     ]
     return written[0].unionByName(written[1]).unionByName(written[2])
+
+
+def script_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Neighbouring words of the scripts' dialogue, how often they stand together and how
+    often they would by chance."""
+    pairs = ops.phrases(ops.parse_script_lines(_lines(spark, data_dir)))
+    return ops.expected_by_chance(materialize(pairs, f"{run_folder(spark, 'phrases')}/pairs"))
+
+
+def clean_dialogue(spark: SparkSession, dialogue: DataFrame, folder: str) -> DataFrame:
+    """Clean a loaded dialogue table (``script_id``, ``line``, ``character``, ``dialog``) of
+    header rows, repeated loads and variant spellings of speakers. Writes under ``folder``:
+
+    * ``dialogue``: the cleaned table, which is returned
+    * ``spellings``: every replaced spelling and what replaced it
+    * ``dropped``: per script the rows dropped as ``headers`` and as ``copies``
+    """
+    once = materialize(dialogue.where(~ops.is_header()).distinct(), f"{folder}/distinct")
+    spellings = materialize(ops.speaker_spellings(once), f"{folder}/spellings")
+    cleaned = materialize(ops.unify_speakers(once, spellings), f"{folder}/dialogue")
+    rows = dialogue.groupBy("script_id").agg(F.count(F.lit(1)).alias("rows"), F.count_if(ops.is_header()).alias("headers"))
+    left = cleaned.groupBy(F.col("script_id").alias("_script")).agg(F.count(F.lit(1)).alias("left"))
+    dropped = rows.join(left, F.col("script_id").eqNullSafe(F.col("_script")), "left")
+    copies = F.col("rows") - F.col("headers") - F.coalesce("left", F.lit(0))
+    dropped.select("script_id", "headers", copies.alias("copies")).write.parquet(f"{folder}/dropped")
+    return cleaned
+
+
+def dialog_table_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loaded dialogue table without header rows, double loads and variant names."""
+    return clean_dialogue(spark, read_table(spark, data_dir, "dialogs"), run_folder(spark, "clean_dialogue"))

@@ -86,3 +86,23 @@ FROM o WHERE speaker <> answered_by GROUP BY ALL"""
 SCRIPT_SEARCH_INDEX = f"""SELECT word, script_id, count(*) AS count, list_sort(list(DISTINCT line_no)) AS line_nos FROM (
   SELECT {_normalized('tok')} AS word, script_id, line_no FROM (SELECT {_TOKENS} AS tok, script_id, line_no FROM script_lines)
 ) WHERE word <> '' GROUP BY word, script_id"""
+
+SCRIPT_PHRASES = f"""WITH d AS (
+  SELECT row_number() OVER () AS id, regexp_extract_all(dialog, '[^ \\t\\n\\r\\f]+') AS toks FROM ({QUOTED_SCAN})
+), w AS (
+  SELECT id, i, {_normalized('tok')} AS word FROM (SELECT id, unnest(toks) AS tok, generate_subscripts(toks, 1) AS i FROM d)
+), p AS (
+  SELECT word AS first, lead(word) OVER (PARTITION BY id ORDER BY i) AS second FROM w WHERE word <> ''
+), c AS (SELECT first, second, count(*) AS count FROM p WHERE second IS NOT NULL GROUP BY ALL)
+SELECT first, second, count, CAST(sum(count) OVER (PARTITION BY first) AS DOUBLE)
+  * sum(count) OVER (PARTITION BY second) / sum(count) OVER () AS expected FROM c"""
+
+DIALOG_TABLE_CLEANUP = """WITH d AS (
+  SELECT DISTINCT *, trim(character, chr(32) || chr(9)) AS name FROM dialogs
+  WHERE NOT coalesce(line IS NULL AND dialog = 'dialog' AND lower(trim(character, chr(32) || chr(9))) = 'character', false)
+), n AS (
+  SELECT lower(name) AS speaker, name, row_number() OVER (PARTITION BY lower(name) ORDER BY count(*) DESC, name) AS rank
+  FROM d WHERE name IS NOT NULL GROUP BY name
+)
+SELECT DISTINCT script_id, line, n.name AS character, dialog
+FROM d LEFT JOIN n ON lower(d.name) = n.speaker AND n.rank = 1"""

@@ -30,6 +30,9 @@ CASES = [
     ("observing_blocks", log.observing_blocks, log_sql.OBSERVING_BLOCKS),
     ("calibration_matching", log.calibration_matching, log_sql.CALIBRATION_MATCHING),
     ("target_crossmatch", log.target_crossmatch, log_sql.TARGET_CROSSMATCH),
+    ("program_overlaps", log.program_overlaps, log_sql.PROGRAM_OVERLAPS),
+    ("night_time_use", log.night_time_use, log_sql.NIGHT_TIME_USE),
+    ("program_catalogue", log.program_catalogue, log_sql.PROGRAM_CATALOGUE),
 ]
 
 
