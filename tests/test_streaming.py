@@ -123,6 +123,25 @@ def test_word_counts_fold_change_sets_into_a_base(spark, tmp_path, monkeypatch):
     assert got == {"again": 7} | {f"word{i}": 1 for i in range(7)}
 
 
+def _deliver_scripts(folder, scripts):
+    os.makedirs(folder, exist_ok=True)
+    schema = pa.schema([("script_id", pa.int64()), ("line_no", pa.int64()), ("value", pa.string())])
+    for i in scripts:  # made-up dialogue
+        lines = ["header", '"1" "ANN" "Hello"', f'"2" "BOB{i}" "Hello again"']
+        rows = [{"script_id": i, "line_no": n, "value": line} for n, line in enumerate(lines, 1)]
+        pq.write_table(pa.Table.from_pylist(rows, schema=schema), f"{folder}/{i}.parquet")
+        os.utime(f"{folder}/{i}.parquet", (1_600_000_000 + i,) * 2)
+
+
+def test_waiting_scripts_are_ranked_together(spark, tmp_path):
+    src, out, chk = (str(tmp_path / n) for n in ("in", "out", "chk"))
+    for scripts in (range(5), range(5, 9)):
+        _deliver_scripts(src, scripts)
+        streaming.top_speakers_stream(spark, src, out, chk, k=2)
+    assert SnapshotTable(spark, out).latest().version == 2
+    assert [tuple(r) for r in streaming.read_latest_published(spark, out).collect()] == [("ANN", 9), ("BOB0", 1)]
+
+
 def test_a_batch_is_read_only_against_buckets_that_may_hold_its_keys(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(seen, "MOST_SETS", 2)
     table = SnapshotTable(spark, str(tmp_path))
