@@ -117,7 +117,7 @@ def test_word_counts_fold_change_sets_into_a_base(spark, tmp_path, monkeypatch):
         pq.write_table(pa.Table.from_pylist(lines, schema=schema), f"{src}/{i}.parquet")
         os.utime(f"{src}/{i}.parquet", (1_600_000_000 + i,) * 2)
         if i in (3, 6):
-            streaming.word_count_stream(spark, src, out, chk)
+            streaming.word_count_stream(spark, src, out, chk, files_per_batch=1)
             assert len(SnapshotTable(spark, out).latest().folders) <= 3
     got = {r["word"]: r["count"] for r in streaming.read_word_counts(spark, out).collect()}
     assert got == {"again": 7} | {f"word{i}": 1 for i in range(7)}
@@ -142,6 +142,16 @@ def test_waiting_scripts_are_ranked_together(spark, tmp_path):
     assert [tuple(r) for r in streaming.read_latest_published(spark, out).collect()] == [("ANN", 9), ("BOB0", 1)]
 
 
+def test_words_of_waiting_scripts_are_counted_together(spark, tmp_path):
+    src, out, chk = (str(tmp_path / n) for n in ("in", "out", "chk"))
+    for scripts in (range(5), range(5, 9)):
+        _deliver_scripts(src, scripts)
+        streaming.word_count_stream(spark, src, out, chk)
+    assert SnapshotTable(spark, out).latest().version == 2
+    counts = {r["word"]: r["count"] for r in streaming.read_word_counts(spark, out).collect()}
+    assert (counts["hello"], counts["ann"], counts["bob3"]) == (18, 9, 1)
+
+
 def test_a_batch_is_read_only_against_buckets_that_may_hold_its_keys(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(seen, "MOST_SETS", 2)
     table = SnapshotTable(spark, str(tmp_path))
