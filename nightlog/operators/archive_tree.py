@@ -24,11 +24,12 @@ from nightlog.operators.calendar import assign_weeks
 from nightlog.operators.log_summaries import current_records
 from nightlog.operators.science import extract_science, to_galactic_rows
 from nightlog.operators.upsert import bucket_of, stored_frames
-from nightlog.schemas import LOG_FIELDS
 from nightlog.sinks.files import file_system, materialize, move_into_place, period_path, write_periods
 from nightlog.sinks.snapshots import SnapshotTable
 
 PERIOD = ["adjusted_year", "adjusted_week"]
+#: The fields of a record that its row in the tree is made from.
+TREE_FIELDS = ["dataset_id", "category", "obs_type", "instrument", "right_ascension", "declination", "template_start", "exposition_time"]
 
 
 def tree_rows(frames: DataFrame, keep: tuple[str, ...] = ("dataset_id",)) -> DataFrame:
@@ -38,8 +39,9 @@ def tree_rows(frames: DataFrame, keep: tuple[str, ...] = ("dataset_id",)) -> Dat
 
 def frame_states(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """The current record of every incoming frame after each arrival (column ``arrival``,
-    a shard; null: as it was stored)."""
-    order = ["ingested_at", "shard", *LOG_FIELDS]
+    a shard; null: as it was stored), with the fields that the tree needs. The others only
+    decide between records of one arrival."""
+    order = ["ingested_at", "shard", *TREE_FIELDS]
     arrivals = current_records(incoming, within=["shard"]).withColumn("arrival", F.col("shard"))
     known = stored.join(incoming.select("dataset_id").distinct(), "dataset_id", "left_semi")
     so_far = Window.partitionBy("dataset_id").orderBy(F.asc_nulls_first("arrival")).rowsBetween(Window.unboundedPreceding, 0)
@@ -126,7 +128,7 @@ def _write_changed(
     if there:
         kept = spark.read.schema(rows.schema).parquet(*there).join(last.select("dataset_id"), "dataset_id", "left_anti")
         rows = kept.select(*rows.columns).unionByName(rows)
-    whole_years = rows.where(F.col("adjusted_year").isin(years))
+    whole_years = materialize(rows.where(F.col("adjusted_year").isin(years)), f"{root}/{work}/rows")
     weeks = whole_years.where(F.concat_ws("/", *PERIOD).isin([f"{y}/{w}" for y, w in changed]))
     folders = write_periods(spark, whole_years, weeks, f"{root}/{work}") if years else []
     written = {period_path(folder, stem): f"{work}/{folder}" for folder in folders}

@@ -53,6 +53,14 @@ def test_each_shard_changes_only_its_weeks(spark, log, tmp_path):
             )
 
 
+def test_states_keep_only_what_the_tree_needs(spark, log):
+    states = archive_tree.frame_states(log.limit(0), log)
+    assert set(states.columns) == {"arrival", "ingested_at", "shard", *archive_tree.TREE_FIELDS}
+    last = states.where("arrival = 6").select("dataset_id", "template_start", "category")
+    current = current_records(log).select(*last.columns).join(log.where("shard = 6").select("dataset_id"), "dataset_id", "left_semi")
+    assert sorted(map(repr, last.collect())) == sorted(map(repr, current.collect()))
+
+
 def test_an_interrupted_update_is_completed(spark, log, tmp_path, monkeypatch):
     root = str(tmp_path / "t")
     archive_tree.update_archive_tree(spark, log, root, [0, 1, 2, 3])
