@@ -2,10 +2,13 @@
 rows, first arrival per frame across files and restarts, per-file grids."""
 
 import datetime as dt
+import json
 import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 
 from nightlog import streaming
 from nightlog.schemas import LOG_FIELDS
@@ -107,6 +110,34 @@ def test_sky_grid_is_published_after_every_file(spark, tmp_path):
     assert [(r["observation_count"], r["total_exposition_time"]) for r in grid] == [(3, 30.0)]
 
 
+def test_waiting_shards_share_a_batch_and_each_gets_its_grid(spark, tmp_path, monkeypatch):
+    src, out, chk = (str(tmp_path / n) for n in ("in", "out", "chk"))
+    for i in range(5):  # made-up shards; the first holds no science, every second one another instrument
+        category = "CALIB" if i == 0 else "SCIENCE"
+        _deliver(src, f"s{9 - i}", i, [_record(f"r{i}", "2004-01-05 01:00:00", _at(5 + i), i, f"CAM{i % 2}", category)])
+    commit = SnapshotTable.commit
+
+    def stopping(table, before, folders, notes):
+        if before.version == 2:
+            raise RuntimeError("stopped for the test")
+        return commit(table, before, folders, notes)
+
+    monkeypatch.setattr(SnapshotTable, "commit", stopping)
+    with pytest.raises(StreamingQueryException):
+        streaming.sky_grid_stream(spark, src, out, chk)
+    monkeypatch.setattr(SnapshotTable, "commit", commit)
+    query = streaming.sky_grid_stream(spark, src, out, chk)
+    assert query.lastProgress["batchId"] == 0
+    published = []
+    for version in range(1, SnapshotTable(spark, out).latest().version + 1):
+        with open(f"{out}/_snapshots/{version:09d}.json") as file:
+            folders = json.load(file)["folders"].values()
+        grids = [r for f in folders for r in spark.read.parquet(f"{out}/{f}").collect()]
+        published.append({r["instrument"]: (r["observation_count"], r["total_exposition_time"]) for r in grids})
+    one, two = (1, 10.0), (2, 20.0)
+    assert published == [{}, {"CAM1": one}, {"CAM1": one, "CAM0": one}, {"CAM1": two, "CAM0": one}, {"CAM1": two, "CAM0": two}]
+
+
 def test_word_counts_fold_change_sets_into_a_base(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(streaming.jobs, "MOST_CHANGE_SETS", 2)
     src, out, chk = (str(tmp_path / n) for n in ("in", "out", "chk"))
