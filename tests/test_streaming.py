@@ -80,6 +80,22 @@ def test_weeks_close_once_and_late_rows_are_dropped(spark, tmp_path):
     assert got == [("2004-01-05", 0, "CAM", 3), ("2004-01-12", 1, "CAM", 1)]
 
 
+def test_weekly_counts_do_not_depend_on_the_files_of_a_batch(spark, tmp_path):
+    src = str(tmp_path / "in")
+    # made-up frames: the first week is closed before the fourth file, not yet before the third
+    days = [[5, 6], [80], [7], [8, 75], [190]]
+    for i, some in enumerate(days):
+        rows = [_record(f"r{i}-{d}", str(_at(d, 1))[:19], _at(200), i) for d in some]
+        _deliver(src, f"s{9 - i}", i, rows)
+    results = []
+    for files in (1, 2, None):
+        out, chk = str(tmp_path / f"out{files}"), str(tmp_path / f"chk{files}")
+        query = streaming.weekly_counts_stream(spark, src, out, chk, files_per_batch=files)
+        results.append(sorted((str(r["week_start"]), r["frames"]) for r in spark.read.parquet(out).collect()))
+    assert query.lastProgress["batchId"] == 0
+    assert results == [[("2004-01-05", 3), ("2004-03-15", 2)]] * 3
+
+
 def test_first_arrival_keeps_the_earliest_copy_across_files_and_restarts(spark, tmp_path):
     src, out, chk = (str(tmp_path / n) for n in ("in", "out", "chk"))
     # one file holds a re-delivery before its original: the earlier ingestion wins
