@@ -7,6 +7,7 @@ import duckdb
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from nightlog.operators.learning import SetupClassifier, holdout_split, impute_obs_nature, sky_regions
 from nightlog.operators.pointing import pointing_groups
@@ -72,6 +73,28 @@ def test_pointings_at_the_pole_and_across_ra_zero(spark, tmp_path):
     assert got == _brute_force_groups([(d, None, ra, dec) for d, ra, dec in rows], 60 / 3600)
 
 
+def test_few_rows_are_joined_to_find_nearby_cells(spark, tmp_path, monkeypatch):
+    # made-up frames: near both poles, across RA 0 and in a crowded field
+    rng = np.random.default_rng(5)
+    spots = [(rng.uniform(0, 360), s * (90 - rng.uniform(0, 0.12))) for s in (1, -1) for _ in range(120)]
+    spots += [((rng.uniform(-0.1, 0.1)) % 360, rng.uniform(-0.1, 0.1)) for _ in range(150)]
+    spots += [(120 + rng.uniform(0, 0.4), 60 + rng.uniform(0, 0.2)) for _ in range(150)]
+    rows = [(f"{i:03d}", None, float(ra), float(dec)) for i, (ra, dec) in enumerate(spots)]
+    frames = spark.createDataFrame(rows, "dataset_id string, ingested_at timestamp, ra double, dec double")
+    looked_up = []
+    join = DataFrame.join
+
+    def counting(left, right, on=None, how=None):
+        if "c1" in left.columns and "c2" in {*left.columns, *right.columns} and not looked_up:
+            looked_up.append(left.count())
+        return join(left, right, on, how)
+
+    monkeypatch.setattr(DataFrame, "join", counting)
+    got = sorted((r[0], r[2], r[3]) for r in pointing_groups(frames, str(tmp_path)).collect())
+    assert got == _brute_force_groups(rows, 60 / 3600)
+    assert looked_up[0] < 8 * len(rows)
+
+
 def test_every_pointing_gets_the_nearest_region(spark, tmp_path):
     # made-up fields: three close together across RA 0, one of them much observed, and two at the pole
     fields = [(1, 359.0, 0.0, 1), (2, 1.0, 0.0, 1), (3, 4.0, 0.0, 98), (4, 10.0, 89.0, 5), (5, 190.0, 89.0, 5)]
