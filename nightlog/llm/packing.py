@@ -28,7 +28,7 @@ END_ID = 1
 #: Mean number of pieces in a group: enough for little padding, and small in memory.
 GROUP_PIECES = 8192
 #: Characters tokenised at once: many, as each distinct word is handled once, but bounded in memory.
-SLICE_CHARS = 8_000_000
+SLICE_CHARS = 2_000_000
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 

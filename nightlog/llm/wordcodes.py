@@ -16,8 +16,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Words whose codes a worker keeps; beyond this the memory is cleared and refilled.
+#: Words whose token counts a worker keeps; beyond this the memory is cleared and refilled.
 KEPT_WORDS = 1_000_000
+#: Words whose ids a worker keeps. These take several hundred bytes each; beyond this
+#: only the words of the texts at hand stay, which most frequent ones are among.
+KEPT_IDS = 200_000
 #: Longer words are encoded each time, not kept.
 LONGEST_KEPT = 100
 #: New words that are encoded in one call.
@@ -95,9 +98,8 @@ class WordIds:
     def codes(self, words: list[str]) -> list[bytes]:
         """The ids of each of the distinct ``words`` as little-endian unsigned 32-bit numbers."""
         fresh = [w for w in words if w not in self.kept]
-        if len(self.kept) + len(fresh) > KEPT_WORDS:
-            self.kept.clear()
-            fresh = words
+        if len(self.kept) + len(fresh) > KEPT_IDS:
+            self.kept = {w: self.kept[w] for w in words if w in self.kept}
         plain = [w for w in fresh if len(w) <= LONGEST_KEPT and LATIN_WORD.fullmatch(w)]
         self.keep(self.latin, plain, str.lower)
         rest = [w for w in fresh if w not in self.kept] if len(plain) < len(fresh) else []

@@ -8,11 +8,12 @@ import time
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from nightlog.llm import chat, decontamination, extraction, fingerprints, minhash, packing, severity, sharding, token_counts, warc
-from nightlog.llm.wordcodes import tokenizer
+from nightlog.llm.wordcodes import WordIds, tokenizer
 from nightlog.sources.tables import run_folder
 
 PASSAGE = "the quick brown fox jumps over the lazy dog while seven wizards quietly box up my jugs of liquor"
@@ -90,6 +91,16 @@ def test_packing_covers_every_token_once(spark, docs):
         assert [o for o, _ in sorted(pieces)] == [0, *ends[:-1]] and ends[-1] <= packing.CAPACITY
 
 
+def test_kept_word_ids_stay_bounded():
+    tokens, ids = tokenizer(path("word_bpe_49k.json")), WordIds(path("word_bpe_49k.json"))
+    for first in range(0, 300_000, 50_000):
+        # Texts made up for the test: a frequent word among words that never come back.
+        texts = [" ".join(f"often x{n:x}" for n in range(a, a + 10_000)) for a in range(first, first + 50_000, 10_000)]
+        found, bounds = ids.encode(pa.array(texts))
+        assert found[: bounds[1]].tolist() == tokens.encode(texts[0], add_special_tokens=False).ids
+        assert "often" in ids.kept and len(ids.kept) <= 200_000
+
+
 def test_first_fit_decreasing_matches_a_plain_search():
     lengths = np.random.default_rng(1).integers(1, 100, 200)
     bins, _ = packing.first_fit_decreasing(lengths, 100)
