@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightlog.llm import jobs, minhash
+from nightlog.llm.bitmaps import may_be_among
 from nightlog.sinks.files import materialize
 from nightlog.sources.tables import run_folder, table_path
 
@@ -29,9 +30,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Keep one document of each group of near duplicates, the one with the
     smallest id."""
     found = minhash.near_duplicates(spark, docs)
-    dropped = found.where(~F.col("kept")).select("doc_id").distinct()
-    known = docs.where("doc_id IS NOT NULL").join(dropped, "doc_id", "left_anti").select(*docs.columns)
-    return known.unionByName(docs.where("doc_id IS NULL"))
+    dropped = materialize(found.where(~F.col("kept")).select("doc_id").distinct(), f"{run_folder(spark, 'pipeline')}/dropped")
+    # Only documents that may be dropped are shuffled.
+    doubtful = F.col("doc_id").isNotNull() & may_be_among(dropped)
+    kept = docs.where(doubtful).join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    return kept.unionByName(docs.where(~doubtful))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

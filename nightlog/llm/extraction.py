@@ -25,15 +25,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nightlog.llm.bitmaps import hash_filter, may_hold
 from nightlog.llm.wordcodes import slices
 from nightlog.sinks.files import materialize
 from nightlog.sources.tables import run_folder
 
 #: Tokens from which a repeated run counts as long, a power of two.
 RUN = 16
-#: Bits of the filter of least hashes that recur. A full filter lets more windows
-#: through to be counted, which changes no result.
-FILTER_BITS = 1 << 26
 #: Pages without a marked article: a run on so many pages is boilerplate.
 COMMON_PAGES = 3
 
@@ -240,12 +238,7 @@ def _recurring_filter(parsed: DataFrame) -> np.ndarray:
             yield pa.record_batch([pa.array(np.concatenate(found))], names=["least"])
 
     counted = parsed.select("host", F.size("kinds"), "texts").mapInArrow(hashes, "least long").groupBy("least").agg(F.count(F.lit(1)).alias("pages"))
-    place = F.col("least").bitwiseAND(FILTER_BITS - 1) + 1  # Spark numbers bits from 1
-    bits = counted.where("pages > 1").groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
-    out = np.zeros(FILTER_BITS // 8, dtype=np.uint8)
-    for part, found in bits.collect():
-        out[(part - 1) * len(found) : part * len(found)] = np.frombuffer(found, dtype=np.uint8)
-    return out
+    return hash_filter(counted.where("pages > 1"), F.col("least"))
 
 
 def repeated_runs(parsed: DataFrame, folder: str) -> DataFrame:
@@ -263,8 +256,7 @@ def repeated_runs(parsed: DataFrame, folder: str) -> DataFrame:
             for row, host, kinds, texts in zip(*(c.to_pylist() for c in batch.columns)):
                 texts = unpack_texts(texts, len(kinds))
                 keys, least = windows(host, texts)
-                place = least & (FILTER_BITS - 1)
-                hits = np.flatnonzero(recurring[place >> 3] >> (place & 7).astype(np.uint8) & 1)
+                hits = np.flatnonzero(may_hold(recurring, least))
                 if len(hits):
                     kind = np.repeat(kinds, [t.count(" ") + 1 for t in texts])[hits]
                     order = np.lexsort((kind, keys[hits]))

@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nightlog.llm.bitmaps import may_be_among
 from nightlog.llm.wordcodes import slices
 from nightlog.operators.components import connected_components
 from nightlog.sinks.files import materialize
@@ -188,13 +189,14 @@ def prune_pairs(pairs: DataFrame, signatures: DataFrame, folder: str) -> DataFra
                 alive, _ = surviving(_signatures(batch.column(2)), _signatures(batch.column(3)))
                 yield batch.select([0, 1]).take(pa.array(alive))
 
-    def compared(pairs: DataFrame, part: Column) -> DataFrame:
+    def compared(pairs: DataFrame, signatures: DataFrame, part: Column) -> DataFrame:
         left = signatures.select(F.col("doc_id").alias("a"), part.alias("left"))
         right = signatures.select(F.col("doc_id").alias("b"), part.alias("right"))
         return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(prune, "a long, b long")
 
-    first = materialize(compared(pairs, F.substring("signature", 1, 4 * BATCH)), f"{folder}/first-batch")
-    return compared(first, F.col("signature"))
+    first = materialize(compared(pairs, signatures, F.substring("signature", 1, 4 * BATCH)), f"{folder}/first-batch")
+    ends = first.select(F.explode(F.array("a", "b")).alias("doc_id"))
+    return compared(first, signatures.where(may_be_among(ends)), F.col("signature"))
 
 
 def crowded_links(buckets: DataFrame, signatures: DataFrame, docs: DataFrame, folder: str) -> DataFrame:
@@ -284,8 +286,10 @@ def full_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
             for a, b in slices(texts):
                 yield pa.record_batch([batch.column(0)[a:b], pa.array([shingle_set(t).view(np.int64) for t in texts[a:b]], pa.list_(pa.int64()))], names=["doc_id", "shingles"])
 
+    # Most documents are left out where they are read, so that their texts are not shuffled.
     # Texts are told apart before they become sets, which are larger and don't compress.
-    wanted = docs.select(F.col("doc_id").cast("long"), "text").join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    likely = docs.select(F.col("doc_id").cast("long"), "text").where(may_be_among(ids))
+    wanted = likely.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return wanted.mapInArrow(sets, "doc_id long, shingles array<long>")
 
 

@@ -64,6 +64,18 @@ def test_near_duplicates_match_a_comparison_of_all_pairs(spark):
     assert {r.doc_id: r.component_id for r in minhash.near_duplicates(spark, rows).collect()} == component
 
 
+def test_texts_of_other_documents_are_left_out_before_the_shuffle(spark, tmp_path):
+    rows = spark.range(4000).selectExpr("id AS doc_id", "concat('text of number ', id, ' and more') AS text")
+    rows.write.parquet(str(tmp_path / "docs"))
+    docs, ids = spark.read.parquet(str(tmp_path / "docs")), spark.createDataFrame([(5,), (77,), (9000,)], "doc_id long")
+    sets = minhash.full_sets(docs, ids)
+    assert {r.doc_id: r.shingles for r in sets.collect()} == {
+        i: minhash.shingle_set(f"text of number {i} and more").view(np.int64).tolist() for i in (5, 77)
+    }
+    plan = sets._jdf.queryExecution().sparkPlan().toString()
+    assert plan.index("Join") < plan.index("among(") < plan.index("docs")
+
+
 def test_signatures_estimate_similarity_and_pruning_keeps_similar_pairs():
     words = [f"w{i}" for i in range(400)]
     sets = [minhash.shingle_set(" ".join(words[a : a + 300])) for a in (0, 20, 100)]
