@@ -113,6 +113,15 @@ def test_kept_word_ids_stay_bounded():
         assert "often" in ids.kept and len(ids.kept) <= 200_000
 
 
+def test_frequent_words_stay_kept_when_room_is_made():
+    ids = WordIds(path("word_bpe_49k.json"))
+    # Texts made up for the test: a frequent word, then texts without it that take all the room.
+    ids.encode(pa.array(["often " * 100]))
+    for first in range(0, 250_000, 50_000):
+        ids.encode(pa.array([" ".join(f"x{n:x}" for n in range(first, first + 50_000))]))
+    assert "often" in ids.kept and len(ids.kept) <= 200_000
+
+
 def test_first_fit_decreasing_matches_a_plain_search():
     lengths = np.random.default_rng(1).integers(1, 100, 200)
     bins, _ = packing.first_fit_decreasing(lengths, 100)
