@@ -122,6 +122,16 @@ def test_frequent_words_stay_kept_when_room_is_made():
     assert "often" in ids.kept and len(ids.kept) <= 200_000
 
 
+def test_letters_are_encoded_once_for_all_marks_and_cases():
+    tokens, ids = tokenizer(path("word_bpe_49k.json")), WordIds(path("word_bpe_49k.json"))
+    letters = ["straße", "àèìòù", "Ñandú", "þÿý", *(f"a{chr(c)}b" for c in range(0xC0, 0x100))]
+    text = " ".join(change(w) + mark for w in letters for change in (str.lower, str.title) for mark in ("", ",", ".", "!?", "_", "'s"))
+    assert ids.encode(pa.array([text]))[0].tolist() == tokens.encode(text, add_special_tokens=False).ids
+    plain = WordIds(path("word_bpe_49k.json"))
+    plain.encode(pa.array(["Word word word, WORD. (word) word! Word,"]))
+    assert sorted(plain.kept) == ["", "!", "(word)", ",", ".", "word"]
+
+
 def test_first_fit_decreasing_matches_a_plain_search():
     lengths = np.random.default_rng(1).integers(1, 100, 200)
     bins, _ = packing.first_fit_decreasing(lengths, 100)
