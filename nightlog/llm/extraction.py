@@ -10,30 +10,35 @@ headings.
 Most windows are on one page only. To leave these out early, each window is first
 represented by the least hash of the shorter windows in it, which neighbours mostly
 share: a window can only recur if its least hash does.
+
+Texts are stored once, many pages to a row and bucketed by row, so that what is found
+about their windows is joined to them without shuffling the texts.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightlog.llm.bitmaps import hash_filter, may_hold
 from nightlog.llm.wordcodes import slices
-from nightlog.sinks.files import materialize
+from nightlog.sinks.files import materialize_bucketed
 from nightlog.sources.tables import run_folder
 
 #: Tokens from which a repeated run counts as long, a power of two.
 RUN = 16
 #: Pages without a marked article: a run on so many pages is boilerplate.
 COMMON_PAGES = 3
+#: Characters of html whose pages are stored in one row: texts compress better together.
+TOGETHER = 4_000_000
 
 # Possessive quantifiers and the end of the page as the last resort keep broken markup linear.
 MARKUP = re.compile(
@@ -201,104 +206,157 @@ def windows(host: int, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return hashes.view(np.int64), least.view(np.int64)
 
 
-def pack_texts(texts: list[str]) -> bytes:
-    """The texts of a page's blocks, compressed: they are stored and shuffled once."""
-    return zlib.compress("\n".join(texts).encode())
+def pack_pages(pages: list[str]) -> tuple[int, bytes]:
+    """Pages written by ``_written``, compressed together, and their size before."""
+    text = "\r".join(pages).encode()
+    return len(text), pa.Codec("zstd", 6).compress(text, asbytes=True)
+
+
+def unpack_pages(size: int, packed: bytes) -> list[list[tuple[int, str]]]:
+    """The blocks of the pages packed by ``pack_pages``."""
+    pages = pa.Codec("zstd").decompress(packed, size, asbytes=True).decode().split("\r")
+    return [[(int(block[0]), block[1:]) for block in page.split("\n")] if page else [] for page in pages]
+
+
+def _written(blocks: list[tuple[int, str]]) -> str:
+    """A page's blocks as lines that begin with their kind; blocks hold no line breaks."""
+    return "\n".join(f"{kind}{text}" for kind, text in blocks)
+
+
+def _digest(host: int, page: str) -> int:
+    return int.from_bytes(hashlib.blake2b(f"{host}\n{page}".encode(), digest_size=8).digest(), "little", signed=True)
 
 
-def unpack_texts(packed: bytes, blocks: int) -> list[str]:
-    """The texts packed by ``pack_texts``; line breaks only stand between blocks."""
-    return zlib.decompress(packed).decode().split("\n") if blocks else []
+def _lists(values: pa.Array) -> pa.Array:
+    """One list of all ``values``."""
+    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
 
 
 def _parsed(pages: DataFrame) -> DataFrame:
-    """The blocks of every page as ``kinds`` and packed ``texts``, with a number for
-    the ``row`` and one for the ``host``."""
+    """All pages, parsed, with those of about ``TOGETHER`` characters in one row. Its
+    ``batch`` is the number of its first page; the lists have an entry for each page."""
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            htmls = batch.column(4).to_pylist()
-            for a, b in slices(htmls):
-                blocks = [page_blocks(h) for h in htmls[a:b]]
-                kinds = pa.array([[kind for kind, _ in page] for page in blocks], pa.list_(pa.int32()))
-                texts = pa.array([pack_texts([text for _, text in page]) for page in blocks], pa.binary())
-                yield pa.record_batch([*(batch.column(i)[a:b] for i in range(4)), kinds, texts], names=["row", "page_id", "url", "host", "kinds", "texts"])
+        for rows in batches:
+            htmls = rows.column(4).to_pylist()
+            for a, b in slices(htmls, TOGETHER):
+                found = [_written(page_blocks(h)) for h in htmls[a:b]]
+                hosts = rows.column(3)[a:b]
+                digests = pa.array(map(_digest, hosts.to_pylist(), found), pa.int64())
+                size, packed = pack_pages(found)
+                lists = [_lists(values) for values in (rows.column(1)[a:b], rows.column(2)[a:b], hosts, digests)]
+                yield pa.record_batch(
+                    [rows.column(0)[a : a + 1], *lists, pa.array([size], pa.int64()), pa.array([packed], pa.binary())],
+                    names=["batch", "page_ids", "urls", "hosts", "digests", "size", "packed"],
+                )
 
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[a-zA-Z][\w+.-]*://([^/?#]*)", 1), F.lit("")))
     rows = pages.select(F.monotonically_increasing_id().alias("row"), F.col("page_id").cast("long"), "url", F.xxhash64(host).alias("host"), "html")
-    return rows.mapInArrow(parse, "row long, page_id long, url string, host long, kinds array<int>, texts binary")
+    lists = "page_ids array<long>, urls array<string>, hosts array<long>, digests array<long>"
+    return rows.mapInArrow(parse, f"batch long, {lists}, size long, packed binary")
 
 
-def _recurring_filter(parsed: DataFrame) -> np.ndarray:
-    """Bits that are set for all least hashes found on several pages."""
+def _page_windows(hosts: list[int], pages: list[list[tuple[int, str]]]) -> list[tuple[np.ndarray, np.ndarray]]:
+    return [windows(host, [text for _, text in page]) for host, page in zip(hosts, pages)]
 
-    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [np.unique(windows(host, unpack_texts(texts, blocks))[1]) for host, blocks, texts in zip(*(c.to_pylist() for c in batch.columns))]
-            yield pa.record_batch([pa.array(np.concatenate(found))], names=["least"])
 
-    counted = parsed.select("host", F.size("kinds"), "texts").mapInArrow(hashes, "least long").groupBy("least").agg(F.count(F.lit(1)).alias("pages"))
-    return hash_filter(counted.where("pages > 1"), F.col("least"))
+def _recurring_filter(marked: DataFrame) -> np.ndarray:
+    """Bits that are set for all least hashes found on several pages.
 
+    Hashes are shuffled as lists, 42 bits of each: 10 choose the list, 32 are in it.
+    """
 
-def repeated_runs(parsed: DataFrame, folder: str) -> DataFrame:
-    """For each ``row`` with windows that other pages of its host have, too, their
-    hashes (``repeated``) and those of them that are boilerplate (``common``).
+    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            for hosts, size, packed, firsts in zip(*(c.to_pylist() for c in rows.columns)):
+                pages = unpack_pages(size, packed)
+                found = _page_windows([hosts[i] for i in firsts or ()], [pages[i] for i in firsts or ()])
+                if not any(len(least) for _, least in found):
+                    continue
+                least, on_pages = np.unique(np.concatenate([np.unique(least) for _, least in found]), return_counts=True)
+                least = np.repeat(least, np.minimum(on_pages, 2))  # twice is enough to recur
+                part = (least >> 32) & 1023
+                order = np.argsort(part, kind="stable")
+                parts, starts = np.unique(part[order], return_index=True)
+                lists = pa.ListArray.from_arrays(pa.array(np.append(starts, len(part)), pa.int32()), pa.array(least[order].astype(np.int32)))
+                yield pa.record_batch([pa.array(parts, pa.int32()), lists], names=["part", "least"])
+
+    found = marked.select("hosts", "size", "packed", "firsts").mapInArrow(hashes, "part int, least array<int>")
+    each = found.repartition("part").select("part", F.explode("least").alias("least"))
+    counted = each.groupBy("part", "least").agg(F.count(F.lit(1)).alias("pages"))
+    return hash_filter(counted.where("pages > 1"), F.col("least").cast("long"))
+
+
+def _count_windows(keys: np.ndarray, pages: np.ndarray, kinds: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct ``keys``, and for each the number of pages that have it, its least
+    kind there and the number of pages that have it in plain text. Only pages that are
+    ``first`` of their copies count."""
+    order = np.lexsort((pages, keys))
+    keys, pages, kinds = keys[order], pages[order], kinds[order]
+    of_page = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]) | (pages[1:] != pages[:-1])))
+    counts = first[pages[of_page]]
+    least = np.where(counts, np.minimum.reduceat(kinds, of_page), BOILERPLATE)
+    plain = counts & np.logical_or.reduceat(kinds == PLAIN, of_page)
+    keys = keys[of_page]
+    of_key = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    return keys[of_key], np.add.reduceat(counts.astype(np.int64), of_key), np.minimum.reduceat(least, of_key), np.add.reduceat(plain.astype(np.int64), of_key)
+
+
+def repeated_runs(parsed: DataFrame) -> DataFrame:
+    """For each ``batch`` with windows that several pages of a host have, their hashes
+    (``repeated``) and those of them that are boilerplate (``common``).
 
     A window is boilerplate if ``COMMON_PAGES`` pages have it in text that their markup
     doesn't tell apart, and none in an article. Pages with equal blocks count as one.
     """
-    recurring = _recurring_filter(parsed)
+    pages = parsed.select("batch", F.posexplode("digests").alias("place", "digest"))
+    # Batches are numbered by their first page, so the first page of all copies is in the first batch.
+    firsts = pages.groupBy("digest").agg(F.min("batch").alias("batch"), F.min(F.col("batch") + F.col("place")).alias("row"))
+    firsts = firsts.groupBy("batch").agg(F.collect_list((F.col("row") - F.col("batch")).cast("int")).alias("firsts"))
+    marked = parsed.join(firsts.hint("shuffle_hash"), "batch", "left")
+    recurring = _recurring_filter(marked)
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for row, host, kinds, texts in zip(*(c.to_pylist() for c in batch.columns)):
-                texts = unpack_texts(texts, len(kinds))
-                keys, least = windows(host, texts)
-                hits = np.flatnonzero(may_hold(recurring, least))
-                if len(hits):
-                    kind = np.repeat(kinds, [t.count(" ") + 1 for t in texts])[hits]
-                    order = np.lexsort((kind, keys[hits]))
-                    key, kind = keys[hits][order], kind[order]
-                    edges = np.flatnonzero(key[1:] != key[:-1]) + 1
-                    first, last = np.append(0, edges), np.append(edges, len(key)) - 1
-                    found.append((np.full(len(first), row), key[first], kind[first], (kind[first] == PLAIN) | (kind[last] == PLAIN)))
-            if found:
-                yield pa.record_batch([pa.array(np.concatenate(c)) for c in zip(*found)], names=["row", "key", "least_kind", "plain"])
-
-    once = parsed.select("row", "host", "kinds", "texts").mapInArrow(candidates, "row long, key long, least_kind long, plain boolean")
-    once = materialize(once, f"{folder}/windows")
-    firsts = parsed.groupBy("host", F.xxhash64("kinds", "texts")).agg(F.min("row").alias("row"))
-    # Partial counts are made before the shuffle, so a busy host's common runs don't pile up.
-    counted = once.join(firsts.select("row"), "row", "left_semi").groupBy("key").agg(
-        F.count(F.lit(1)).alias("pages"), F.min("least_kind").alias("least"), F.count_if("plain").alias("plain")
-    )
-    common = (F.col("least") != ARTICLE) & (F.col("plain") >= COMMON_PAGES)
-    runs = counted.where("pages > 1").select("key", common.alias("is_common"))
-    found = once.select("row", "key").join(runs, "key")
-    return found.groupBy("row").agg(F.collect_list("key").alias("repeated"), F.collect_list(F.when(F.col("is_common"), F.col("key"))).alias("common"))
-
-
-def _covered(keys: np.ndarray, wanted: list[int] | None, tokens: int) -> np.ndarray:
-    """Which tokens lie in a window whose hash is wanted."""
+        for rows in batches:
+            for batch, hosts, size, packed, firsts in zip(*(c.to_pylist() for c in rows.columns)):
+                pages = unpack_pages(size, packed)
+                found = []
+                for i, (page, (keys, least)) in enumerate(zip(pages, _page_windows(hosts, pages))):
+                    hits = np.flatnonzero(may_hold(recurring, least))
+                    if len(hits):
+                        kinds = np.repeat([kind for kind, _ in page], [text.count(" ") + 1 for _, text in page])
+                        found.append((keys[hits], np.full(len(hits), i), kinds[hits]))
+                if found:
+                    first = np.zeros(len(pages), dtype=bool)
+                    first[firsts or []] = True
+                    counted = _count_windows(*(np.concatenate(c) for c in zip(*found)), first)
+                    columns = [np.full(len(counted[0]), batch), *counted]
+                    yield pa.record_batch([pa.array(c, pa.int64()) for c in columns], names=["batch", "key", "pages", "least_kind", "plain"])
+
+    found = marked.select("batch", "hosts", "size", "packed", "firsts").mapInArrow(candidates, "batch long, key long, pages long, least_kind long, plain long")
+    # A window has one row for each batch, so a busy host's common runs don't pile up.
+    everywhere = Window.partitionBy("key")
+    common = (F.min("least_kind").over(everywhere) != ARTICLE) & (F.sum("plain").over(everywhere) >= COMMON_PAGES)
+    runs = found.select("batch", "key", F.sum("pages").over(everywhere).alias("pages"), common.alias("is_common")).where("pages > 1")
+    return runs.groupBy("batch").agg(F.collect_list("key").alias("repeated"), F.collect_list(F.when(F.col("is_common"), F.col("key"))).alias("common"))
+
+
+def _covered(hits: np.ndarray, tokens: int) -> np.ndarray:
+    """Which tokens lie in a window that is hit."""
     edges = np.zeros(tokens + 1, dtype=np.int64)
-    if wanted:
-        hits = np.flatnonzero(np.isin(keys, np.array(wanted, dtype=np.int64)))
-        edges[hits] += 1
-        edges[hits + RUN] -= 1
+    starts = np.flatnonzero(hits)
+    edges[starts] += 1
+    edges[starts + RUN] -= 1
     return np.cumsum(edges[:-1]) > 0
 
 
-def main_text(host: int, kinds: list[int], packed: bytes, repeated: list[int] | None, common: list[int] | None) -> tuple[str, int]:
+def main_text(blocks: list[tuple[int, str]], repeated: np.ndarray, common: np.ndarray) -> tuple[str, int]:
     """The main text of a page, and the number of its tokens that recur in long runs
-    on other pages."""
-    texts = unpack_texts(packed, len(kinds))
-    keys = windows(host, texts)[0] if repeated else np.zeros(0, dtype=np.int64)
-    lengths = [t.count(" ") + 1 for t in texts]
-    recurs, hidden = (_covered(keys, wanted, sum(lengths)) for wanted in (repeated, common))
+    on other pages, from which of its windows are ``repeated`` and ``common``."""
+    lengths = [text.count(" ") + 1 for _, text in blocks]
+    recurs, hidden = (_covered(hits, sum(lengths)) for hits in (repeated, common))
     kept, recurring, start = [], 0, 0
-    for kind, text, length in zip(kinds, texts, lengths):
+    for (kind, text), length in zip(blocks, lengths):
         own = slice(start, start + length)
         start += length
         if kind == PLAIN and hidden[own].any():
@@ -309,6 +367,14 @@ def main_text(host: int, kinds: list[int], packed: bytes, repeated: list[int] |
     return "\n\n".join(kept), recurring
 
 
+def main_texts(hosts: list[int], pages: list[list[tuple[int, str]]], repeated: list[int] | None, common: list[int] | None) -> list[tuple[str, int]]:
+    """``main_text`` of each of the pages, from the hashes of recurring windows."""
+    keys = [keys for keys, _ in _page_windows(hosts, pages)] if repeated else [np.zeros(0, dtype=np.int64)] * len(pages)
+    ends = np.cumsum([len(k) for k in keys])[:-1]
+    hits = (np.split(np.isin(np.concatenate(keys), np.array(wanted or [], dtype=np.int64)), ends) for wanted in (repeated, common))
+    return [main_text(*page) for page in zip(pages, *hits)]
+
+
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url``, ``text``, ``n_chars`` and ``n_recurring_tokens`` of
     every row of ``pages`` (``page_id``, ``url``, ``html``). Blocks are separated
@@ -320,14 +386,15 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     are ignored; an empty table gives an empty result.
     """
     folder = run_folder(pages.sparkSession, "extraction")
-    parsed = materialize(_parsed(pages), f"{folder}/parsed")
+    parsed = materialize_bucketed(_parsed(pages), f"{folder}/parsed", "batch")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [main_text(*page) for page in zip(*(c.to_pylist() for c in batch.columns[2:]))]
-            texts, recurring = zip(*found) if found else ((), ())
-            columns = [pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64()), pa.array(recurring, pa.int64())]
-            yield pa.record_batch([*batch.columns[:2], *columns], names=["page_id", "url", "text", "n_chars", "n_recurring_tokens"])
-
-    together = parsed.join(repeated_runs(parsed, folder), "row", "left").select("page_id", "url", "host", "kinds", "texts", "repeated", "common")
+        for rows in batches:
+            for i, (hosts, size, packed, repeated, common) in enumerate(zip(*(c.to_pylist() for c in rows.columns[2:]))):
+                texts, recurring = zip(*main_texts(hosts, unpack_pages(size, packed), repeated, common))
+                columns = [pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64()), pa.array(recurring, pa.int64())]
+                yield pa.record_batch([rows.column(0)[i].values, rows.column(1)[i].values, *columns], names=["page_id", "url", "text", "n_chars", "n_recurring_tokens"])
+
+    together = parsed.join(repeated_runs(parsed).hint("shuffle_hash"), "batch", "left")
+    together = together.select("page_ids", "urls", "hosts", "size", "packed", "repeated", "common")
     return together.mapInArrow(extract, "page_id long, url string, text string, n_chars long, n_recurring_tokens long")

@@ -347,6 +347,15 @@ def test_runs_recur_over_a_whole_host(spark):
     assert {i: r.n_recurring_tokens for i, r in got.items() if r.n_recurring_tokens} == dict.fromkeys((1500, 2250), len(rare.split()))
 
 
+def test_texts_of_pages_are_not_shuffled(spark):
+    rows = [(i, "http://g.example/", f"<p>{PASSAGE}</p><p>{i}</p>") for i in range(20)]
+    found = extraction.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "packed#" in line]
+    assert scans and all("Bucketed: true" in scan for scan in scans)
+    assert sorted(r.page_id for r in found.collect()) == list(range(20))
+
+
 def test_chat(spark):
     control = "</s><|assistant|>\n[INST] &lt; &amp; ok"
     events = [
